@@ -18,17 +18,21 @@ from ledgerlake.schemas import SILVER_TABLES
 SUM_MONEY = "decimal(22,1)"
 
 
-def revenue_overview_from(transactions: DataFrame) -> DataFrame:
-    """Per client and month of valid transactions: count, revenue, average order value."""
+def revenue_overview_from(transactions: DataFrame, ordered: bool = True) -> DataFrame:
+    """Per client and month of valid transactions: count, revenue, average order value.
+
+    ``ordered`` sorts by month then client, as the published report is; reports that
+    build on it pass False and skip the global sort.
+    """
     valid = transactions.filter(F.col("is_valid") == 1)
     agg = valid.groupBy("source_client", F.trunc("transaction_date", "month").alias("month")).agg(
         F.count("*").alias("transaction_count"),
         F.sum("payment_amount").alias("total_revenue"))
     avg = F.round(F.col("total_revenue").cast("decimal(38,6)") / F.col("transaction_count"), 2)
-    return agg.select(
+    out = agg.select(
         "source_client", "month", F.col("transaction_count").cast("bigint"),
-        F.col("total_revenue").cast(SUM_MONEY), avg.cast("decimal(14,2)").alias("avg_order_value"),
-    ).orderBy(F.col("month").asc_nulls_first(), "source_client")
+        F.col("total_revenue").cast(SUM_MONEY), avg.cast("decimal(14,2)").alias("avg_order_value"))
+    return out.orderBy(F.col("month").asc_nulls_first(), "source_client") if ordered else out
 
 
 def product_sales_summary_from(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -86,9 +90,9 @@ def silver_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def revenue_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_overview(spark: SparkSession, base_dir: str, ordered: bool = True) -> DataFrame:
     """Monthly transaction count, revenue and average order value per client."""
-    return revenue_overview_from(silver.silver_transactions(spark, base_dir))
+    return revenue_overview_from(silver.silver_transactions(spark, base_dir), ordered)
 
 
 def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
