@@ -99,3 +99,31 @@ def json_fields(v: Column, paths: dict[str, str]) -> list[Column]:
 def json_items(v: Column) -> Column:
     """The record's items as an array of variants (NULL when missing or not an array)."""
     return F.try_variant_get(v, "$.items", "array<variant>")
+
+
+#: Raw-text columns every shredded record carries.
+HEADER_COLUMNS = ("transaction_id", "order_id", "customer_id", "payment_method", "amount_text", "date_text")
+ITEM_FIELDS = ("sku", "description", "quantity_text", "unit_price_text")
+
+
+def shred_xml(records):
+    """Add the raw-text header columns and an ``items`` array to XML records.
+
+    Done once when bronze records are stored: the parser then runs once per record,
+    and later filters on derived flags cannot re-run it per rule.
+    """
+    if "items" in records.columns:
+        return records
+    items = F.transform(xml_item_elements(F.col("transaction_xml")), lambda x: F.struct(
+        *[c for c in xml_item_fields(x)]))
+    return records.select("*", *xml_header_fields(F.col("transaction_xml")), items.alias("items"))
+
+
+def shred_json(records):
+    """Add the raw-text header columns and an ``items`` array to JSON records."""
+    if "items" in records.columns:
+        return records
+    items = F.transform(json_items(F.col("transaction_json")), lambda x: F.struct(
+        *json_fields(x, JSON_ITEM_PATHS)))
+    return records.select("*", *json_fields(F.col("transaction_json"), JSON_HEADER_PATHS),
+                          items.alias("items"))

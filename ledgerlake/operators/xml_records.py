@@ -63,7 +63,8 @@ def _first_text(col: Column) -> Column:
     return F.substring(F.regexp_replace(col, r"^\s+", ""), 1, DETAIL_CHARS)
 
 
-def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction") -> tuple[DataFrame, DataFrame]:
+def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
+                   stage_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split landed XML fragments into records and problems.
 
     ``fragments`` needs ``file_name``, ``landed_at`` and ``raw_text``.
@@ -74,6 +75,9 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction") -> tup
     ``span`` (files the record touches) and ``transaction_xml``.  ``problems`` has
     ``file_name``, ``reason`` (``xml_stray_text`` or ``xml_unclosed_record``) and
     ``detail``.
+
+    With ``stage_path`` the per-file split is written there once as Parquet and
+    read back, so the file texts are parsed once however many branches read them.
     """
     p = _patterns(record_tag)
     files = fragments.select(
@@ -82,6 +86,13 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction") -> tup
     files = files.select(
         "file_name", "landed_at", "pieces",
         (~F.get(F.col("pieces"), 0).rlike(p["starts_open"])).alias("has_lead"))
+    if stage_path:
+        files.write.mode("overwrite").parquet(stage_path)
+        files = fragments.sparkSession.read.parquet(stage_path)
+    # Documents are large and few per Parquet row group; spread them over the
+    # shuffle partitions so the per-piece regex work runs in parallel.
+    spark = fragments.sparkSession
+    files = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
 
     pieces = files.select(
         "file_name", "landed_at", "has_lead", F.size("pieces").alias("n_pieces"),

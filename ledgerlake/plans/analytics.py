@@ -304,12 +304,10 @@ def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of transaction records per client by item lines produced."""
     from ledgerlake.operators import shred
     from ledgerlake.plans import bronze
-    a = bronze.xml_records(spark, base_dir).select(
-        F.lit("A").alias("source_client"),
-        F.size(shred.xml_item_elements(F.col("transaction_xml"))).alias("lines"))
-    c = bronze.json_records(spark, base_dir).select(
-        F.lit("C").alias("source_client"),
-        F.coalesce(F.size(shred.json_items(F.col("transaction_json"))), F.lit(0)).alias("lines"))
+    a = shred.shred_xml(bronze.xml_records(spark, base_dir)).select(
+        F.lit("A").alias("source_client"), F.coalesce(F.size("items"), F.lit(0)).alias("lines"))
+    c = shred.shred_json(bronze.json_records(spark, base_dir)).select(
+        F.lit("C").alias("source_client"), F.coalesce(F.size("items"), F.lit(0)).alias("lines"))
     lines = a.unionByName(c).withColumn("lines", F.greatest(F.col("lines"), F.lit(0)))
     return lines.groupBy("source_client", F.col("lines").cast("int").alias("lines")).agg(
         F.count("*").cast("bigint").alias("records"))

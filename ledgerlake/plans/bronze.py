@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import json_records as jr
+from ledgerlake.operators import shred
 from ledgerlake.operators import xml_records as xr
 from ledgerlake.schemas import CSV_FEEDS
 from ledgerlake.session import fresh_path
@@ -18,16 +20,60 @@ class MalformedInputError(RuntimeError):
     """Landed documents that cannot be turned into records."""
 
 
+# ------------------------------------------------------- stored bronze ---
+
+#: Bronze record tables already written in this application, by (app id, source, kind).
+_STORED: dict[tuple[str, str, str], str] = {}
+
+
+def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    path = os.path.abspath(os.path.join(base_dir, f"{name}.parquet"))
+    try:
+        stamp = str(os.stat(path).st_mtime_ns)
+    except OSError:
+        stamp = ""
+    return spark.sparkContext.applicationId, f"{path}@{stamp}"
+
+
+def _stored(spark: SparkSession, key: tuple[str, str], kind: str, build) -> DataFrame:
+    """Read the bronze table ``kind`` for ``key``, writing it first if this
+    application has not written it yet.  Shredding then happens once per source, and
+    later jobs read plain Parquet with column pruning."""
+    slot = (*key, kind)
+    if slot not in _STORED:
+        path = fresh_path(spark, f"bronze_{kind}")
+        build(path)
+        _STORED[slot] = path
+    return spark.read.parquet(_STORED[slot])
+
+
 # ---------------------------------------------------------------- XML ---
 
 def xml_scan(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Lazy ``(records, problems)`` of client A's fragmented XML."""
-    return xr.scan_fragments(read_documents(spark, base_dir, "clienta_xml_fragments"))
+    """``(records, problems)`` of client A's fragmented XML, written once per source.
+
+    ``records``: ``record_no, start_file, file_pos, landed_at, end_file, span,
+    transaction_xml``; ``problems``: ``file_name, reason, detail``.
+    """
+    key = _source_key(spark, base_dir, "clienta_xml_fragments")
+    state: dict[str, DataFrame] = {}
+
+    def scan():
+        if "records" not in state:
+            stage = fresh_path(spark, "bronze_xml_split")
+            state["records"], state["problems"] = xr.scan_fragments(
+                read_documents(spark, base_dir, "clienta_xml_fragments"), stage_path=stage)
+        return state
+
+    records = _stored(spark, key, "xml_records", lambda path: shred.shred_xml(
+        scan()["records"]).write.mode("overwrite").parquet(path))
+    problems = _stored(spark, key, "xml_problems",
+                       lambda path: scan()["problems"].write.mode("overwrite").parquet(path))
+    return records, problems
 
 
 def xml_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lazy XML records (``record_no, start_file, file_pos, landed_at, end_file, span,
-    transaction_xml``), without the strictness checks of the ingest job."""
+    """XML records without the strictness checks of the ingest job."""
     return xml_scan(spark, base_dir)[0]
 
 
@@ -40,7 +86,7 @@ def ingest_xml_transactions(spark: SparkSession, base_dir: str, output: str | No
     working folder by default) and read back from there.
     """
     fragments = read_documents(spark, base_dir, "clienta_xml_fragments")
-    records, problems = xr.scan_fragments(fragments)
+    records, problems = xr.scan_fragments(fragments, stage_path=fresh_path(spark, "bronze_xml_split"))
     found = problems.limit(5).collect()
     if found:
         raise MalformedInputError(
@@ -69,7 +115,7 @@ def xml_cross_fragment_records(spark: SparkSession, base_dir: str) -> DataFrame:
     fragments = read_documents(spark, base_dir, "clienta_xml_fragments")
     files = fragments.groupBy(xr.delivery_of(F.col("file_name")).alias("delivery")).agg(
         F.count("*").alias("files"))
-    records = xr.scan_fragments(fragments)[0]
+    records = xml_records(spark, base_dir)
     per = records.groupBy(xr.delivery_of(F.col("start_file")).alias("delivery")).agg(
         F.count("*").alias("records"),
         F.sum(F.when(F.col("start_file") != F.col("end_file"), 1).otherwise(0)).alias("spanning_records"),
@@ -89,8 +135,11 @@ def json_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lazy JSON records: ``file_name, landed_at, element_no, transaction_json``."""
-    return jr.explode_records(json_documents(spark, base_dir))
+    """JSON records (``file_name, landed_at, element_no, transaction_json``), written
+    once per source."""
+    key = _source_key(spark, base_dir, "clientc_json_raw")
+    return _stored(spark, key, "json_records", lambda path: shred.shred_json(jr.explode_records(
+        json_documents(spark, base_dir))).write.mode("overwrite").parquet(path))
 
 
 def ingest_json_transactions(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:

@@ -171,9 +171,9 @@ def transaction_headers(xml_records: DataFrame, json_records: DataFrame) -> Data
     """Both clients' transaction headers with parsed amount and date, a record-order key
     (``ord_no`` for A; ``ord_file``, ``ord_pos`` for C), the landing time of the record's
     file and the raw date text.  No duplicate flags yet."""
-    a = xml_records.select(
-        *shred.xml_header_fields(F.col("transaction_xml")),
-        F.col("transaction_xml"), F.col("record_no").alias("ord_no"),
+    heads = list(shred.HEADER_COLUMNS)
+    a = shred.shred_xml(xml_records).select(
+        *heads, "transaction_xml", F.col("record_no").alias("ord_no"),
         F.col("start_file").alias("ord_file"), F.col("file_pos").cast("int").alias("ord_pos"),
         "landed_at")
     a = a.select(
@@ -182,9 +182,8 @@ def transaction_headers(xml_records: DataFrame, json_records: DataFrame) -> Data
         parse_plain_decimal(F.col("amount_text"), 12, 2).alias("amount_first"),
         F.expr("to_variant_object(named_struct('raw_xml', transaction_xml))").alias("extra_attributes"),
         "ord_no", "ord_file", "ord_pos", "landed_at")
-    c = json_records.select(
-        *shred.json_fields(F.col("transaction_json"), shred.JSON_HEADER_PATHS),
-        F.col("transaction_json").alias("extra_attributes"),
+    c = shred.shred_json(json_records).select(
+        *heads, F.col("transaction_json").alias("extra_attributes"),
         F.lit(None).cast("bigint").alias("ord_no"), F.col("file_name").alias("ord_file"),
         (F.col("element_no") + 1).cast("int").alias("ord_pos"), "landed_at")
     c = c.select(
@@ -233,20 +232,15 @@ def silver_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_rows(xml_records: DataFrame, json_records: DataFrame) -> DataFrame:
     """Both clients' items as raw text with the parent transaction id and record key."""
-    a = xml_records.select(
-        "record_no", "transaction_xml",
-        shred.xml_header_fields(F.col("transaction_xml"))[0],
-        F.explode(shred.xml_item_elements(F.col("transaction_xml"))).alias("item_xml"))
-    a = a.select("transaction_id", F.lit("A").alias("source_client"),
-                 *shred.xml_item_fields(F.col("item_xml")),
+    fields = [F.col(f"item.{f}").alias(f) for f in shred.ITEM_FIELDS]
+    a = shred.shred_xml(xml_records).select(
+        "transaction_id", "record_no", F.explode("items").alias("item"))
+    a = a.select("transaction_id", F.lit("A").alias("source_client"), *fields,
                  F.col("record_no").alias("ord_no"), F.lit(None).cast("string").alias("ord_file"),
                  F.lit(None).cast("int").alias("ord_pos"))
-    c = json_records.select(
-        F.try_variant_get("transaction_json", "$.id", "string").alias("transaction_id"),
-        "file_name", "element_no",
-        F.explode(shred.json_items(F.col("transaction_json"))).alias("item"))
-    c = c.select("transaction_id", F.lit("C").alias("source_client"),
-                 *shred.json_fields(F.col("item"), shred.JSON_ITEM_PATHS),
+    c = shred.shred_json(json_records).select(
+        "transaction_id", "file_name", "element_no", F.explode("items").alias("item"))
+    c = c.select("transaction_id", F.lit("C").alias("source_client"), *fields,
                  F.lit(None).cast("bigint").alias("ord_no"), F.col("file_name").alias("ord_file"),
                  (F.col("element_no") + 1).cast("int").alias("ord_pos"))
     return a.unionByName(c)
