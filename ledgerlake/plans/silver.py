@@ -196,10 +196,8 @@ def transaction_headers(xml_records: DataFrame, json_records: DataFrame) -> Data
         "transaction_date", parse_date(F.col("date_text")))
 
 
-def flag_transactions(headers: DataFrame, order=("ord_no", "ord_file", "ord_pos")) -> DataFrame:
-    """Add the duplicate flag and the anomaly rules to :func:`transaction_headers` rows."""
-    ranked = flag_later_copies(headers, ["source_client", "transaction_id"], list(order),
-                               flag="is_dup")
+def transaction_rules(ranked: DataFrame) -> DataFrame:
+    """Apply the transaction anomaly rules to headers that already carry ``is_dup``."""
     return _flagged(ranked, [
         (blank(F.col("transaction_id")), "missing_transaction_id"),
         (blank(F.col("order_id")), "missing_order_id"),
@@ -212,6 +210,13 @@ def flag_transactions(headers: DataFrame, order=("ord_no", "ord_file", "ord_pos"
     ])
 
 
+def flag_transactions(headers: DataFrame, order=("ord_no", "ord_file", "ord_pos")) -> DataFrame:
+    """Add the duplicate flag and the anomaly rules to :func:`transaction_headers` rows."""
+    ranked = flag_later_copies(headers, ["source_client", "transaction_id"], list(order),
+                               flag="is_dup")
+    return transaction_rules(ranked)
+
+
 def build_transactions(xml_records: DataFrame, json_records: DataFrame) -> DataFrame:
     """One header row per source record of both clients, every record kept."""
     return conform(flag_transactions(transaction_headers(xml_records, json_records)), "transactions")
