@@ -33,8 +33,13 @@ def stray_slashes(raw: Column) -> Column:
 
 def parse_documents(docs: DataFrame, array_path: str = "$.transactions") -> DataFrame:
     """Per document: ``file_name``, ``landed_at``, ``doc`` (variant or NULL), ``parses``,
-    ``records`` (variant array at ``array_path`` or NULL) and ``stray_slashes``."""
-    out = docs.select(
+    ``records`` (variant array at ``array_path`` or NULL) and ``stray_slashes``.
+
+    Documents are large and few per Parquet row group, so they are first spread
+    over the shuffle partitions; each document is still parsed by one task.
+    """
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = docs.repartition(n, "file_name").select(
         "file_name", "landed_at",
         F.try_parse_json(clean_json_text(F.col("raw_text"))).alias("doc"),
         stray_slashes(F.col("raw_text")).alias("stray_slashes"))

@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
-                   *, prefix: str = "before_", slices: int | None = None) -> DataFrame:
+                   *, prefix: str = "before_", slices: int | None = None,
+                   known_rows: int | None = None, single_task_rows: int = 200_000) -> DataFrame:
     """Add ``prefix + v`` = sum of ``v`` over all rows that sort strictly before the row.
 
     ``order_cols`` must identify rows uniquely, so that "before" is well defined.
+    When the caller has measured the row count (``known_rows``) and it is at most
+    ``single_task_rows``, one window task is cheaper than range partitioning.
     """
+    if known_rows is not None and known_rows <= single_task_rows:
+        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return df.select(*df.columns, *[F.coalesce(F.sum(v).over(w), F.lit(0)).cast("bigint").alias(prefix + v)
+                                        for v in value_cols])
     spark = df.sparkSession
     n = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(c).asc_nulls_first() for c in order_cols]

@@ -86,9 +86,12 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
     files = files.select(
         "file_name", "landed_at", "pieces",
         (~F.get(F.col("pieces"), 0).rlike(p["starts_open"])).alias("has_lead"))
+    known_files = None
     if stage_path:
         files.write.mode("overwrite").parquet(stage_path)
         files = fragments.sparkSession.read.parquet(stage_path)
+        # A count from Parquet footers: it bounds the per-file metadata size.
+        known_files = files.count()
     # Documents are large and few per Parquet row group; spread them over the
     # shuffle partitions so the per-piece regex work runs in parallel.
     spark = fragments.sparkSession
@@ -103,7 +106,7 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
     meta = pieces.groupBy("file_name").agg(
         F.sum(F.col("is_record").cast("long")).alias("n_open"))
     meta = meta.withColumn("has_open", (F.col("n_open") > 0).cast("long"))
-    meta = running_totals(meta, ["file_name"], ["n_open", "has_open"])
+    meta = running_totals(meta, ["file_name"], ["n_open", "has_open"], known_rows=known_files)
     meta = meta.select("file_name", "n_open", F.col("before_n_open").alias("opens_before"),
                        F.col("before_has_open").alias("seam"))
 

@@ -77,31 +77,31 @@ def xml_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return xml_scan(spark, base_dir)[0]
 
 
-def ingest_xml_transactions(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def xml_open_tags(spark: SparkSession, base_dir: str) -> int:
+    """Number of opening Transaction tags in the cleaned landed XML."""
+    fragments = read_documents(spark, base_dir, "clienta_xml_fragments")
+    opens = fragments.select(F.size(F.regexp_extract_all(
+        xr.clean_fragment_text(F.col("raw_text")), F.lit(r"<Transaction(?:\s[^>]*)?>"), 0)).alias("n"))
+    return opens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def ingest_xml_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reassemble client A's XML deliveries into one bronze row per Transaction record.
 
     Fails when text other than white space lies outside records, when a record never
     closes, or when the record count differs from the number of opening tags.  The
-    records are written as Parquet to ``output`` (a new folder under the shared
-    working folder by default) and read back from there.
+    records are the stored bronze table (written once per source and application).
     """
-    fragments = read_documents(spark, base_dir, "clienta_xml_fragments")
-    records, problems = xr.scan_fragments(fragments, stage_path=fresh_path(spark, "bronze_xml_split"))
+    records, problems = xml_scan(spark, base_dir)
     found = problems.limit(5).collect()
     if found:
         raise MalformedInputError(
             "XML text outside records or unclosed records: "
             + "; ".join(f"{r.file_name}: {r.reason}" for r in found))
-    path = output or fresh_path(spark, "bronze_xml_transactions")
-    records.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    opens = fragments.select(F.size(F.regexp_extract_all(
-        xr.clean_fragment_text(F.col("raw_text")), F.lit(r"<Transaction(?:\s[^>]*)?>"), 0)).alias("n"))
-    expected = opens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    got = stored.count()
+    got, expected = records.count(), xml_open_tags(spark, base_dir)
     if got != expected:
         raise MalformedInputError(f"{got} XML records stored but {expected} opening tags found")
-    return stored.select("record_no", "start_file", "file_pos", "transaction_xml")
+    return records.select("record_no", "start_file", "file_pos", "transaction_xml")
 
 
 def xml_delivery_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,14 +142,11 @@ def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
         json_documents(spark, base_dir))).write.mode("overwrite").parquet(path))
 
 
-def ingest_json_transactions(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Clean client C's commented JSON and store one bronze row per transaction element.
-
-    Documents that do not parse give no rows; :func:`json_parse_check` lists them.
-    """
-    path = output or fresh_path(spark, "bronze_json_transactions")
-    json_records(spark, base_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(
+def ingest_json_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean client C's commented JSON and return the stored bronze table of one row
+    per transaction element.  Documents that do not parse give no rows;
+    :func:`json_parse_check` lists them."""
+    return json_records(spark, base_dir).select(
         "file_name", F.col("element_no").cast("int"), "transaction_json")
 
 
