@@ -57,6 +57,21 @@ def _ensure_namespaces(spark: SparkSession, warehouse: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse}/{layer}.db'")
 
 
+def replace_table(df: DataFrame, layer: str, name: str, warehouse: str | None = None) -> int:
+    """Replace catalog table ``layer.name`` with ``df`` (creating the layer's namespace
+    if absent) and return the rows written."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION "
+              f"'{warehouse or work_path(spark, 'warehouse')}/{layer}.db'")
+    return _replace_table(df, f"{layer}.{name}")
+
+
+def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Create or replace the catalog view ``name`` over ``sql`` and return it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
+    return spark.table(name)
+
+
 def _replace_table(df: DataFrame, name: str) -> int:
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name).count()
@@ -116,8 +131,7 @@ def medallion_full_refresh(spark: SparkSession, base_dir: str, warehouse: str |
     for row in _write_silver(spark, tables).collect():
         out.append(("silver", row.table_name, row.rows_written))
     for name, sql in GOLD_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW gold.{name} AS {sql.format(silver='silver')}")
-        out.append(("gold", name, spark.table(f"gold.{name}").count()))
+        out.append(("gold", name, publish_view(spark, f"gold.{name}", sql.format(silver="silver")).count()))
     return spark.createDataFrame(out, "layer string, object_name string, rows bigint")
 
 
