@@ -32,7 +32,8 @@ def strip_annotation(col: Column) -> Column:
 def annotation_note(col: Column) -> Column:
     """The note after the first ``<--``, trimmed; NULL when there is none."""
     pos = F.instr(col, "<--")
-    return F.when(pos > 0, F.trim(F.substr(col, pos + F.lit(3))))
+    rest = F.substr(col, pos + F.lit(3))
+    return F.when(pos > 0, F.regexp_replace(rest, r"^\s+|\s+$", ""))
 
 
 def is_footer(col: Column) -> Column:
