@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import os
 
@@ -16,6 +17,8 @@ def duck(base_dir: str, tables: list[str]):
 
 
 def norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
