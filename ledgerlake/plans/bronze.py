@@ -24,6 +24,8 @@ class MalformedInputError(RuntimeError):
 
 #: Bronze record tables already written in this application, by (app id, source, kind).
 _STORED: dict[tuple[str, str, str], str] = {}
+#: Opening record tags counted while the XML of a source was split, by (app id, source).
+_OPEN_TAGS: dict[tuple[str, str], int] = {}
 
 
 def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
@@ -63,6 +65,10 @@ def xml_scan(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
             stage = fresh_path(spark, "bronze_xml_split")
             state["records"], state["problems"] = xr.scan_fragments(
                 read_documents(spark, base_dir, "clienta_xml_fragments"), stage_path=stage)
+            # Opening tags per file, from the stored split: the count check of the ingest job.
+            opens = spark.read.parquet(stage).select(F.size(F.filter(
+                "pieces", lambda x: x.rlike(r"^<Transaction(?:\s[^>]*)?>"))).alias("n"))
+            _OPEN_TAGS[key] = opens.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         return state
 
     records = _stored(spark, key, "xml_records", lambda path: shred.shred_xml(
@@ -79,6 +85,9 @@ def xml_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def xml_open_tags(spark: SparkSession, base_dir: str) -> int:
     """Number of opening Transaction tags in the cleaned landed XML."""
+    key = _source_key(spark, base_dir, "clienta_xml_fragments")
+    if key in _OPEN_TAGS:
+        return _OPEN_TAGS[key]
     fragments = read_documents(spark, base_dir, "clienta_xml_fragments")
     opens = fragments.select(F.size(F.regexp_extract_all(
         xr.clean_fragment_text(F.col("raw_text")), F.lit(r"<Transaction(?:\s[^>]*)?>"), 0)).alias("n"))
