@@ -137,6 +137,68 @@ SQL = {
         SELECT a.source_client, c.cohort, datediff('month', c.cohort, a.m), any_value(size), count(*),
                count(*)::DOUBLE / any_value(size)
         FROM a JOIN c USING (source_client, customer_id) JOIN sz USING (source_client, cohort) GROUP BY ALL"""),
+    "payment_method_mix": (analytics.payment_method_mix, """
+        WITH g AS (SELECT source_client, date_trunc('month', transaction_date)::DATE AS m, payment_method,
+                          count(*) AS n, sum(payment_amount) AS rev
+                   FROM transactions WHERE is_valid = 1 GROUP BY ALL)
+        SELECT source_client, m, payment_method, n, rev,
+               n::DOUBLE / sum(n) OVER (PARTITION BY source_client, m) FROM g"""),
+    "data_quality_trend": (audits.data_quality_trend, """
+        SELECT 'orders', source_client, date_trunc('month', order_date)::DATE, count(*),
+               count(*) FILTER (WHERE is_valid = 0), (count(*) FILTER (WHERE is_valid = 0))::DOUBLE / count(*)
+        FROM orders GROUP BY ALL
+        UNION ALL
+        SELECT 'transactions', source_client, date_trunc('month', transaction_date)::DATE, count(*),
+               count(*) FILTER (WHERE is_valid = 0), (count(*) FILTER (WHERE is_valid = 0))::DOUBLE / count(*)
+        FROM transactions GROUP BY ALL"""),
+    "order_status_summary": (analytics.order_status_summary, """
+        SELECT source_client, order_status, count(*), count(*) FILTER (WHERE is_valid = 0), count(order_date)
+        FROM orders GROUP BY ALL"""),
+    "currency_mix_report": (analytics.currency_mix_report, """
+        SELECT 'payments', source_client, currency, count(*), sum(amount) FROM payments WHERE is_valid = 1 GROUP BY ALL
+        UNION ALL
+        SELECT 'products', source_client, currency, count(*), sum(unit_price) FROM products GROUP BY ALL"""),
+    "repeat_purchase_rate": (analytics.repeat_purchase_rate, """
+        WITH p AS (SELECT source_client, customer_id, count(*) AS n FROM transactions
+                   WHERE is_valid = 1 AND customer_id IS NOT NULL GROUP BY ALL)
+        SELECT source_client, count(*), count(*) FILTER (WHERE n >= 2),
+               (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*), max(n)::DOUBLE / sum(n)
+        FROM p GROUP BY ALL"""),
+    "inactive_customer_activity": (analytics.inactive_customer_activity, """
+        SELECT c.source_client, c.customer_id, count(*), sum(payment_amount), max(transaction_date)
+        FROM customers c JOIN transactions t ON c.source_client = t.source_client AND c.customer_id = t.customer_id
+        WHERE c.is_active = 0 AND t.is_valid = 1 GROUP BY ALL"""),
+    "cross_client_email_matches": (analytics.cross_client_email_matches, """
+        SELECT lower(a.email), a.customer_id, c.customer_id
+        FROM customers a JOIN customers c ON lower(a.email) = lower(c.email)
+        WHERE a.source_client = 'A' AND c.source_client = 'C' AND a.is_email_valid AND c.is_email_valid"""),
+    "revenue_growth_mom": (analytics.revenue_growth_mom, """
+        WITH r AS (SELECT source_client, date_trunc('month', transaction_date)::DATE AS month,
+                          sum(payment_amount) AS rev FROM transactions WHERE is_valid = 1 GROUP BY ALL)
+        SELECT r.source_client, r.month, r.rev, p.rev, r.rev - p.rev,
+               CASE WHEN p.rev <> 0 THEN (r.rev - p.rev)::DOUBLE / p.rev::DOUBLE END
+        FROM r LEFT JOIN r p ON p.source_client = r.source_client AND p.month + INTERVAL 1 MONTH = r.month"""),
+    "monthly_revenue_pivot": (analytics.monthly_revenue_pivot, """
+        WITH r AS (SELECT source_client, date_trunc('month', transaction_date)::DATE AS month,
+                          sum(payment_amount) AS rev FROM transactions WHERE is_valid = 1 GROUP BY ALL)
+        SELECT month, sum(rev) FILTER (WHERE source_client = 'A'), sum(rev) FILTER (WHERE source_client = 'C'),
+               sum(rev) FROM r GROUP BY month"""),
+    "top_products_per_month": (analytics.top_products_per_month, """
+        WITH t AS (SELECT source_client, transaction_id, date_trunc('month', transaction_date)::DATE AS month
+                   FROM transactions WHERE NOT list_contains(anomaly_reason, 'duplicate_transaction_id')
+                   AND transaction_date IS NOT NULL),
+             s AS (SELECT t.source_client, month, sku, sum(quantity * unit_price) AS rev, sum(quantity) AS units
+                   FROM transaction_item i JOIN t ON i.source_client = t.source_client AND i.transaction_id = t.transaction_id
+                   WHERE i.is_valid = 1 GROUP BY ALL)
+        SELECT * FROM (SELECT source_client, month, row_number() OVER (PARTITION BY source_client, month
+                       ORDER BY rev DESC, sku) AS rank, sku, rev, units FROM s) WHERE rank <= 5"""),
+    "category_revenue_rollup": (analytics.category_revenue_rollup, """
+        WITH p AS (SELECT i.source_client, i.sku, pr.category, sum(quantity) AS u, sum(quantity * i.unit_price) AS r
+                   FROM transaction_item i LEFT JOIN products pr ON i.source_client = pr.source_client AND i.sku = pr.sku
+                   WHERE i.is_valid = 1 GROUP BY ALL)
+        SELECT CASE grouping(source_client, category, sku) WHEN 0 THEN 'sku' WHEN 1 THEN 'category'
+                    WHEN 3 THEN 'client' ELSE 'all' END, source_client, category, sku, sum(u), sum(r)
+        FROM p GROUP BY ROLLUP (source_client, category, sku)"""),
 }
 SQL.pop("late_arrival_report")
 
@@ -169,3 +231,65 @@ def test_flagged_quarantine_counts(spark, sf_small):
     q = audits.flagged_rows_quarantine(spark, sf_small).groupBy("table_name").count()
     dq = gold.data_quality_summary(spark, sf_small).filter(F.col("flagged_rows") > 0)
     assert {(r.table_name, r["count"]) for r in q.collect()} == {(r.table_name, r.flagged_rows) for r in dq.collect()}
+
+
+def test_high_value_uses_nearest_rank(spark, sf_small, silver_files):
+    import math
+    amounts = {}
+    for c, a in silver_files.execute(
+            "SELECT source_client, payment_amount FROM transactions WHERE is_valid = 1 AND payment_amount IS NOT NULL").fetchall():
+        amounts.setdefault(c, []).append(a)
+    p99 = {c: sorted(v)[math.ceil(0.99 * len(v)) - 1] for c, v in amounts.items()}
+    got = analytics.high_value_transactions(spark, sf_small).collect()
+    assert {r.source_client: r.p99 for r in got} == p99
+    assert len(got) == sum(sum(1 for a in v if a >= p99[c]) for c, v in amounts.items())
+
+
+def test_sketches_within_bounds(spark, sf_small, silver_files):
+    import math
+
+    from ledgerlake.plans import sketches
+    exact = dict(((c, m), n) for c, m, n in silver_files.execute(
+        "SELECT source_client, date_trunc('month', transaction_date)::DATE, count(DISTINCT customer_id) "
+        "FROM transactions WHERE is_valid = 1 GROUP BY ALL").fetchall())
+    est = {(r.source_client, r.month): r.customers_estimate
+           for r in sketches.approx_distinct_customers_monthly(spark, sf_small).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    amounts = {}
+    for c, a in silver_files.execute(
+            "SELECT source_client, payment_amount FROM transactions WHERE is_valid = 1 AND payment_amount IS NOT NULL").fetchall():
+        amounts.setdefault(c, []).append(a)
+    for r in sketches.approx_amount_quantiles(spark, sf_small).collect():
+        v = sorted(amounts[r.source_client])
+        n = len(v)
+        assert r.n == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert any(abs(rank - target) <= 0.01 * n for rank in ranks)
+    units = {}
+    for c, sku, q in silver_files.execute(
+            "SELECT source_client, sku, sum(quantity) FROM transaction_item "
+            "WHERE is_valid = 1 AND sku IS NOT NULL AND quantity > 0 GROUP BY ALL").fetchall():
+        units[(c, sku)] = q
+    totals = {}
+    for (c, _), q in units.items():
+        totals[c] = totals.get(c, 0) + q
+    hh = {(r.source_client, r.sku): r.est_units for r in sketches.heavy_hitter_skus(spark, sf_small).collect()}
+    for k, q in units.items():
+        q, total = float(q), float(totals[k[0]])
+        if q >= total * 0.01:
+            assert k in hh and abs(hh[k] - q) <= 0.001 * total
+        if q < total * 0.005:
+            assert k not in hh
+
+
+def test_stratified_sample_laws(spark, sf_small):
+    sample = audits.stratified_quality_sample(spark, sf_small)
+    counts = {(r.table_name, r.source_client, r.is_valid): r["count"]
+              for r in sample.groupBy("table_name", "source_client", "is_valid").count().collect()}
+    sizes = {(r.table_name, r.source_client, r.is_valid): r["count"]
+             for r in audits._tagged_silver(spark, sf_small).groupBy("table_name", "source_client", "is_valid").count().collect()}
+    assert set(counts) == set(sizes)
+    assert all(counts[k] == min(200, sizes[k]) for k in sizes)
