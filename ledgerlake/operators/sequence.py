@@ -49,3 +49,39 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequenc
         *out_cols,
         *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).cast("bigint").alias(prefix + v)
           for v in value_cols])
+
+
+def change_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], state_cols: Sequence[str],
+                    *, slices: int | None = None) -> DataFrame:
+    """Number the runs of equal state within each key: ``version`` starts at 1 and
+    grows at every row whose ``state_cols`` differ (NULL equal to NULL) from the
+    previous row in ``order``.  Adds ``version`` and ``starts_version``.
+
+    Rows are range-partitioned on (keys, order), so one key may span several
+    slices and no key is sorted in a single task.  The first row of a key in a
+    slice compares with the last row of that key in the previous slice, and each
+    slice's version numbers are offset by the versions the key started in earlier
+    slices (a table with one row per slice and key).
+    """
+    spark = df.sparkSession
+    n = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sort = [F.col(c).asc_nulls_first() for c in (*keys, *order)]
+    ranged = df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id()).withColumn(
+        "_state", F.struct(*state_cols)).withColumn("_ord", F.struct(*order))
+    w = Window.partitionBy("_slice", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    loc = ranged.withColumn("_prev", F.lag("_state").over(w)).withColumn("_idx", F.row_number().over(w))
+    lasts = loc.groupBy("_slice", *keys).agg(F.max_by("_state", "_ord").alias("_last"))
+    shifted = lasts.select((F.col("_slice") + 1).alias("_slice"), *keys, "_last")
+    cond = [loc["_slice"] == shifted["_slice"]] + [loc[k].eqNullSafe(shifted[k]) for k in keys]
+    loc = loc.join(shifted, cond, "left").select(loc["*"], shifted["_last"])
+    prev = F.when(F.col("_idx") == 1, F.col("_last")).otherwise(F.col("_prev"))
+    starts = prev.isNull() | ~F.col("_state").eqNullSafe(prev)
+    loc = loc.withColumn("starts_version", starts).withColumn(
+        "_loc", F.sum(starts.cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    totals = loc.groupBy("_slice", *keys).agg(F.sum(F.col("starts_version").cast("long")).alias("_tot"))
+    per_key = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("_slice").alias("_os"), *[F.col(k).alias(f"_ok_{k}") for k in keys],
+                            F.coalesce(F.sum("_tot").over(per_key), F.lit(0)).alias("_off"))
+    cond = [F.col("_slice") == F.col("_os")] + [F.col(k).eqNullSafe(F.col(f"_ok_{k}")) for k in keys]
+    out = loc.join(offsets, cond).withColumn("version", (F.col("_off") + F.col("_loc")).cast("int"))
+    return out.select(*df.columns, "version", "starts_version")

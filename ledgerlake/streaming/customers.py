@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import parse_flag
+from ledgerlake.operators.sequence import change_versions
 from ledgerlake.plans import silver
 from ledgerlake.schemas import SILVER_SCHEMAS
 from ledgerlake.session import fresh_path
@@ -29,21 +30,19 @@ def customer_change_history(spark: SparkSession, base_dir: str, output: str | No
     rows = rows.dropDuplicates(["source_client", "customer_id", "src_file", "src_line"]).select(
         "source_client", "customer_id", "email", "tier", parse_flag(F.col("active_text")).alias("is_active"),
         "src_file", "src_line")
-    w = Window.partitionBy("source_client", "customer_id").orderBy("src_file", "src_line")
-    state = F.struct("email", "tier", "is_active")
-    prev = F.lag(state).over(w)
-    changed = prev.isNull() | ~state.eqNullSafe(prev)
-    rows = rows.withColumn("starts", changed.cast("int")).withColumn(
-        "version", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = change_versions(rows, ["source_client", "customer_id"], ["src_file", "src_line"],
+                           ["email", "tier", "is_active"])
     versions = rows.groupBy("source_client", "customer_id", "version").agg(
         F.min(F.struct("src_file", "src_line", "email", "tier", "is_active")).alias("first"),
         F.count("*").alias("rows"))
-    last = Window.partitionBy("source_client", "customer_id")
+    latest = versions.groupBy(F.col("source_client").alias("_c"), F.col("customer_id").alias("_k")).agg(
+        F.max("version").alias("_last"))
+    versions = versions.join(latest, (F.col("source_client") == F.col("_c")) & (F.col("customer_id") == F.col("_k")))
     out = versions.select(
         "source_client", "customer_id", F.col("version").cast("int"), F.col("first.email").alias("email"),
         F.col("first.tier").alias("tier"), F.col("first.is_active").cast("int").alias("is_active"),
         F.col("first.src_file").alias("from_file"), F.col("first.src_line").cast("bigint").alias("from_line"),
-        F.col("rows").cast("bigint"), (F.col("version") == F.max("version").over(last)).alias("is_current"))
+        F.col("rows").cast("bigint"), (F.col("version") == F.col("_last")).alias("is_current"))
     path = output or fresh_path(spark, "customer_history")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
