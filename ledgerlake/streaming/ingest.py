@@ -206,13 +206,11 @@ def ingested_records(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def run_transaction_append(spark: SparkSession, landing_dir: str, state_dir: str,
                            files_per_trigger: int = 8) -> None:
-    """Ingest newly landed files and append their silver transaction rows, updating the
-    running revenue reports; resumes from ``state_dir``."""
-    from ledgerlake.streaming import transactions as tx
-
-    def downstream(records: DataFrame, batch_id: int) -> None:
-        rows = tx.append_transactions(records, batch_id, state_dir)
-        tx.update_revenue(rows, batch_id, state_dir)
-        tx.update_watermarked(rows, batch_id, state_dir)
-
-    run_file_ingest(spark, landing_dir, state_dir, files_per_trigger, downstream)
+    """Ingest newly landed files, append their silver transaction rows and update the
+    running revenue reports; every step resumes from its checkpoint in ``state_dir``."""
+    from ledgerlake.streaming import stateful
+
+    run_file_ingest(spark, landing_dir, state_dir, files_per_trigger)
+    stateful.run_silver_stream(spark, state_dir)
+    stateful.run_revenue_stream(spark, state_dir)
+    stateful.run_watermarked_stream(spark, state_dir)

@@ -1,17 +1,8 @@
-"""Incremental silver transactions and streaming revenue, fed by ingested records.
+"""Helpers of the streaming transaction jobs: headers from ingested records, the
+per-file watermarked revenue fold, and readers of the published totals.
 
-Each micro-batch of new bronze records becomes silver transaction rows.  The
-duplicate rank follows arrival order (landed time of the record's file, file name,
-position): a row is a later copy when its key was seen in an earlier batch or an
-earlier arrival of the same batch.  Keys seen are kept as an append-only state
-table; rows once written are never rewritten.
-
-Two running reports are maintained from the valid rows of each batch:
-
-* monthly revenue per client (count and sum, the average derived on read);
-* the same with a per-file watermark: rows dated more than 30 days before the
-  latest valid date of files landed strictly earlier are dropped and counted.
-Their state is one row per (client, month) plus a few scalars.
+The watermarked fold keeps one row per (client, month) plus three scalars: the
+latest landing time seen and the latest valid dates before and at it.
 """
 
 from __future__ import annotations
@@ -20,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators.dedup import flag_later_copies
 from ledgerlake.plans import silver
 from ledgerlake.streaming import state
 
-SEEN_SCHEMA = StructType().add("source_client", "string").add("transaction_id", "string")
 TOTALS_SCHEMA = (StructType().add("source_client", "string").add("month", "date")
                  .add("transaction_count", "long").add("total_revenue", "decimal(22,1)"))
 WM_TOTALS_SCHEMA = (StructType().add("source_client", "string").add("month", "date")
@@ -48,47 +37,12 @@ def headers_from_records(records: DataFrame) -> DataFrame:
     return silver.transaction_headers(xml, js)
 
 
-def append_transactions(records: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Silver rows for one batch of new records; writes them and the keys seen."""
-    spark = records.sparkSession
-    heads = headers_from_records(records)
-    ranked = flag_later_copies(heads, ["source_client", "transaction_id"],
-                               ["landed_at", "ord_file", "ord_pos"], flag="dup_in_batch")
-    seen = state.read_all(spark, f"{state_dir}/seen", StructType(list(SEEN_SCHEMA.fields)), batch_id)
-    seen = seen.select("source_client", F.col("transaction_id").alias("_tid")).distinct()
-    earlier = ranked.join(seen.withColumnRenamed("source_client", "_c"),
-                          (F.col("source_client") == F.col("_c")) & F.col("transaction_id").eqNullSafe(F.col("_tid")),
-                          "left").withColumn("is_dup", F.col("dup_in_batch") | F.col("_c").isNotNull())
-    rows = silver.transaction_rules(earlier.drop("_c", "_tid", "dup_in_batch"))
-    out = rows.select(
-        "transaction_id", "source_client", "order_id", "customer_id", "payment_method", "payment_amount",
-        "transaction_date", "is_valid", "anomaly_reason", "landed_at",
-        F.col("ord_file").alias("arrival_file"), F.col("ord_pos").alias("arrival_pos"))
-    state.write_version(out, f"{state_dir}/transactions", batch_id)
-    new_keys = heads.select("source_client", "transaction_id").distinct()
-    state.write_version(new_keys, f"{state_dir}/seen", batch_id)
-    return spark.read.parquet(f"{state_dir}/transactions/batch={batch_id}")
-
-
 def _merge_totals(old: DataFrame, delta: DataFrame, keys, measures) -> DataFrame:
     j = old.alias("o").join(delta.alias("d"), keys, "full")
     return j.select(*keys, *[(F.coalesce(F.col(f"o.{m}"), F.lit(0)) + F.coalesce(F.col(f"d.{m}"), F.lit(0)))
                              .alias(m) for m in measures])
 
 
-def update_revenue(rows: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one batch's valid rows into the running monthly revenue totals."""
-    spark = rows.sparkSession
-    valid = rows.filter(F.col("is_valid") == 1)
-    delta = valid.groupBy("source_client", F.trunc("transaction_date", "month").alias("month")).agg(
-        F.count("*").alias("transaction_count"), F.sum("payment_amount").alias("total_revenue"))
-    old = state.read_latest(spark, f"{state_dir}/revenue", TOTALS_SCHEMA, batch_id)
-    new = _merge_totals(old, delta, ["source_client", "month"], ["transaction_count", "total_revenue"])
-    new = new.select("source_client", "month", F.col("transaction_count").cast("long"),
-                     F.col("total_revenue").cast("decimal(22,1)"))
-    state.write_version(new, f"{state_dir}/revenue", batch_id)
-
-
 def update_watermarked(rows: DataFrame, batch_id: int, state_dir: str) -> None:
     """Fold one batch into the watermarked revenue totals, dropping late rows."""
     spark = rows.sparkSession
@@ -132,12 +86,6 @@ def update_watermarked(rows: DataFrame, batch_id: int, state_dir: str) -> None:
     state.write_version(new_state, f"{state_dir}/wm_state", batch_id)
 
 
-def appended_transactions(spark: SparkSession, state_dir: str) -> DataFrame:
-    df = spark.read.parquet(f"{state_dir}/transactions")
-    return df.select("transaction_id", "source_client", "order_id", "customer_id", "payment_method",
-                     "payment_amount", "transaction_date", "is_valid", "anomaly_reason")
-
-
 def revenue_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current monthly revenue overview from the running totals."""
     latest = spark.read.parquet(f"{state_dir}/revenue")
