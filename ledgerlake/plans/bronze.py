@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +28,16 @@ _OPEN_TAGS: dict[tuple[str, str], int] = {}
 
 
 def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
-    path = os.path.abspath(os.path.join(base_dir, f"{name}.parquet"))
-    try:
-        stamp = str(os.stat(path).st_mtime_ns)
-    except OSError:
-        stamp = ""
-    return spark.sparkContext.applicationId, f"{path}@{stamp}"
+    """Identify a source table by path and by a listing of its files (count, total
+    size, latest modification time), so a rewritten source is shredded again.
+
+    The listing reads file metadata only, on any Hadoop-compatible file system.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").load(path)
+               .agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
+    return spark.sparkContext.applicationId, f"{path}@{listing[0]}:{listing[1]}:{listing[2]}"
 
 
 def _stored(spark: SparkSession, key: tuple[str, str], kind: str, build) -> DataFrame:
