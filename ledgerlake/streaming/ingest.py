@@ -1,207 +1,43 @@
-"""Streaming ingestion of landed XML fragments and JSON documents.
+"""Streaming ingestion of landed XML fragments and JSON documents: entry points.
 
 Landed files arrive in a landing folder (``xml/`` and ``json/`` sub-folders of
-Parquet files with ``file_name, landed_at, raw_text``).  A Structured Streaming
-query picks them up; its checkpoint records which files were processed, and each
-micro-batch writes its outputs as its own versioned folder, so a stop and restart
-loses and repeats nothing.
-
-* JSON files give their records at once.
-* An XML record that opens and closes inside one file is emitted at once.  A
-  record cut across fragments is held: the unfinished text is kept in a small
-  per-delivery state table and completed when the next fragment of the delivery
-  arrives (fragments are numbered by the suffix after the last underscore).
+Parquet files with ``file_name, landed_at, raw_text``).  The streaming query in
+:mod:`ledgerlake.streaming.assemble` turns them into bronze records; its
+checkpoint records which files were processed and holds unfinished XML records,
+so a stop and restart loses and repeats nothing.
 """
 
 from __future__ import annotations
 
-import re
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators import json_records as jr
-from ledgerlake.operators import xml_records as xr
-from ledgerlake.streaming import state
-
 LANDED_SCHEMA = StructType().add("file_name", "string").add("landed_at", "timestamp").add("raw_text", "string")
 
 RECORD_SCHEMA = (StructType().add("feed", "string").add("file_name", "string").add("position", "integer")
                  .add("record_text", "string").add("landed_at", "timestamp"))
 
-#: Per delivery: the last fragment taken in order, an unfinished record (if any) and
-#: fragments that arrived ahead of a missing predecessor.
-PENDING_SCHEMA = (StructType().add("delivery", "string").add("file_name", "string").add("frag", "long")
-                  .add("landed_at", "timestamp").add("lead", "string").add("n_open", "long")
-                  .add("tail", "string").add("tail_file", "string").add("tail_pos", "long")
-                  .add("tail_landed", "timestamp").add("taken", "boolean"))
-
-_OPEN = r"<Transaction(?:\s[^>]*)?>"
-_RECORD = re.compile(rf"^({_OPEN}.*?</Transaction\s*>)", re.S)
-
 
-def fragment_number(file_name: F.Column) -> F.Column:
+def fragment_number(file_name: Column) -> Column:
     """The fragment number: digits after the last underscore, before the extension."""
     return F.regexp_extract(file_name, r"_(\d+)(\.[^./_]*)?$", 1).cast("long")
 
 
-def _xml_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Closed records of new files, and one pending row per new file."""
-    pieces = files.select(
-        "file_name", "landed_at",
-        F.split(xr.clean_fragment_text(F.col("raw_text")), rf"(?={_OPEN})", -1).alias("pieces"))
-    pieces = pieces.withColumn("has_lead", ~F.get(F.col("pieces"), 0).rlike("^" + _OPEN))
-    ex = pieces.select("file_name", "landed_at", "has_lead", F.size("pieces").alias("n"),
-                       F.posexplode("pieces").alias("pos", "piece"))
-    ex = ex.withColumn("is_record", F.col("piece").rlike("^" + _OPEN)).withColumn(
-        "file_pos", F.col("pos") + F.when(F.col("has_lead"), 0).otherwise(1)).withColumn(
-        "rec", F.regexp_extract("piece", rf"(?s)^({_OPEN}.*?</Transaction\s*>)", 1))
-    closed = ex.filter(F.col("is_record") & (F.col("rec") != "")).select(
-        F.lit("xml").alias("feed"), "file_name", F.col("file_pos").cast("int").alias("position"),
-        F.col("rec").alias("record_text"), "landed_at")
-    per_file = ex.groupBy("file_name", "landed_at").agg(
-        F.sum(F.col("is_record").cast("long")).alias("n_open"),
-        F.max(F.when(~F.col("is_record"), F.col("piece"))).alias("lead"),
-        F.max(F.when(F.col("is_record") & (F.col("rec") == "") & (F.col("pos") == F.col("n") - 1),
-                     F.struct(F.col("piece").alias("t"), F.col("file_pos").alias("p")))).alias("open"))
-    pending = per_file.select(
-        xr.delivery_of(F.col("file_name")).alias("delivery"), "file_name",
-        fragment_number(F.col("file_name")).alias("frag"), "landed_at",
-        F.coalesce("lead", F.lit("")).alias("lead"), "n_open",
-        F.col("open.t").alias("tail"), F.when(F.col("open").isNotNull(), F.col("file_name")).alias("tail_file"),
-        F.col("open.p").cast("long").alias("tail_pos"),
-        F.when(F.col("open").isNotNull(), F.col("landed_at")).alias("tail_landed"),
-        F.lit(False).alias("taken"))
-    return closed, pending
-
-
-_RESOLVE_COLUMNS = ["kind", "delivery", "file_name", "frag", "position", "record_text", "landed_at", "lead",
-                    "n_open", "tail", "tail_file", "tail_pos", "tail_landed", "taken"]
-_RESOLVE_SCHEMA = ("kind string, delivery string, file_name string, frag long, position long, "
-                   "record_text string, landed_at timestamp, lead string, n_open long, tail string, "
-                   "tail_file string, tail_pos long, tail_landed timestamp, taken boolean")
-
-
-def _delivery_resolver():
-    """Build the per-delivery helper as a closure, so it is shipped to Python workers
-    by value and does not need this package installed on them."""
-    record = _RECORD
-    columns = list(_RESOLVE_COLUMNS)
-
-    def _resolve_delivery(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Walk one delivery's pending fragments in order, completing held records.
-
-        A small per-group helper: the group holds at most the last taken fragment, an
-        unfinished record and fragments waiting for a predecessor.
-        """
-        pdf = pdf.sort_values(["frag", "taken"], ascending=[True, False])
-        out = []
-        marker = pdf[pdf["taken"]]
-        last = None
-        open_rec = None
-        if len(marker):
-            m = marker.iloc[-1]
-            last = m["frag"]
-            if isinstance(m["tail"], str):
-                open_rec = (m["tail"], m["tail_file"], int(m["tail_pos"]), m["tail_landed"])
-            last_row = m
-        else:
-            last_row = None
-        waiting = pdf[~pdf["taken"]]
-        held = []
-        for _, f in waiting.iterrows():
-            expected = 1 if last is None else last + 1
-            if held or f["frag"] != expected:
-                held.append(f)
-                continue
-            body = f["lead"] if isinstance(f["lead"], str) else ""
-            if open_rec is not None:
-                text = open_rec[0] + body
-                m = record.match(text)
-                if m:
-                    out.append(("record", open_rec[1], open_rec[2], m.group(1), open_rec[3]))
-                    open_rec = None
-                else:
-                    open_rec = (text, open_rec[1], open_rec[2], open_rec[3])
-            if isinstance(f["tail"], str):
-                open_rec = (f["tail"], f["tail_file"], int(f["tail_pos"]), f["tail_landed"])
-            last = f["frag"]
-            last_row = f
-        rows = [dict(kind=k, delivery=pdf["delivery"].iloc[0], file_name=fn, frag=None, position=pos,
-                     record_text=txt, landed_at=la, lead=None, n_open=None, tail=None, tail_file=None,
-                     tail_pos=None, tail_landed=None, taken=None) for k, fn, pos, txt, la in out]
-        if last_row is not None:
-            rows.append(dict(kind="pending", delivery=last_row["delivery"], file_name=last_row["file_name"],
-                             frag=last, position=None, record_text=None, landed_at=last_row["landed_at"],
-                             lead="", n_open=0, tail=open_rec[0] if open_rec else None,
-                             tail_file=open_rec[1] if open_rec else None,
-                             tail_pos=open_rec[2] if open_rec else None,
-                             tail_landed=open_rec[3] if open_rec else None, taken=True))
-        for f in held:
-            rows.append(dict(kind="pending", delivery=f["delivery"], file_name=f["file_name"], frag=f["frag"],
-                             position=None, record_text=None, landed_at=f["landed_at"], lead=f["lead"],
-                             n_open=f["n_open"], tail=f["tail"], tail_file=f["tail_file"],
-                             tail_pos=f["tail_pos"], tail_landed=f["tail_landed"], taken=False))
-        return pd.DataFrame(rows, columns=columns)
-
-    return _resolve_delivery
-
-
-def process_batch(batch: DataFrame, batch_id: int, state_dir: str, downstream=None) -> None:
-    """Handle one micro-batch of landed files (column ``feed`` is 'xml' or 'json').
-
-    ``downstream(records, batch_id)`` is called with the batch's new records once
-    they are written."""
-    spark = batch.sparkSession
-    xml = batch.filter(F.col("feed") == "xml").select("file_name", "landed_at", "raw_text")
-    js = batch.filter(F.col("feed") == "json").select("file_name", "landed_at", "raw_text")
-    closed, new_pending = _xml_pieces(xml)
-    old = state.read_latest(spark, f"{state_dir}/pending", PENDING_SCHEMA, batch_id)
-    resolved = old.unionByName(new_pending).groupBy("delivery").applyInPandas(_delivery_resolver(), _RESOLVE_SCHEMA)
-    seam_records = resolved.filter(F.col("kind") == "record").select(
-        F.lit("xml").alias("feed"), "file_name", F.col("position").cast("int"), "record_text", "landed_at")
-    pending = resolved.filter(F.col("kind") == "pending").select(*PENDING_SCHEMA.fieldNames())
-    parsed = jr.parse_documents(js)
-    json_rows = parsed.select("file_name", "landed_at", F.posexplode("records").alias("element_no", "v")).select(
-        F.lit("json").alias("feed"), "file_name", (F.col("element_no") + 1).cast("int").alias("position"),
-        F.to_json("v").alias("record_text"), "landed_at")
-    records = closed.unionByName(seam_records).unionByName(json_rows)
-    state.write_version(records, f"{state_dir}/records", batch_id)
-    state.write_version(pending, f"{state_dir}/pending", batch_id)
-    if downstream is not None:
-        downstream(spark.read.parquet(f"{state_dir}/records/batch={batch_id}"), batch_id)
-    # Written last: a batch counts as done once its file list exists.
-    state.write_version(batch.select("feed", "file_name", "landed_at"), f"{state_dir}/files", batch_id)
-
-
-def landed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
-    """Both landing sub-folders as one stream with a ``feed`` column."""
-    def one(feed: str) -> DataFrame:
-        return (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-                .parquet(f"{landing_dir}/{feed}").withColumn("feed", F.lit(feed)))
-    return one("xml").unionByName(one("json"))
-
-
 def run_file_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
-                    files_per_trigger: int = 8, downstream=None) -> DataFrame:
+                    files_per_trigger: int = 8) -> DataFrame:
     """Process every file now in ``landing_dir`` that earlier runs did not, then stop.
 
     Returns the bronze records gathered so far by all runs using ``state_dir``:
     ``feed, file_name, position, record_text, landed_at``.
     """
-    query = (landed_stream(spark, landing_dir, files_per_trigger).writeStream
-             .foreachBatch(lambda df, bid: process_batch(df, bid, state_dir, downstream))
-             .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return ingested_records(spark, state_dir)
+    from ledgerlake.streaming import assemble
+    return assemble.run_ingest(spark, landing_dir, state_dir, files_per_trigger)
 
 
 def ingested_records(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Records written so far (the batch that wrote each row is in ``batch``)."""
-    return state.read_all(spark, f"{state_dir}/records", StructType(list(RECORD_SCHEMA.fields)))
+    """Records written so far."""
+    return spark.read.parquet(f"{state_dir}/records")
 
 
 def run_transaction_append(spark: SparkSession, landing_dir: str, state_dir: str,

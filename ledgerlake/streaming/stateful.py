@@ -1,7 +1,7 @@
 """Streaming silver transactions and revenue on Spark's state store.
 
-The file ingest (:mod:`ledgerlake.streaming.ingest`) writes bronze records in
-micro-batch folders.  Three further streaming queries build on them, each with its
+The file ingest (:mod:`ledgerlake.streaming.assemble`) appends bronze records to a
+Parquet sink.  Three further streaming queries build on them, each with its
 own checkpoint, so each resumes where it stopped:
 
 * **silver**: reads the records as a file stream, builds silver headers and ranks
@@ -58,8 +58,7 @@ def _ranker():
 
 
 def _records_stream(spark: SparkSession, records_dir: str) -> DataFrame:
-    schema = StructType(list(RECORD_SCHEMA.fields)).add("batch", "long")
-    return spark.readStream.schema(schema).parquet(records_dir).drop("batch")
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(records_dir)
 
 
 def silver_stream(records: DataFrame) -> DataFrame:
