@@ -399,7 +399,9 @@ def order_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transaction records landed long after (or before) their transaction date."""
     t = silver.transactions_detail(spark, base_dir).filter(F.col("transaction_date").isNotNull())
-    lag = F.datediff(F.to_date("landed_at"), F.col("transaction_date"))
+    # The landing day in UTC, independent of the session time zone.
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    lag = F.datediff(landed_day, F.col("transaction_date"))
     return t.groupBy("source_client", _month("transaction_date").alias("month")).agg(
         F.count("*").cast("bigint").alias("records"),
         F.sum(F.when(lag > 30, 1).otherwise(0)).cast("bigint").alias("late"),
