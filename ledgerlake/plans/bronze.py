@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,22 @@ def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str
     """Identify a source table by path and by a listing of its files (count, total
     size, latest modification time), so a rewritten source is shredded again.
 
-    The listing reads file metadata only, on any Hadoop-compatible file system.
+    Local paths are listed with ``os``; other file systems with a metadata-only
+    ``binaryFile`` listing (file contents are not read).
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.parquet").load(path)
-               .agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
-    return spark.sparkContext.applicationId, f"{path}@{listing[0]}:{listing[1]}:{listing[2]}"
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.exists(local):
+        files = [local] if os.path.isfile(local) else [
+            os.path.join(d, f) for d, _, fs in os.walk(local) for f in fs if f.endswith(".parquet")]
+        stats = [os.stat(f) for f in files]
+        stamp = f"{len(stats)}:{sum(st.st_size for st in stats)}:{max((st.st_mtime_ns for st in stats), default=0)}"
+    else:
+        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                   .option("pathGlobFilter", "*.parquet").load(path)
+                   .agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
+        stamp = f"{listing[0]}:{listing[1]}:{listing[2]}"
+    return spark.sparkContext.applicationId, f"{path}@{stamp}"
 
 
 def _stored(spark: SparkSession, key: tuple[str, str], kind: str, build) -> DataFrame:
