@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes``: one column ``node`` (string, unique).  ``edges``: ``node, key`` pairs.
-    Returns ``node, component``.
+    Returns ``node, component``.  Rounds continue until no label changes; a graph
+    whose labels still change after ``max_rounds`` rounds raises instead of
+    returning unfinished labels.
     """
     edges = edges.select("node", "key").distinct()
     labels = nodes.select("node", F.col("node").alias("label"))
@@ -31,5 +33,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
