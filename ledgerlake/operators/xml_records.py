@@ -157,7 +157,8 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
         F.col("rec_text").isNull(), F.col("text")).otherwise(
         F.substr(F.col("text"), F.length("rec_text") + F.lit(1))))
     # Files a spanning record touches: its own, then up to the first part with a closing tag.
-    closes = F.transform(F.slice("parts", 2, 1_000_000), lambda x: x["has_close"])
+    continuation = F.slice("parts", F.lit(2), F.greatest(F.size("parts") - 1, F.lit(0)))
+    closes = F.transform(continuation, lambda x: x["has_close"])
     seam_records = seams.filter(F.col("head.is_tail") & (F.col("rec_text") != "")).select(
         F.col("head.record_no").alias("record_no"), F.col("head.file_name").alias("start_file"),
         F.col("head.file_pos").alias("file_pos"), F.col("head.landed_at").alias("landed_at"),
