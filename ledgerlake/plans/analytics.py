@@ -406,3 +406,20 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(F.when(lag > 30, 1).otherwise(0)).cast("bigint").alias("late"),
         F.sum(F.when(lag < 0, 1).otherwise(0)).cast("bigint").alias("early"),
         F.max(lag).cast("int").alias("max_lag_days"))
+
+
+def shared_email_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail addresses (valid, case ignored) held by more than one customer id within
+    one client: candidates for merging master records.
+
+    Per (client, e-mail): the number of customer ids and the smallest and largest id,
+    so an address shared by very many customers stays one bounded row.
+    """
+    cust = silver.silver_customers(spark, base_dir).filter(
+        F.col("is_email_valid") & F.col("customer_id").isNotNull())
+    keyed = cust.select("source_client", "customer_id", _ascii_lower(F.col("email")).alias("email_key"))
+    per = keyed.groupBy("source_client", "email_key").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.min("customer_id").alias("first_customer_id"), F.max("customer_id").alias("last_customer_id"))
+    return per.filter(F.col("customers") > 1).select(
+        "source_client", "email_key", F.col("customers").cast("bigint"), "first_customer_id", "last_customer_id")

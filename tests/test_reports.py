@@ -199,6 +199,10 @@ SQL = {
         SELECT CASE grouping(source_client, category, sku) WHEN 0 THEN 'sku' WHEN 1 THEN 'category'
                     WHEN 3 THEN 'client' ELSE 'all' END, source_client, category, sku, sum(u), sum(r)
         FROM p GROUP BY ROLLUP (source_client, category, sku)"""),
+    "shared_email_customers": (analytics.shared_email_customers, """
+        SELECT source_client, lower(email), count(DISTINCT customer_id), min(customer_id), max(customer_id)
+        FROM customers WHERE is_email_valid AND customer_id IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT customer_id) > 1"""),
 }
 SQL.pop("late_arrival_report")
 
