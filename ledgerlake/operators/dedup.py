@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row that sorts first by ``order`` (then by the
-    remaining columns, which only matters between identical copies)."""
+    """One row per ``keys``: the row that sorts first by ``order``.
+
+    Each column is its own ``min_by`` aggregate over the order position, so columns a
+    later projection does not use are pruned from the scan.  Rows that tie on
+    ``order`` must be identical copies (such as a line loaded twice).
+    """
+    position = F.struct(*[F.col(c) for c in order])
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in (*order, *rest)])
-    firsts = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return firsts.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in (*order, *rest)]).select(
-        *df.columns)
+    firsts = df.groupBy(*keys).agg(
+        F.min(position).alias("_first"), *[F.min_by(F.col(c), position).alias(c) for c in rest])
+    return firsts.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order], *rest).select(*df.columns)
 
 
 def flag_later_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
