@@ -42,8 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and written tables.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).  Only when none is configured, as in a
-    local test run, a fresh temporary folder is created and registered.
+    ``SparkContext.setCheckpointDir``).  With a local master and none configured, a
+    fresh temporary folder is created and registered; on a cluster, executors could
+    not share such a folder, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
             current = sc.getCheckpointDir() or current
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="ledgerlake-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
