@@ -45,6 +45,10 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+#: All characters up to here are assigned in every Unicode version in use.
+SETTLED = regex.compile(r"[^\u0000-\u0377]")
+
+
 @lru_cache(1)
 def _newer_letters() -> regex.Pattern:
     """Characters that one Unicode version assigns and another may not yet."""
@@ -59,6 +63,15 @@ def _newer_letters() -> regex.Pattern:
     return regex.compile(f"[{''.join(ranges)}]")
 
 
+def may_split_differently(text: str) -> bool:
+    """Whether a character of the text may be a letter to one library and not to another."""
+    try:
+        text.encode("latin-1")  # much faster than a search
+        return False
+    except UnicodeEncodeError:
+        return bool(SETTLED.search(text) and _newer_letters().search(text))
+
+
 class MergeAutomaton:
     """States and arcs are token ids; ``labels`` holds the bytes of each."""
 
@@ -155,7 +168,7 @@ class ByteEncoder(dict):
         return ids
 
     def _plain(self, text: str) -> bytes:
-        if not text.isascii() and _newer_letters().search(text):
+        if may_split_differently(text):
             words = [text[a:b] for _, (a, b) in self.library_split(text)]
         else:
             words = SPLIT.findall(text)

@@ -34,6 +34,12 @@ def test_any_text(text):
     check(text)
 
 
+def test_every_character_splits_as_in_the_library():
+    letters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    for i in range(0, len(letters), 500):
+        check(" ".join(f"a{x}1{x}." for x in letters[i:i + 500]))
+
+
 def test_random_words():
     rng = random.Random(1)
     for alphabet in ("ab", "the in", "aeinrst", "=-_*", "0123"):
