@@ -103,22 +103,26 @@ def _spread(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())]
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffixes(batches: Iterator[pa.RecordBatch], places: list[int]) -> Iterator[pa.RecordBatch]:
     """Rows of suffixes whose prefix repeats, as ``_SUFFIXES``.
 
+    ``places`` of the columns: id, row, text, and marks (2 * at + 1 if the prefix is too
+    frequent, else 2 * at).
+
     ``lead`` is the start of the prefix after ``first``; ``words`` holds the codes of the
     other words.  With a prefix of full length, ``lead`` is 0 and there are none.  ``lead``
     is -1 where an earlier equal suffix is known already.
     """
-    for batch in batches:  # id, row, text, marks: 2 * at + (1 if the prefix is too frequent)
-        ids, rows, marks = batch.column(0), batch.column(1).to_numpy(zero_copy_only=False), batch.column(3)
+    for batch in batches:
+        ids, row_column, texts, marks = (batch.column(i) for i in places)
+        rows = row_column.to_numpy(zero_copy_only=False)
         order = np.empty(len(batch), np.int64)
-        order[pc.sort_indices(pa.table({"id": ids, "row": batch.column(1)}), sort_keys=[("id", "ascending"), ("row", "ascending")],
+        order[pc.sort_indices(pa.table({"id": ids, "row": row_column}), sort_keys=[("id", "ascending"), ("row", "ascending")],
                               null_placement="at_start").to_numpy()] = np.arange(len(batch))
         marked = np.repeat(np.arange(len(batch)), pc.list_value_length(marks).to_numpy(zero_copy_only=False)) << 33
         marked = np.sort(marked | marks.flatten().to_numpy(zero_copy_only=False))
         frequent: list[tuple[np.ndarray, ...]] = []
-        for b in bundles(batch.column(2)):
+        for b in bundles(texts):
             place = b.text << 33 | 2 * (b.first - b.origin)
             near = np.minimum(np.searchsorted(marked, place), len(marked) - 1)
             hit = marked[near] >> 1 == place >> 1
@@ -212,18 +216,22 @@ def _repeats_of(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(row), pa.array(first.astype(np.int64) << 32 | count.astype(np.int64))], ["row", "span"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``row, spans`` for texts that repeat passages; ``docs``: columns ``id, row, text``.
+def repeated_spans(docs: DataFrame, doc_id: str, row: str, text: str) -> DataFrame:
+    """``row, spans`` for texts that repeat passages; the column ``row`` identifies a text.
 
-    ``row`` identifies the text.  Each span is ``first * 2**32 + count``: so many suffixes
-    from that word on share 20 words with an earlier suffix, by id, row and position.
+    Each span is ``first * 2**32 + count``: so many suffixes from that word on share 20
+    words with an earlier suffix, by id, row and position.
     """
-    prefixes = docs.select("row", "text").mapInArrow(_prefixes, "key long, row long, at int")
+    prefixes = docs.select(row, text).mapInArrow(_prefixes, "key long, row long, at int")
     counts = prefixes.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
-    marks = prefixes.join(counts, "key").groupBy("row").agg(
-        F.collect_list(2 * F.col("at").cast("long") + (F.col("n") > GROUP_ROWS).cast("long")).alias("marks"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    suffixes = docs.join(marks, "row").select("id", "row", "text", "marks").mapInArrow(_suffixes, _SUFFIXES.format(id_type))
+    marks = free_name(docs, "marks")
+    marked = prefixes.join(counts, "key").groupBy(F.col("row").alias(row)).agg(
+        F.collect_list(2 * F.col("at").cast("long") + (F.col("n") > GROUP_ROWS).cast("long")).alias(marks))
+    # All columns go along, though not all are read: the texts are then shuffled once for this
+    # join and for the caller's join of the result to the same table.
+    joined = docs.join(marked, row).select(*docs.columns, marks)
+    places = [joined.columns.index(c) for c in (doc_id, row, text, marks)]
+    suffixes = joined.mapInArrow(lambda it: _suffixes(it, places), _SUFFIXES.format(docs.schema[doc_id].dataType.simpleString()))
     return suffixes.repartition("key").sortWithinPartitions("key", "id", "row", "first").mapInArrow(
         _repeats, "row long, span long").groupBy("row").agg(F.collect_list("span").alias("spans"))
 
@@ -258,7 +266,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     shared_dir(docs.sparkSession)
     row, spans = free_name(docs, "row_key"), free_name(docs, "spans")
     keyed = docs.withColumn(row, F.xxhash64(doc_id, text))
-    found = repeated_spans(keyed.select(F.col(doc_id).alias("id"), F.col(row).alias("row"), F.col(text).alias("text")))
+    found = repeated_spans(keyed, doc_id, row, text)
     joined = keyed.join(found.select(F.col("row").alias(row), F.col("spans").alias(spans)), row, "left").select(*docs.columns, spans)
     names = docs.columns
     place = names.index(text)
