@@ -10,19 +10,22 @@ which need no padding.  Nothing is shuffled.
 
 from __future__ import annotations
 
+import json
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.bpe_automaton import vocabulary_path
+from ledgerlake.llm.bpe_automaton import byte_letters, may_split_differently, vocabulary_path
 from ledgerlake.llm.columns import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -32,26 +35,60 @@ SHARD_TOKENS = 1 << 21
 #: Terms of a seed that search the index: the rarest of its shard.
 QUERY_TERMS = 48
 K1, B = 1.2, 0.75
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 800_000
 
 
 class WordEncoder:
-    """Encodes texts word by word; for vocabularies that drop white space, the ids are the same."""
+    """Encodes texts with a lower-case vocabulary that marks word ends and drops white space.
+
+    White space parts words for good, so each distinct word is encoded once.  Ordinary words
+    skip the library's text handling: they are folded and split here, many at once, and only
+    their parts go through its merges.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)
+        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in model["added_tokens"]) or "(?!)")
+        self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.merges = Tokenizer.from_str(json.dumps(
+            model | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}))
+        self.letters = {b: ord(c) for c, b in byte_letters().items()}
+        self.ends_word = np.array([t.endswith("</w>") for t, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])])
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _learn(self, words: list[bytes]) -> None:
+        text = b"\n".join(words).decode()
+        if self.special.search(text) or may_split_differently(text):
+            odd = [w for w in words if self.special.search(w.decode()) or may_split_differently(w.decode())]
+            for word, found in zip(odd, self.tokenizer.encode_batch_fast([w.decode() for w in odd], add_special_tokens=False), strict=True):
+                self.known[word] = np.array(found.ids, "<u4").tobytes()
+            words = [w for w in words if w not in self.known]
+            text = b"\n".join(words).decode()
+        if not words:
+            return
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()  # sigma is folded alike everywhere
+        split = [self.split.findall(w) for w in text.split("\n")]
+        new = list(set(chain.from_iterable(split)).difference(self.parts))
+        if new:
+            written = " ".join(new).encode().decode("latin-1").translate(self.letters | {32: 32})
+            ids = np.array(self.merges.encode(written, add_special_tokens=False).ids, "<u4")
+            cuts = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            packed = ids.tobytes()
+            self.parts.update(zip(new, (packed[a:b] for a, b in pairwise(cuts)), strict=True))
+        self.known.update((w, b"".join(map(self.parts.__getitem__, p))) for w, p in zip(words, split, strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, followed by the end of the document."""
         split = [t.encode().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.parts.clear()
+        self._learn(list(set(chain.from_iterable(split)).difference(self.known)))
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4") for words in split]
 

@@ -5,12 +5,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import packing
 from ledgerlake.llm.bpe_automaton import vocabulary_path
 
-LIBRARY = Tokenizer.from_file(vocabulary_path(packing.VOCABULARY))
+PATH = vocabulary_path(packing.VOCABULARY)
+LIBRARY = Tokenizer.from_file(PATH)
 
 
 def check(texts, rows):
@@ -35,7 +38,22 @@ def check(texts, rows):
         assert end <= packing.WINDOW and end & (end - 1) == 0
 
 
-def test_whole_texts_are_packed_once(spark, monkeypatch):
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs"]), max_size=30), max_size=5))
+def test_ids_are_those_of_the_library(texts):
+    for text, ids in zip(texts, packing.load_encoder(PATH).encode(texts), strict=True):
+        assert ids.tolist() == [*LIBRARY.encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_every_character_encodes_as_in_the_library():
+    encoder = packing.load_encoder(PATH)
+    letters = [chr(c) for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{x}B1{x}." for x in letters[i:i + 500]) for i in range(0, len(letters), 500)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == [*LIBRARY.encode(text, add_special_tokens=False).ids, 2], hex(ord(text[1]))
+
+
+def test_whole_texts_are_packed_once(spark):
     rng = random.Random(4)
     texts = [None, "", " ", "<|endoftext|> <|ENDOFTEXT|>", "É Σίσυφος ΣΑΣ\x1cx\x85y z", "é ́a", "don't I'LL 's", "x" * 50_000, "a b " * 20_000]
     texts += [" ".join(rng.choice(["alpha", "beta", "Gamma", "12", "x9", "..."]) for _ in range(rng.randint(1, 3000))) for _ in range(80)]
