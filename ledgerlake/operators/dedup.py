@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import fresh_path
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row that sorts first by ``order``.
@@ -37,17 +39,33 @@ def flag_later_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     ``order`` ranks rows within a key.  When several rows tie on ``order`` they must be
     identical copies (such as a line loaded twice); ``copy_keys`` names the columns
     that identify such copies so that only one of them counts as first.
+
+    Without ``copy_keys``, the later rows are found from the keys and the order alone and
+    stored; their size then tells Spark whether the wide rows must be shuffled to meet them.
     """
+    if not copy_keys:
+        return _flag_by_position(df, keys, order, flag)
     firsts = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
         F.min(F.struct(*order)).alias("_first_order"))
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     joined = df.join(firsts, cond, "left").select(
         *df.columns, (F.struct(*order) == F.col("_first_order")).alias("_at_first"))
-    if copy_keys:
-        # Ties on the first position are copies of one line; the window spans only those copies.
-        w = Window.partitionBy(*keys, *copy_keys).orderBy(F.lit(1))
-        tie = F.when(F.col("_at_first"), F.row_number().over(w))
-        joined = joined.withColumn("_tie", tie)
-        first = F.col("_at_first") & (F.col("_tie") == 1)
-        return joined.withColumn(flag, ~first).drop("_at_first", "_tie")
-    return joined.withColumn(flag, ~F.col("_at_first")).drop("_at_first")
+    # Ties on the first position are copies of one line; the window spans only those copies.
+    w = Window.partitionBy(*keys, *copy_keys).orderBy(F.lit(1))
+    tie = F.when(F.col("_at_first"), F.row_number().over(w))
+    joined = joined.withColumn("_tie", tie)
+    first = F.col("_at_first") & (F.col("_tie") == 1)
+    return joined.withColumn(flag, ~first).drop("_at_first", "_tie")
+
+
+def _flag_by_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
+    narrow = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*order).alias("_at"))
+    names = [f"_k{i}" for i in range(len(keys))]
+    firsts = narrow.groupBy(*[F.col(k).alias(f"{k}f") for k in names]).agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
+    later = narrow.join(firsts, [F.col(k).eqNullSafe(F.col(f"{k}f")) for k in names]).filter("_at != _first")
+    path = fresh_path(df.sparkSession, "later_copies")
+    later.select(*[F.col(f"_at.{c}").alias(f"_o{i}") for i, c in enumerate(order)]).distinct().write.parquet(path)
+    later = df.sparkSession.read.parquet(path).withColumn("_later", F.lit(True))
+    cond = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(order)]
+    return df.join(later, cond, "left").select(*df.columns, F.coalesce("_later", F.lit(False)).alias(flag))

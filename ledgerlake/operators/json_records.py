@@ -17,12 +17,26 @@ from ledgerlake.functions.text import strip_markers
 #: A JSON string literal (group 1) or a // comment running to the end of its line.
 STRING_OR_COMMENT = r'("(?:[^"\\]++|\\.)*+")|//[^\n]*'
 
+#: Ends the array that a document is wrapped in to be parsed.
+END_OF_TEXT = "-- end of this document --"
+
 
 def clean_json_text(raw: Column) -> Column:
     """Delete banners and ``//`` comments that stand outside string literals."""
     return F.regexp_replace(strip_markers(raw), STRING_OR_COMMENT, "$1")
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The one JSON value that makes up ``text``, or NULL.
+
+    The parser stops after a first value, so the text is read as the first element of an
+    array that must end with a marker: anything else around the value breaks the array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{END_OF_TEXT}"]')))
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == END_OF_TEXT) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def stray_slashes(raw: Column) -> Column:
     """Number of ``//`` sequences inside string literals of the raw text."""
     strings = F.regexp_extract_all(raw, F.lit(STRING_OR_COMMENT), 1)
@@ -41,7 +55,7 @@ def parse_documents(docs: DataFrame, array_path: str = "$.transactions") -> Data
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = docs.repartition(n, "file_name").select(
         "file_name", "landed_at",
-        F.try_parse_json(clean_json_text(F.col("raw_text"))).alias("doc"),
+        parse_whole_json(clean_json_text(F.col("raw_text"))).alias("doc"),
         stray_slashes(F.col("raw_text")).alias("stray_slashes"))
     return out.select(
         "*", F.col("doc").isNotNull().alias("parses"),

@@ -80,22 +80,18 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
     read back, so the file texts are parsed once however many branches read them.
     """
     p = _patterns(record_tag)
-    files = fragments.select(
+    # Documents are large and few per Parquet row group; spread out before they are split,
+    # they are not shuffled again.
+    spread = fragments.repartition(int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+    files = spread.select(
         "file_name", "landed_at",
         F.split(clean_fragment_text(F.col("raw_text")), p["split"], -1).alias("pieces"))
     files = files.select(
         "file_name", "landed_at", "pieces",
         (~F.get(F.col("pieces"), 0).rlike(p["starts_open"])).alias("has_lead"))
-    known_files = None
     if stage_path:
         files.write.mode("overwrite").parquet(stage_path)
         files = fragments.sparkSession.read.parquet(stage_path)
-        # A count from Parquet footers: it bounds the per-file metadata size.
-        known_files = files.count()
-    # Documents are large and few per Parquet row group; spread them over the
-    # shuffle partitions so the per-piece regex work runs in parallel.
-    spark = fragments.sparkSession
-    files = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
 
     pieces = files.select(
         "file_name", "landed_at", "has_lead", F.size("pieces").alias("n_pieces"),
@@ -106,9 +102,12 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
     meta = pieces.groupBy("file_name").agg(
         F.sum(F.col("is_record").cast("long")).alias("n_open"))
     meta = meta.withColumn("has_open", (F.col("n_open") > 0).cast("long"))
-    meta = running_totals(meta, ["file_name"], ["n_open", "has_open"], known_rows=known_files)
+    meta = running_totals(meta, ["file_name"], ["n_open", "has_open"])
     meta = meta.select("file_name", "n_open", F.col("before_n_open").alias("opens_before"),
                        F.col("before_has_open").alias("seam"))
+    if stage_path:  # stored, its size tells Spark whether it can go to the texts instead of the reverse
+        meta.write.mode("overwrite").parquet(f"{stage_path}_totals")
+        meta = fragments.sparkSession.read.parquet(f"{stage_path}_totals")
 
     pieces = pieces.join(meta, "file_name")
 
@@ -169,11 +168,12 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
     seam_unclosed = seams.filter(F.col("head.is_tail") & (F.col("rec_text") == "")).select(
         F.col("head.file_name").alias("file_name"), F.lit("xml_unclosed_record").alias("reason"),
         F.substring("text", 1, DETAIL_CHARS).alias("detail"))
-    # Stray text in a seam: name the first part holding non-blank text after the record.
+    # Stray text in a seam: name the part in which it begins.
+    begins = F.length("text") - F.length(F.regexp_replace("rest", r"^\s+", ""))
+    ends = F.aggregate("parts", F.array(F.lit(0)), lambda out, x: F.concat(out, F.array(F.element_at(out, -1) + F.length(x["text"]))))
     seam_stray = seams.filter(
         (F.col("rec_text").isNull() | (F.col("rec_text") != "")) & ~_blank(F.col("rest"))).select(
-        F.get(F.filter("parts", lambda x: ~x["text"].rlike(r"^\s*\z")), 0)
-        .getField("file_name").alias("file_name"),
+        F.get("parts", F.size(F.filter(ends, lambda e: e <= begins)) - 1).getField("file_name").alias("file_name"),
         F.lit("xml_stray_text").alias("reason"), _first_text(F.col("rest")).alias("detail"))
 
     records = local_records.unionByName(seam_records)

@@ -38,11 +38,11 @@ def _ratio(num, den) -> F.Column:
 def monthly_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue per client net of valid refunds, each refund placed in the month
     of its (dated, known) order."""
-    gross = gold.revenue_overview(spark, base_dir, ordered=False).select(
+    gross = gold.revenue_overview(spark, base_dir).select(
         "source_client", "month", F.col("total_revenue").alias("gross"))
-    refunds = _valid(silver.silver_payments(spark, base_dir)).filter(F.col("status") == "REFUNDED")
+    refunds = _valid(silver.stored(spark, base_dir, "payments")).filter(F.col("status") == "REFUNDED")
     per_order = refunds.groupBy("source_client", "order_id").agg(F.sum("amount").alias("refunded"))
-    orders = silver.silver_orders(spark, base_dir).filter(F.col("order_date").isNotNull()).select(
+    orders = silver.stored(spark, base_dir, "orders").filter(F.col("order_date").isNotNull()).select(
         "source_client", "order_id", _month("order_date").alias("month"))
     ref_month = per_order.join(orders, ["source_client", "order_id"]).groupBy(
         "source_client", "month").agg(F.sum("refunded").alias("refunds"))
@@ -55,7 +55,7 @@ def monthly_net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_revenue_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue with one column per client and their total."""
-    ov = gold.revenue_overview(spark, base_dir, ordered=False)
+    ov = gold.revenue_overview(spark, base_dir)
     wide = ov.groupBy("month").pivot("source_client", ["A", "C"]).agg(F.first("total_revenue"))
     a, c = F.col("A").cast(MONEY_SUM), F.col("C").cast(MONEY_SUM)
     total = F.when(a.isNull() & c.isNull(), F.lit(None)).otherwise(
@@ -66,7 +66,7 @@ def monthly_revenue_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_growth_mom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-over-month revenue change per client (previous calendar month only)."""
-    ov = gold.revenue_overview(spark, base_dir, ordered=False).select("source_client", "month", "total_revenue")
+    ov = gold.revenue_overview(spark, base_dir).select("source_client", "month", "total_revenue")
     prev = ov.select("source_client", F.add_months("month", 1).alias("month"),
                      F.col("total_revenue").alias("prev_revenue"))
     j = ov.join(prev, ["source_client", "month"], "left")
@@ -80,7 +80,7 @@ def revenue_growth_mom(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_revenue_7d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily valid revenue per client, every day between its first and last
     transaction, with a trailing seven-day total."""
-    valid = _valid(silver.silver_transactions(spark, base_dir))
+    valid = _valid(silver.stored(spark, base_dir, "transactions"))
     daily = valid.groupBy("source_client", F.col("transaction_date").alias("day")).agg(
         F.count("*").alias("transactions"), F.sum("payment_amount").alias("revenue"))
     span = daily.groupBy("source_client").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
@@ -94,10 +94,10 @@ def rolling_revenue_7d(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid revenue per client and customer tier (NULL tier: none or no master row)."""
-    valid = _valid(silver.silver_transactions(spark, base_dir))
+    valid = _valid(silver.stored(spark, base_dir, "transactions"))
     per_cust = valid.groupBy("source_client", "customer_id").agg(
         F.count("*").alias("n"), F.sum("payment_amount").alias("rev"))
-    cust = silver.silver_customers(spark, base_dir).select("source_client", "customer_id", "tier")
+    cust = silver.stored(spark, base_dir, "customers").select("source_client", "customer_id", "tier")
     j = per_cust.join(cust, ["source_client", "customer_id"], "left")
     return j.groupBy("source_client", "tier").agg(
         F.sum("n").cast("bigint").alias("transactions"), F.sum("rev").cast(MONEY_SUM).alias("revenue"),
@@ -106,10 +106,10 @@ def revenue_by_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client A monthly valid revenue by the order's sales channel."""
-    valid = _valid(silver.silver_transactions(spark, base_dir)).filter(F.col("source_client") == "A")
+    valid = _valid(silver.stored(spark, base_dir, "transactions")).filter(F.col("source_client") == "A")
     per_order = valid.groupBy("order_id", _month("transaction_date").alias("month")).agg(
         F.count("*").alias("n"), F.sum("payment_amount").alias("rev"))
-    orders = silver.silver_orders(spark, base_dir).filter(F.col("source_client") == "A").select(
+    orders = silver.stored(spark, base_dir, "orders").filter(F.col("source_client") == "A").select(
         "order_id", F.col("order_channel").alias("channel"))
     j = per_order.join(orders, "order_id", "left")
     return j.groupBy("month", "channel").agg(
@@ -118,7 +118,7 @@ def revenue_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly valid transactions and revenue per client and payment method."""
-    valid = _valid(silver.silver_transactions(spark, base_dir))
+    valid = _valid(silver.stored(spark, base_dir, "transactions"))
     per = valid.groupBy("source_client", _month("transaction_date").alias("month"),
                         F.col("payment_method").alias("method")).agg(
         F.count("*").alias("transactions"), F.sum("payment_amount").cast(MONEY_SUM).alias("revenue"))
@@ -143,7 +143,7 @@ def category_revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_customers_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the highest valid revenue per client."""
-    valid = _valid(silver.silver_transactions(spark, base_dir)).filter(F.col("customer_id").isNotNull())
+    valid = _valid(silver.stored(spark, base_dir, "transactions")).filter(F.col("customer_id").isNotNull())
     per = valid.groupBy("source_client", "customer_id").agg(
         F.sum("payment_amount").cast(MONEY_SUM).alias("revenue"), F.count("*").alias("transactions"))
     w = Window.partitionBy("source_client").orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
@@ -154,10 +154,10 @@ def top_customers_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 def top_products_per_month(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best-selling SKUs by item revenue per client and month."""
-    items = _valid(silver.silver_transaction_items(spark, base_dir))
+    items = _valid(silver.stored(spark, base_dir, "transaction_item"))
     per_txn = items.groupBy("source_client", "transaction_id", "sku").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("rev"), F.sum("quantity").alias("units"))
-    txns = silver.silver_transactions(spark, base_dir).filter(
+    txns = silver.stored(spark, base_dir, "transactions").filter(
         ~F.array_contains("anomaly_reason", "duplicate_transaction_id")
         & F.col("transaction_date").isNotNull()).select(
         "source_client", "transaction_id", _month("transaction_date").alias("month"))
@@ -177,7 +177,7 @@ def high_value_transactions(spark: SparkSession, base_dir: str, q: float = 0.99)
     histogram), and a running count over the distinct values of each client finds
     the first value whose cumulative count reaches ``ceil(q * n)``.
     """
-    valid = _valid(silver.silver_transactions(spark, base_dir)).filter(F.col("payment_amount").isNotNull())
+    valid = _valid(silver.stored(spark, base_dir, "transactions")).filter(F.col("payment_amount").isNotNull())
     hist = valid.groupBy("source_client", "payment_amount").agg(F.count("*").alias("c"))
     w = Window.partitionBy("source_client").orderBy("payment_amount").rowsBetween(
         Window.unboundedPreceding, 0)
@@ -195,14 +195,14 @@ def high_value_transactions(spark: SparkSession, base_dir: str, q: float = 0.99)
 
 def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
     """One profile row per master customer: attributes, orders, valid spend, refunds."""
-    cust = silver.silver_customers(spark, base_dir)
-    orders = silver.silver_orders(spark, base_dir)
+    cust = silver.stored(spark, base_dir, "customers")
+    orders = silver.stored(spark, base_dir, "orders")
     n_orders = orders.groupBy("source_client", "customer_id").agg(F.count("*").alias("orders"))
-    valid = _valid(silver.silver_transactions(spark, base_dir))
+    valid = _valid(silver.stored(spark, base_dir, "transactions"))
     spend = valid.groupBy("source_client", "customer_id").agg(
         F.count("*").alias("transactions"), F.sum("payment_amount").alias("revenue"),
         F.min("transaction_date").alias("first_purchase"), F.max("transaction_date").alias("last_purchase"))
-    refunds = _valid(silver.silver_payments(spark, base_dir)).filter(F.col("status") == "REFUNDED")
+    refunds = _valid(silver.stored(spark, base_dir, "payments")).filter(F.col("status") == "REFUNDED")
     ref_order = refunds.groupBy("source_client", "order_id").agg(F.sum("amount").alias("r"))
     ref_cust = ref_order.join(orders.select("source_client", "order_id", "customer_id"),
                               ["source_client", "order_id"]).groupBy("source_client", "customer_id").agg(
@@ -219,7 +219,7 @@ def customer_360(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers by first purchase month, counted as active in each later month."""
-    valid = _valid(silver.silver_transactions(spark, base_dir)).filter(F.col("customer_id").isNotNull())
+    valid = _valid(silver.stored(spark, base_dir, "transactions")).filter(F.col("customer_id").isNotNull())
     active = valid.select("source_client", "customer_id", _month("transaction_date").alias("m")).distinct()
     cohort = active.groupBy("source_client", "customer_id").agg(F.min("m").alias("cohort"))
     j = active.join(cohort, ["source_client", "customer_id"])
@@ -233,7 +233,7 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of buyers with two or more valid transactions, and the top buyer's share."""
-    valid = _valid(silver.silver_transactions(spark, base_dir)).filter(F.col("customer_id").isNotNull())
+    valid = _valid(silver.stored(spark, base_dir, "transactions")).filter(F.col("customer_id").isNotNull())
     per = valid.groupBy("source_client", "customer_id").agg(F.count("*").alias("n"))
     agg = per.groupBy("source_client").agg(
         F.count("*").alias("buyers"), F.sum(F.when(F.col("n") >= 2, 1).otherwise(0)).alias("repeat_buyers"),
@@ -245,9 +245,9 @@ def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inactive_customer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers flagged inactive in the master who still have valid transactions."""
-    cust = silver.silver_customers(spark, base_dir).filter(
+    cust = silver.stored(spark, base_dir, "customers").filter(
         (F.col("is_active") == 0) & F.col("customer_id").isNotNull()).select("source_client", "customer_id")
-    valid = _valid(silver.silver_transactions(spark, base_dir))
+    valid = _valid(silver.stored(spark, base_dir, "transactions"))
     per = valid.groupBy("source_client", "customer_id").agg(
         F.count("*").cast("bigint").alias("transactions"),
         F.sum("payment_amount").cast(MONEY_SUM).alias("revenue"),
@@ -261,7 +261,7 @@ def _ascii_lower(col: F.Column) -> F.Column:
 
 def email_domain_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """E-mail validity per client and (lower-cased) domain in the customer master."""
-    cust = silver.silver_customers(spark, base_dir).filter(
+    cust = silver.stored(spark, base_dir, "customers").filter(
         F.col("email").isNotNull() & (F.col("email") != ""))
     domain = F.when(F.instr("email", "@") > 0, _ascii_lower(F.substring_index("email", "@", -1)))
     per = cust.groupBy("source_client", domain.alias("domain")).agg(
@@ -274,7 +274,7 @@ def email_domain_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_client_email_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of an A and a C customer sharing a valid e-mail, case ignored."""
-    cust = silver.silver_customers(spark, base_dir).filter(F.col("is_email_valid"))
+    cust = silver.stored(spark, base_dir, "customers").filter(F.col("is_email_valid"))
     keyed = cust.select("source_client", "customer_id", _ascii_lower(F.col("email")).alias("email_key"))
     a = keyed.filter(F.col("source_client") == "A").select("email_key", F.col("customer_id").alias("customer_id_a"))
     c = keyed.filter(F.col("source_client") == "C").select("email_key", F.col("customer_id").alias("customer_id_c"))
@@ -285,9 +285,9 @@ def cross_client_email_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transaction_item_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid transaction's amount against the sum of its items' quantity x price."""
-    txns = _valid(silver.silver_transactions(spark, base_dir)).select(
+    txns = _valid(silver.stored(spark, base_dir, "transactions")).select(
         "source_client", "transaction_id", "payment_amount")
-    items = silver.silver_transaction_items(spark, base_dir)
+    items = silver.stored(spark, base_dir, "transaction_item")
     line = F.when(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull(),
                   F.col("quantity") * F.col("unit_price"))
     per = items.groupBy("source_client", "transaction_id").agg(
@@ -314,9 +314,9 @@ def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_price_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per SKU, how often and how far sold unit prices differ from the catalog price."""
-    items = _valid(silver.silver_transaction_items(spark, base_dir))
+    items = _valid(silver.stored(spark, base_dir, "transaction_item"))
     per_price = items.groupBy("source_client", "sku", "unit_price").agg(F.count("*").alias("c"))
-    prods = silver.silver_products(spark, base_dir).filter(F.col("unit_price").isNotNull()).select(
+    prods = silver.stored(spark, base_dir, "products").filter(F.col("unit_price").isNotNull()).select(
         "source_client", "sku", F.col("unit_price").alias("catalog_price"))
     j = per_price.join(prods, ["source_client", "sku"])
     ratio = F.when(F.col("catalog_price") != 0,
@@ -337,9 +337,9 @@ def catalog_price_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per client C order: valid transaction amount against settled and refunded payments."""
-    txns = _valid(silver.silver_transactions(spark, base_dir)).filter(F.col("source_client") == "C")
+    txns = _valid(silver.stored(spark, base_dir, "transactions")).filter(F.col("source_client") == "C")
     t = txns.groupBy("order_id").agg(F.sum("payment_amount").alias("transaction_amount"))
-    pays = _valid(silver.silver_payments(spark, base_dir))
+    pays = _valid(silver.stored(spark, base_dir, "payments"))
     p = pays.groupBy("order_id").agg(
         F.sum(F.when(F.col("status") == "SETTLED", F.col("amount"))).alias("settled"),
         F.sum(F.when(F.col("status") == "REFUNDED", F.col("amount"))).alias("refunded"),
@@ -356,10 +356,10 @@ def order_payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFram
 
 def refund_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client C monthly share of paid orders with a refund, by order month."""
-    orders = _valid(silver.silver_orders(spark, base_dir)).filter(
+    orders = _valid(silver.stored(spark, base_dir, "orders")).filter(
         (F.col("source_client") == "C") & F.col("order_date").isNotNull()).select(
         "order_id", _month("order_date").alias("month"))
-    pays = _valid(silver.silver_payments(spark, base_dir))
+    pays = _valid(silver.stored(spark, base_dir, "payments"))
     p = pays.groupBy("order_id").agg(
         F.count("*").alias("n"),
         F.sum(F.when(F.col("status") == "REFUNDED", 1).otherwise(0)).alias("n_ref"),
@@ -378,9 +378,9 @@ def refund_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def currency_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment and catalog amounts per client and currency code."""
-    pays = _valid(silver.silver_payments(spark, base_dir)).groupBy("source_client", "currency").agg(
+    pays = _valid(silver.stored(spark, base_dir, "payments")).groupBy("source_client", "currency").agg(
         F.count("*").alias("rows"), F.sum("amount").alias("amount")).withColumn("source", F.lit("payments"))
-    prods = silver.silver_products(spark, base_dir).groupBy("source_client", "currency").agg(
+    prods = silver.stored(spark, base_dir, "products").groupBy("source_client", "currency").agg(
         F.count("*").alias("rows"), F.sum("unit_price").alias("amount")).withColumn("source", F.lit("products"))
     return pays.unionByName(prods).select("source", "source_client", "currency",
                                           F.col("rows").cast("bigint"), F.col("amount").cast(MONEY_SUM))
@@ -388,7 +388,7 @@ def currency_mix_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per client and cleaned status, with flagged and dated counts."""
-    o = silver.silver_orders(spark, base_dir)
+    o = silver.stored(spark, base_dir, "orders")
     return o.groupBy("source_client", "order_status").agg(
         F.count("*").cast("bigint").alias("orders"),
         F.sum(F.when(F.col("is_valid") == 0, 1).otherwise(0)).cast("bigint").alias("flagged"),
@@ -415,7 +415,7 @@ def shared_email_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     Per (client, e-mail): the number of customer ids and the smallest and largest id,
     so an address shared by very many customers stays one bounded row.
     """
-    cust = silver.silver_customers(spark, base_dir).filter(
+    cust = silver.stored(spark, base_dir, "customers").filter(
         F.col("is_email_valid") & F.col("customer_id").isNotNull())
     keyed = cust.select("source_client", "customer_id", _ascii_lower(F.col("email")).alias("email_key"))
     per = keyed.groupBy("source_client", "email_key").agg(

@@ -28,7 +28,7 @@ _STORED: dict[tuple[str, str, str], str] = {}
 _OPEN_TAGS: dict[tuple[str, str], int] = {}
 
 
-def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+def source_files(spark: SparkSession, base_dir: str, name: str) -> str:
     """Identify a source table by path and by a listing of its files (count, total
     size, latest modification time), so a rewritten source is shredded again.
 
@@ -47,7 +47,11 @@ def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str
                    .option("pathGlobFilter", "*.parquet").load(path)
                    .agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
         stamp = f"{listing[0]}:{listing[1]}:{listing[2]}"
-    return spark.sparkContext.applicationId, f"{path}@{stamp}"
+    return f"{path}@{stamp}"
+
+
+def _source_key(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, source_files(spark, base_dir, name)
 
 
 def _stored(spark: SparkSession, key: tuple[str, str], kind: str, build) -> DataFrame:

@@ -1,111 +1,77 @@
-"""Gold: the four reporting views over the silver tables.
+"""Gold: the four reporting views over the stored silver tables.
 
-Each ``*_from`` function takes silver DataFrames; each job of ``(spark, base_dir)``
-builds the silver tables it needs from the raw feeds.  Money sums keep the stored
-scale; averages divide the exact sum by the count before rounding.
+Each report is one SQL text.  Its job makes sure that the silver tables it reads are
+stored for the given source, and publishes it as a catalog view.  Money sums keep the
+stored scale; averages divide the exact sum by the count before rounding.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlake.plans import silver
+from ledgerlake.plans import silver, store
 from ledgerlake.schemas import SILVER_TABLES
 
-SUM_MONEY = "decimal(22,1)"
-
-
-def revenue_overview_from(transactions: DataFrame, ordered: bool = True) -> DataFrame:
-    """Per client and month of valid transactions: count, revenue, average order value.
-
-    ``ordered`` sorts by month then client, as the published report is; reports that
-    build on it pass False and skip the global sort.
-    """
-    valid = transactions.filter(F.col("is_valid") == 1)
-    agg = valid.groupBy("source_client", F.trunc("transaction_date", "month").alias("month")).agg(
-        F.count("*").alias("transaction_count"),
-        F.sum("payment_amount").alias("total_revenue"))
-    avg = F.round(F.col("total_revenue").cast("decimal(38,6)") / F.col("transaction_count"), 2)
-    out = agg.select(
-        "source_client", "month", F.col("transaction_count").cast("bigint"),
-        F.col("total_revenue").cast(SUM_MONEY), avg.cast("decimal(14,2)").alias("avg_order_value"))
-    return out.orderBy(F.col("month").asc_nulls_first(), "source_client") if ordered else out
-
-
-def product_sales_summary_from(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Units and item-priced revenue per client and SKU over valid items, named from the
-    catalog when it knows the SKU.
-
-    Items are aggregated per (client, SKU) first, so the join sees one row per SKU
-    on each side; catalog keys are unique, so no row multiplies.
-    """
-    valid = items.filter(F.col("is_valid") == 1)
-    per_sku = valid.groupBy("source_client", "sku").agg(
-        F.sum("quantity").alias("units_sold"),
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("total_revenue"))
-    names = products.select("source_client", F.col("sku").alias("p_sku"), "product_name", "category")
-    joined = per_sku.join(
-        names, (per_sku["source_client"] == names["source_client"]) & (per_sku["sku"] == names["p_sku"]),
-        "left")
-    return joined.select(
-        per_sku["source_client"], "sku", "product_name", "category",
-        F.col("units_sold").cast("decimal(38,0)"), F.col("total_revenue").cast("decimal(38,1)"))
-
-
-def refund_summary_from(payments: DataFrame) -> DataFrame:
-    """Per client: valid payments, and the count and signed sum of those refunded."""
-    valid = payments.filter(F.col("is_valid") == 1)
-    refunded = F.col("status") == F.lit("REFUNDED")
-    return valid.groupBy("source_client").agg(
-        F.count("*").cast("bigint").alias("total_payments"),
-        F.sum(F.when(refunded, 1).otherwise(0)).cast("bigint").alias("refunded_payments"),
-        F.sum(F.when(refunded, F.col("amount")).otherwise(F.lit(0).cast("decimal(12,1)")))
-        .cast(SUM_MONEY).alias("total_refunded_amount"))
-
-
-def data_quality_summary_from(tables: dict[str, DataFrame]) -> DataFrame:
-    """Six rows: total and flagged rows per silver table (flagged NULL when empty)."""
-    parts = [
-        tables[name].agg(
-            F.count("*").cast("bigint").alias("total_rows"),
-            F.sum(F.when(F.col("is_valid") == 1, 0).otherwise(1)).cast("bigint").alias("flagged_rows"),
-        ).select(F.lit(name).alias("table_name"), "total_rows", "flagged_rows")
-        for name in SILVER_TABLES
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def silver_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """All six silver tables, built lazily from the raw feeds."""
-    return {
-        "customers": silver.silver_customers(spark, base_dir),
-        "products": silver.silver_products(spark, base_dir),
-        "orders": silver.silver_orders(spark, base_dir),
-        "transactions": silver.silver_transactions(spark, base_dir),
-        "transaction_item": silver.silver_transaction_items(spark, base_dir),
-        "payments": silver.silver_payments(spark, base_dir),
-    }
-
-
-def revenue_overview(spark: SparkSession, base_dir: str, ordered: bool = True) -> DataFrame:
+#: Report name -> SQL, with the silver tables it reads in braces.
+REPORTS = {
+    "revenue_overview": """
+        SELECT source_client, trunc(transaction_date, 'month') AS month,
+               count(*) AS transaction_count,
+               CAST(sum(payment_amount) AS DECIMAL(22,1)) AS total_revenue,
+               CAST(round(CAST(sum(payment_amount) AS DECIMAL(38,6)) / count(*), 2) AS DECIMAL(14,2)) AS avg_order_value
+        FROM {transactions} WHERE is_valid = 1
+        GROUP BY source_client, trunc(transaction_date, 'month')
+        ORDER BY month, source_client""",
+    # Items are summed per SKU first, so the join meets one row per SKU on each side.
+    "product_sales_summary": """
+        SELECT i.source_client, i.sku, p.product_name, p.category,
+               CAST(i.units_sold AS DECIMAL(38,0)) AS units_sold, CAST(i.total_revenue AS DECIMAL(38,1)) AS total_revenue
+        FROM (SELECT source_client, sku, sum(quantity) AS units_sold, sum(quantity * unit_price) AS total_revenue
+              FROM {transaction_item} WHERE is_valid = 1 GROUP BY source_client, sku) i
+        LEFT JOIN {products} p ON i.source_client = p.source_client AND i.sku = p.sku""",
+    "refund_summary": """
+        SELECT source_client, count(*) AS total_payments, count_if(status = 'REFUNDED') AS refunded_payments,
+               CAST(coalesce(sum(amount) FILTER (WHERE status = 'REFUNDED'), 0) AS DECIMAL(22,1)) AS total_refunded_amount
+        FROM {payments} WHERE is_valid = 1 GROUP BY source_client""",
+    "data_quality_summary": " UNION ALL ".join(f"""
+        SELECT '{t}' AS table_name, count(*) AS total_rows,
+               CAST(sum(CASE WHEN is_valid = 1 THEN 0 ELSE 1 END) AS BIGINT) AS flagged_rows
+        FROM {{{t}}}""" for t in SILVER_TABLES),
+}
+
+
+def report_over(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
+    """Report ``name`` over given silver tables instead of the stored ones."""
+    return spark.sql(REPORTS[name], **tables)
+
+
+def publish(spark: SparkSession, name: str) -> DataFrame:
+    """Publish report ``name`` as a view over the stored silver tables and return it."""
+    return store.publish_view(spark, f"gold.{name}", REPORTS[name].format(**{t: f"silver.{t}" for t in SILVER_TABLES}))
+
+
+def _report(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    for table in SILVER_TABLES:
+        if f"{{{table}}}" in REPORTS[name]:
+            silver.stored(spark, base_dir, table)
+    return publish(spark, name)
+
+
+def revenue_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly transaction count, revenue and average order value per client."""
-    return revenue_overview_from(silver.silver_transactions(spark, base_dir), ordered)
+    return _report(spark, base_dir, "revenue_overview")
 
 
 def product_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units sold and revenue per client and SKU, with catalog names."""
-    return product_sales_summary_from(silver.silver_transaction_items(spark, base_dir),
-                                      silver.silver_products(spark, base_dir))
+    return _report(spark, base_dir, "product_sales_summary")
 
 
 def refund_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid payments and refunds per client."""
-    return refund_summary_from(silver.silver_payments(spark, base_dir))
+    return _report(spark, base_dir, "refund_summary")
 
 
 def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total and flagged rows of the six silver tables."""
-    return data_quality_summary_from(silver_tables(spark, base_dir))
+    return _report(spark, base_dir, "data_quality_summary")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parse import valid_email
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.plans import silver
+from ledgerlake.session import shared_dir
 from ledgerlake.sources.tables import read_csv_feed
 
 #: Minimum basket count of a frequent set: max(MIN_BASKETS, ceil(n / BASKETS_PER_SUPPORT)).
@@ -43,18 +44,20 @@ def _thresholds(baskets: DataFrame) -> DataFrame:
 def _frequent_levels(spark: SparkSession, base_dir: str, max_size: int):
     """Apriori: frequent singletons, then pairs and triples built only from frequent
     subsets (a set is never more frequent than any of its subsets, so nothing is lost)."""
-    bi = basket_items(spark, base_dir)
+    shared_dir(spark)
+    bi = basket_items(spark, base_dir).checkpoint()  # every level reads it several times
     th = F.broadcast(_thresholds(bi))  # one row per client
     singles = bi.groupBy("source_client", "sku").agg(F.count("*").alias("baskets")).join(th, "source_client")
     singles = singles.filter(F.col("baskets") >= F.col("s"))
-    fb = bi.join(singles.select("source_client", "sku"), ["source_client", "sku"])
+    singles = singles.checkpoint()
+    fb = bi.join(singles.select("source_client", "sku"), ["source_client", "sku"]).checkpoint()
     x, y = fb.alias("x"), fb.alias("y")
     pairs_in = x.join(y, (F.col("x.source_client") == F.col("y.source_client"))
                       & (F.col("x.basket") == F.col("y.basket")) & (F.col("x.sku") < F.col("y.sku"))).select(
         F.col("x.source_client").alias("source_client"), F.col("x.basket").alias("basket"),
         F.col("x.sku").alias("a"), F.col("y.sku").alias("b"))
     pairs = pairs_in.groupBy("source_client", "a", "b").agg(F.count("*").alias("baskets")).join(
-        th, "source_client").filter(F.col("baskets") >= F.col("s"))
+        th, "source_client").filter(F.col("baskets") >= F.col("s")).checkpoint()
     levels = {"singles": singles, "pairs": pairs, "th": th}
     if max_size >= 3:
         fp = pairs_in.join(pairs.select("source_client", "a", "b"), ["source_client", "a", "b"])

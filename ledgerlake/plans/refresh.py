@@ -1,9 +1,7 @@
-"""Pipeline entry points that write tables: full refreshes and single-delivery reloads.
+"""Entry points that bring stored tables up to date: full refreshes and single deliveries.
 
-Tables live in three catalog namespaces (``bronze``, ``silver``, ``gold``) whose
-folders sit under a warehouse path (by default a folder in the shared working
-folder).  Every write is a full overwrite of deterministic content, so a rerun
-after a failure at any step leaves the same objects with the same contents.
+Every table is replaced as a whole (see :mod:`ledgerlake.plans.store`) with contents that
+depend on the landed files alone, so a run that was stopped can simply be started again.
 """
 
 from __future__ import annotations
@@ -11,153 +9,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.xml_records import delivery_of
-from ledgerlake.plans import bronze, silver
-from ledgerlake.schemas import SILVER_SCHEMAS, SILVER_TABLES, conform
-from ledgerlake.session import work_path
-from ledgerlake.sources.tables import read_csv_feed
+from ledgerlake.plans import bronze, gold, silver, store
+from ledgerlake.schemas import SILVER_SCHEMAS
 
-LAYERS = ("bronze", "silver", "gold")
 
-#: Gold reports published as views over the silver tables (Spark SQL).
-GOLD_VIEWS = {
-    "revenue_overview": """
-        SELECT source_client, trunc(transaction_date, 'month') AS month,
-               CAST(count(*) AS BIGINT) AS transaction_count,
-               CAST(sum(payment_amount) AS DECIMAL(22,1)) AS total_revenue,
-               CAST(round(CAST(sum(payment_amount) AS DECIMAL(38,6)) / count(*), 2) AS DECIMAL(14,2))
-                 AS avg_order_value
-        FROM {silver}.transactions WHERE is_valid = 1
-        GROUP BY source_client, trunc(transaction_date, 'month')
-        ORDER BY month, source_client""",
-    "product_sales_summary": """
-        SELECT i.source_client, i.sku, p.product_name, p.category,
-               CAST(i.units_sold AS DECIMAL(38,0)) AS units_sold,
-               CAST(i.total_revenue AS DECIMAL(38,1)) AS total_revenue
-        FROM (SELECT source_client, sku, sum(quantity) AS units_sold,
-                     sum(quantity * unit_price) AS total_revenue
-              FROM {silver}.transaction_item WHERE is_valid = 1
-              GROUP BY source_client, sku) i
-        LEFT JOIN {silver}.products p ON i.source_client = p.source_client AND i.sku = p.sku""",
-    "refund_summary": """
-        SELECT source_client, CAST(count(*) AS BIGINT) AS total_payments,
-               CAST(sum(CASE WHEN status = 'REFUNDED' THEN 1 ELSE 0 END) AS BIGINT) AS refunded_payments,
-               CAST(sum(CASE WHEN status = 'REFUNDED' THEN amount ELSE CAST(0 AS DECIMAL(12,1)) END)
-                    AS DECIMAL(22,1)) AS total_refunded_amount
-        FROM {silver}.payments WHERE is_valid = 1 GROUP BY source_client""",
-    "data_quality_summary": " UNION ALL ".join(
-        f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS total_rows,
-                   CAST(sum(CASE WHEN is_valid = 1 THEN 0 ELSE 1 END) AS BIGINT) AS flagged_rows
-            FROM {{silver}}.{t}""" for t in SILVER_TABLES),
-}
-
-
-def _ensure_namespaces(spark: SparkSession, warehouse: str) -> None:
-    for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse}/{layer}.db'")
-
-
-def replace_table(df: DataFrame, layer: str, name: str, warehouse: str | None = None) -> int:
-    """Replace catalog table ``layer.name`` with ``df`` (creating the layer's namespace
-    if absent) and return the rows written."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION "
-              f"'{warehouse or work_path(spark, 'warehouse')}/{layer}.db'")
-    return _replace_table(df, f"{layer}.{name}")
-
-
-def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Create or replace the catalog view ``name`` over ``sql`` and return it."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
-    return spark.table(name)
-
-
-def _replace_table(df: DataFrame, name: str) -> int:
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name).count()
-
-
-def build_silver(spark: SparkSession, base_dir: str, xml_records: DataFrame | None = None,
-                 json_records: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six silver tables from the raw feeds (or from given bronze record tables)."""
-    xml_records = xml_records if xml_records is not None else bronze.xml_records(spark, base_dir)
-    json_records = json_records if json_records is not None else bronze.json_records(spark, base_dir)
-    def feed(name: str) -> DataFrame:
-        return read_csv_feed(spark, base_dir, name)
-
-    return {
-        "customers": silver.build_customers(feed("clienta_customers"), feed("clientc_customers")),
-        "products": silver.build_products(feed("clienta_products"), feed("clientc_products")),
-        "orders": silver.build_orders(feed("clienta_orders"), feed("clientc_orders")),
-        "transactions": silver.build_transactions(xml_records, json_records),
-        "transaction_item": silver.build_transaction_items(xml_records, json_records),
-        "payments": silver.build_payments(feed("clientc_payments")),
-    }
-
-
-def _write_silver(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = []
-    for name, df in tables.items():
-        written = _replace_table(df, f"silver.{name}")
-        flagged = spark.table(f"silver.{name}").filter(F.col("is_valid") == 0).count()
-        rows.append((name, written, flagged))
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint, flagged_rows bigint")
-
-
-def silver_full_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+def silver_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild all six silver tables from the raw feeds, replacing earlier contents.
 
     Returns ``table_name, rows_written, flagged_rows`` per table.
     """
-    warehouse = warehouse or work_path(spark, "warehouse")
-    _ensure_namespaces(spark, warehouse)
-    return _write_silver(spark, build_silver(spark, base_dir))
+    rows = [(name, *store.count_flagged(job(spark, base_dir))) for name, job in silver.JOBS.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, flagged_rows bigint")
 
 
-def medallion_full_refresh(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+def medallion_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole refresh: bronze records, six silver tables and four gold views.
 
     Returns ``layer, object_name, rows`` per object written.
     """
-    warehouse = warehouse or work_path(spark, "warehouse")
-    _ensure_namespaces(spark, warehouse)
     out = []
-    xml = bronze.xml_records(spark, base_dir)
-    js = bronze.json_records(spark, base_dir)
-    out.append(("bronze", "xml_transactions", _replace_table(xml, "bronze.xml_transactions")))
-    out.append(("bronze", "json_transactions", _replace_table(js, "bronze.json_transactions")))
-    tables = build_silver(spark, base_dir, spark.table("bronze.xml_transactions"),
-                          spark.table("bronze.json_transactions"))
-    for row in _write_silver(spark, tables).collect():
-        out.append(("silver", row.table_name, row.rows_written))
-    for name, sql in GOLD_VIEWS.items():
-        out.append(("gold", name, publish_view(spark, f"gold.{name}", sql.format(silver="silver")).count()))
+    for name, job in (("xml_transactions", bronze.ingest_xml_transactions), ("json_transactions", bronze.ingest_json_transactions)):
+        out.append(("bronze", name, store.replace_table(job(spark, base_dir), f"bronze.{name}").count()))
+    out += [("silver", r.table_name, r.rows_written) for r in silver_full_refresh(spark, base_dir).collect()]
+    out += [("gold", name, gold.publish(spark, name).count()) for name in gold.REPORTS]
     return spark.createDataFrame(out, "layer string, object_name string, rows bigint")
 
 
-def reload_single_delivery(spark: SparkSession, base_dir: str, delivery: str | None = None,
-                           warehouse: str | None = None) -> DataFrame:
-    """Reprocess one landed delivery and replace only its rows in silver transactions.
+def reload_single_delivery(spark: SparkSession, base_dir: str, delivery: str | None = None) -> DataFrame:
+    """Reprocess one landed delivery and replace only its rows in the stored silver transactions.
 
-    ``delivery`` is an XML delivery (file name up to the last underscore) or a JSON
-    file name; by default the first XML delivery.  The table is partitioned by
-    delivery and written with dynamic partition overwrite, so other deliveries'
-    rows are untouched; duplicate ranks still count the earlier records of every
-    delivery.  Returns the delivery's rows; a rerun writes the same partition again.
+    ``delivery`` is an XML delivery (file name up to the last underscore) or a JSON file
+    name; by default the first XML delivery.  Other deliveries' rows are left as they are;
+    duplicate ranks still count the earlier records of every delivery.  Returns the
+    delivery's rows; running it again writes the same rows again.
     """
-    warehouse = warehouse or work_path(spark, "warehouse")
-    path = f"{warehouse}/silver_by_delivery/transactions"
-    headers = silver.transaction_headers(bronze.xml_records(spark, base_dir),
-                                         bronze.json_records(spark, base_dir))
-    headers = headers.withColumn("delivery", F.when(
-        F.col("source_client") == "A", delivery_of(F.col("ord_file"))).otherwise(F.col("ord_file")))
+    table = "silver.transactions"
+    if store.source_of(spark, table) is None:
+        silver.silver_transactions(spark, base_dir)
+    headers = silver.with_delivery(silver.transaction_headers(
+        bronze.xml_records(spark, base_dir), bronze.json_records(spark, base_dir)))
     if delivery is None:
-        delivery = headers.filter(F.col("source_client") == "A").agg(F.min("delivery")).first()[0]
-    ranked = silver.flag_transactions(headers)
-    mine = ranked.filter(F.col("delivery") == delivery)
-    cols = [f.name for f in SILVER_SCHEMAS["transactions"].fields if f.name != "extra_attributes"]
-    (conform(mine, "transactions").withColumn("delivery", F.lit(delivery))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("delivery").parquet(path))
-    stored = spark.read.parquet(path).filter(F.col("delivery") == delivery)
-    return stored.select(*cols)
+        delivery = headers.filter("source_client = 'A'").agg(F.min("delivery")).first()[0]
+    stored = store.stored_columns(spark, table)
+    mine = silver.flag_transactions(headers).filter(F.col("delivery") == delivery)
+    mine.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(store.location(spark, table))
+    spark.catalog.refreshTable(table)
+    store.set_source(spark, table, silver.source_stamp(spark, base_dir, "transactions"))
+    return store.stored_columns(spark, table).filter(F.col("delivery") == delivery).select(
+        *(c for c in SILVER_SCHEMAS["transactions"].fieldNames() if c != "extra_attributes"))

@@ -2,12 +2,15 @@
 
 Master data (customers, products, orders) keeps the first row per key by landed
 position; facts (transactions, items, payments) keep every row and flag the suspect
-ones.  Each builder takes bronze DataFrames and ends in the table's fixed schema;
-the ``silver_*`` jobs read the raw tables from ``base_dir``.
+ones.  Each builder takes bronze DataFrames and ends in the table's fixed schema.  A
+``silver_*`` job reads the raw tables from ``base_dir`` and replaces the stored table;
+reports read it through :func:`stored`.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,44 @@ from ledgerlake.functions.rules import anomaly_array, blank, is_valid_from
 from ledgerlake.functions.text import strip_annotation
 from ledgerlake.operators import shred
 from ledgerlake.operators.dedup import flag_later_copies, keep_first
-from ledgerlake.plans import bronze
-from ledgerlake.schemas import conform
+from ledgerlake.operators.xml_records import delivery_of
+from ledgerlake.plans import bronze, store
+from ledgerlake.schemas import SILVER_SCHEMAS, conform
 from ledgerlake.sources.tables import read_csv_feed
 
 SOURCE_ORDER = ["src_file", "src_line"]
 
+#: The raw tables that each silver table is built from.
+FEEDS = {
+    "customers": ("clienta_customers", "clientc_customers"),
+    "products": ("clienta_products", "clientc_products"),
+    "orders": ("clienta_orders", "clientc_orders"),
+    "transactions": ("clienta_xml_fragments", "clientc_json_raw"),
+    "transaction_item": ("clienta_xml_fragments", "clientc_json_raw"),
+    "payments": ("clientc_payments",),
+}
+
+
+def source_stamp(spark: SparkSession, base_dir: str, table: str) -> str:
+    """A digest of the raw files that silver ``table`` is built from."""
+    files = [bronze.source_files(spark, base_dir, feed) for feed in FEEDS[table]]
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:24]
+
+
+def replace(spark: SparkSession, base_dir: str, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Replace stored silver ``table`` with ``rows``; columns beyond its schema stay beside it."""
+    schema = SILVER_SCHEMAS[table]
+    more = [c for c in rows.columns if c not in schema.fieldNames()]
+    rows = rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields), *more)
+    return store.replace_table(rows, f"silver.{table}", source_stamp(spark, base_dir, table), schema, partition_by)
+
+
+def stored(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """Silver ``table`` as stored; built first if the stored one belongs to other landed files."""
+    if store.source_of(spark, f"silver.{table}") == source_stamp(spark, base_dir, table):
+        return spark.table(f"silver.{table}")
+    return JOBS[table](spark, base_dir)
+
 
 def _flagged(df: DataFrame, rules) -> DataFrame:
     reasons = anomaly_array(rules)
@@ -52,7 +87,12 @@ def customer_rows(a: DataFrame, c: DataFrame) -> DataFrame:
 def build_customers(a: DataFrame, c: DataFrame) -> DataFrame:
     """One customer per (source_client, customer_id): the first landed row, with split
     names (client C), checked e-mail, parsed active flag and anomaly flags."""
-    first = keep_first(customer_rows(a, c), ["source_client", "customer_id"], SOURCE_ORDER)
+    return master_of(customer_rows(a, c))
+
+
+def master_of(rows: DataFrame) -> DataFrame:
+    """The customer master of :func:`customer_rows` gathered from any files."""
+    first = keep_first(rows, ["source_client", "customer_id"], SOURCE_ORDER)
     email = F.col("email")
     out = first.select(
         "customer_id", "source_client", "first_name", "last_name", "email",
@@ -70,8 +110,7 @@ def build_customers(a: DataFrame, c: DataFrame) -> DataFrame:
 
 def silver_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated, validated customer master of both clients."""
-    return build_customers(read_csv_feed(spark, base_dir, "clienta_customers"),
-                           read_csv_feed(spark, base_dir, "clientc_customers"))
+    return replace(spark, base_dir, "customers", build_customers(*(read_csv_feed(spark, base_dir, feed) for feed in FEEDS["customers"])))
 
 
 # ------------------------------------------------------------ products ---
@@ -100,8 +139,7 @@ def build_products(a: DataFrame, c: DataFrame) -> DataFrame:
 
 def silver_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated, priced product list of both clients."""
-    return build_products(read_csv_feed(spark, base_dir, "clienta_products"),
-                          read_csv_feed(spark, base_dir, "clientc_products"))
+    return replace(spark, base_dir, "products", build_products(*(read_csv_feed(spark, base_dir, feed) for feed in FEEDS["products"])))
 
 
 # -------------------------------------------------------------- orders ---
@@ -133,8 +171,7 @@ def build_orders(a: DataFrame, c: DataFrame) -> DataFrame:
 
 def silver_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated order list of both clients with parsed dates."""
-    return build_orders(read_csv_feed(spark, base_dir, "clienta_orders"),
-                        read_csv_feed(spark, base_dir, "clientc_orders"))
+    return replace(spark, base_dir, "orders", build_orders(*(read_csv_feed(spark, base_dir, feed) for feed in FEEDS["orders"])))
 
 
 # ------------------------------------------------------------ payments ---
@@ -162,7 +199,7 @@ def build_payments(c: DataFrame) -> DataFrame:
 
 def silver_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """All client C payments with duplicate, amount and refund-sign flags."""
-    return build_payments(read_csv_feed(spark, base_dir, "clientc_payments"))
+    return replace(spark, base_dir, "payments", build_payments(read_csv_feed(spark, base_dir, "clientc_payments")))
 
 
 # -------------------------------------------------------- transactions ---
@@ -222,15 +259,24 @@ def build_transactions(xml_records: DataFrame, json_records: DataFrame) -> DataF
     return conform(flag_transactions(transaction_headers(xml_records, json_records)), "transactions")
 
 
-def transactions_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagged transactions with their record-order key, raw date text and landing time."""
-    return flag_transactions(transaction_headers(bronze.xml_records(spark, base_dir),
-                                                 bronze.json_records(spark, base_dir)))
+def with_delivery(rows: DataFrame) -> DataFrame:
+    """Add the delivery that a transaction record came with: an XML delivery or a JSON file."""
+    return rows.withColumn("delivery", F.when(F.col("source_client") == "A", delivery_of(F.col("ord_file"))).otherwise(F.col("ord_file")))
 
 
 def silver_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transaction headers of both clients, duplicates and gaps flagged."""
-    return conform(transactions_detail(spark, base_dir), "transactions")
+    """Transaction headers of both clients, duplicates and gaps flagged.
+
+    Stored by delivery, so that one delivery can be replaced.
+    """
+    headers = transaction_headers(bronze.xml_records(spark, base_dir), bronze.json_records(spark, base_dir))
+    return replace(spark, base_dir, "transactions", with_delivery(flag_transactions(headers)), "delivery")
+
+
+def transactions_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored transactions with their record-order key, raw date text and landing time."""
+    stored(spark, base_dir, "transactions")
+    return store.stored_columns(spark, "silver.transactions")
 
 
 # ---------------------------------------------------------------- items ---
@@ -271,12 +317,24 @@ def build_transaction_items(xml_records: DataFrame, json_records: DataFrame,
     return conform(out, "transaction_item")
 
 
-def transaction_items_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagged items with the record-order key of their parent record."""
-    return build_transaction_items(bronze.xml_records(spark, base_dir),
-                                   bronze.json_records(spark, base_dir), keep_keys=True)
-
-
 def silver_transaction_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items of both clients' transaction records, one row each, flagged."""
-    return conform(transaction_items_detail(spark, base_dir), "transaction_item")
+    return replace(spark, base_dir, "transaction_item", build_transaction_items(
+        bronze.xml_records(spark, base_dir), bronze.json_records(spark, base_dir), keep_keys=True))
+
+
+def transaction_items_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored items with the record-order key of their parent record."""
+    stored(spark, base_dir, "transaction_item")
+    return store.stored_columns(spark, "silver.transaction_item")
+
+
+#: The job that replaces each silver table.
+JOBS = {
+    "customers": silver_customers,
+    "products": silver_products,
+    "orders": silver_orders,
+    "transactions": silver_transactions,
+    "transaction_item": silver_transaction_items,
+    "payments": silver_payments,
+}

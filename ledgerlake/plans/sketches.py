@@ -26,14 +26,14 @@ def _ascii_lower(col: F.Column) -> F.Column:
 
 def approx_distinct_customers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct purchasing customers per client and month (valid transactions)."""
-    valid = silver.silver_transactions(spark, base_dir).filter(F.col("is_valid") == 1)
+    valid = silver.stored(spark, base_dir, "transactions").filter(F.col("is_valid") == 1)
     return valid.groupBy("source_client", F.trunc("transaction_date", "month").alias("month")).agg(
         F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate"))
 
 
 def approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of valid amounts per client."""
-    valid = silver.silver_transactions(spark, base_dir).filter(
+    valid = silver.stored(spark, base_dir, "transactions").filter(
         (F.col("is_valid") == 1) & F.col("payment_amount").isNotNull())
     q = F.percentile_approx("payment_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = valid.groupBy("source_client").agg(F.count("*").alias("n"), q.alias("q"))
@@ -59,7 +59,7 @@ def heavy_hitter_skus(spark: SparkSession, base_dir: str, share: float = 0.01) -
     count is exact at no more cost than a sketch; the threshold then needs only the
     client totals.
     """
-    items = silver.silver_transaction_items(spark, base_dir).filter(
+    items = silver.stored(spark, base_dir, "transaction_item").filter(
         (F.col("is_valid") == 1) & F.col("sku").isNotNull() & (F.col("quantity") > 0))
     per = items.groupBy("source_client", "sku").agg(F.sum("quantity").alias("units"))
     tot = per.groupBy("source_client").agg(F.sum("units").alias("u"))

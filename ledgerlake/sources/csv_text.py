@@ -6,9 +6,8 @@ unquoted fields are trimmed and an empty unquoted field is NULL, while a quoted
 empty field is ''.  Short lines are padded with NULL and surplus fields dropped.
 Every row keeps its file (relative to the landing root) and its line number.
 
-Line numbers survive file splits: lines are numbered within each (file, block)
-split in read order, and each split is offset by the line count of the earlier
-splits of the same file (a table with one row per split).
+Line numbers survive file splits: lines are numbered in read order, and each split is
+shifted by the line count of the earlier splits of its file (one row per split).
 """
 
 from __future__ import annotations
@@ -18,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import local_path
+from ledgerlake.session import fresh_path
+from ledgerlake.sources.landed import relative_to
 
 #: Reader options that give the field semantics above.  The NULL marker is a
 #: control character that never occurs in the feeds, so only an empty unquoted
@@ -39,15 +39,13 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     raw = spark.read.option("recursiveFileLookup", "true").text(root).select(
         "value", F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("mid"))
-    local = raw.withColumn("idx", F.row_number().over(Window.partitionBy("path", "block").orderBy("mid")))
-    blocks = local.groupBy("path", "block").agg(F.count("*").alias("n"))
+    # One row per split; stored, its size tells Spark whether the lines must be shuffled to meet it.
+    blocks = raw.groupBy("path", "block").agg(F.min("mid").alias("first"), F.count("*").alias("n"))
     per_file = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("path", "block", F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("off"))
-    lines = local.join(offsets, ["path", "block"])
-    base = local_path(root).rstrip("/") + "/"
-    rel = F.substr(F.col("path"), F.instr(F.col("path"), F.lit(base)) + F.lit(len(base)))
-    return lines.select(rel.alias("src_file"), (F.col("off") + F.col("idx")).cast("bigint").alias("src_line"),
-                        "value")
+    table = fresh_path(spark, "csv_splits")
+    blocks.select("path", "block", (F.coalesce(F.sum("n").over(per_file), F.lit(0)) - F.col("first") + 1).alias("shift")).write.parquet(table)
+    lines = raw.join(spark.read.parquet(table), ["path", "block"])
+    return lines.select(relative_to(F.col("path"), root).alias("src_file"), (F.col("mid") + F.col("shift")).alias("src_line"), "value")
 
 
 def load_csv_text(spark: SparkSession, root: str, columns: Sequence[str], skip_lines: int = 2) -> DataFrame:

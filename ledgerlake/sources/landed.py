@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def relative_to(path: Column, root: str) -> Column:
+    """``path`` below the folder ``root``, whatever scheme and host either is written with."""
+    scheme = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+    base = re.sub(scheme, "", root).rstrip("/")
+    return F.substr(F.regexp_replace(path, scheme, ""), F.lit(len(base) + 2))
+
+
 def file_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every file below ``landing_dir``: ``relative_path, size, last_modified``.
 
@@ -13,8 +22,7 @@ def file_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
              .select("path", "length", "modificationTime"))
-    base = landing_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("path"), r"^[a-zA-Z]+:/*" + _quote(base) + "/", "")
+    rel = relative_to(F.col("path"), landing_dir)
     return files.select(rel.alias("relative_path"), F.col("length").alias("size"),
                         F.col("modificationTime").alias("last_modified")).orderBy("relative_path")
 
@@ -29,11 +37,7 @@ def load_files(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame
     df = (spark.read.option("recursiveFileLookup", "true").text(landing_dir, wholetext=True)
           .select("value", F.col("_metadata.file_path").alias("path"),
                   F.col("_metadata.file_modification_time").alias("landed_at")))
-    base = landing_dir.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("path"), r"^[a-zA-Z]+:/*" + _quote(base) + "/", "")
+    rel = relative_to(F.col("path"), landing_dir)
     return df.filter(F.col("path").rlike(pattern)).select(
         rel.alias("file_name"), "landed_at", F.col("value").alias("raw_text"))
 
-
-def _quote(text: str) -> str:
-    return "".join("\\" + c if not (c.isalnum() or c in "/_-") else c for c in text)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parse import parse_flag
+from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.sequence import change_versions
 from ledgerlake.plans import silver
-from ledgerlake.schemas import SILVER_SCHEMAS
 from ledgerlake.session import fresh_path
 from ledgerlake.sources.tables import read_csv_feed
 
@@ -48,45 +48,26 @@ def customer_change_history(spark: SparkSession, base_dir: str, output: str | No
     return spark.read.parquet(path)
 
 
-def merge_customer_files(spark: SparkSession, base_dir: str, state_dir: str,
-                         max_files: int | None = None) -> DataFrame:
-    """Apply landed customer files one at a time, in file-name order, to a customer
-    master kept in ``state_dir``: a key already in the master is ignored, a new key
-    is inserted as the silver customer job builds it.
+def merge_customer_files(spark: SparkSession, base_dir: str, state_dir: str) -> DataFrame:
+    """Add landed customer files that are not yet in the customer master kept in ``state_dir``.
 
-    Applied files are recorded; a later call skips them, so a run stopped after any
-    file resumes where it left off.  ``max_files`` limits how many files this call
-    applies.  Returns the master as it stands.
+    Each file has a folder with its first row per customer, which appears as a whole or not
+    at all; a file with a folder has been applied.  A run that was stopped resumes with the
+    files that are missing, in whatever order they landed.  Returns the master as it stands.
     """
-    a, c = _customer_feeds(spark, base_dir)
-    files = sorted(r.src_file for r in a.select("src_file").union(c.select("src_file")).distinct().collect())
-    try:
-        applied = {r.src_file for r in spark.read.parquet(f"{state_dir}/applied").select("src_file").collect()}
-    except AnalysisException:
-        applied = set()
-    done = 0
-    for step, name in enumerate(files):
-        if name in applied:
-            continue
-        if max_files is not None and done >= max_files:
-            break
-        new = silver.build_customers(a.filter(F.col("src_file") == name), c.filter(F.col("src_file") == name))
-        try:
-            master = spark.read.parquet(f"{state_dir}/master").select("source_client", "customer_id")
-            new = new.join(master, (new["source_client"] == master["source_client"])
-                           & new["customer_id"].eqNullSafe(master["customer_id"]), "left_anti")
-        except AnalysisException:
-            pass
-        new.write.mode("overwrite").parquet(f"{state_dir}/master/step={step}")
-        spark.createDataFrame([(name,)], "src_file string").write.mode("overwrite").parquet(
-            f"{state_dir}/applied/step={step}")
-        done += 1
-    return customer_master(spark, state_dir)
+    rows = silver.customer_rows(*_customer_feeds(spark, base_dir))
+    merged = _merged_rows(spark, state_dir, rows)
+    new = rows.join(merged.select("src_file").distinct(), "src_file", "left_anti") if merged else rows
+    keep_first(new, ["src_file", "source_client", "customer_id"], ["src_line"]).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("src_file").parquet(f"{state_dir}/customers")
+    return silver.master_of(_merged_rows(spark, state_dir, rows))
 
 
-def customer_master(spark: SparkSession, state_dir: str) -> DataFrame:
-    cols = [f.name for f in SILVER_SCHEMAS["customers"].fields]
-    return spark.read.parquet(f"{state_dir}/master").select(*cols)
+def _merged_rows(spark: SparkSession, state_dir: str, like: DataFrame) -> DataFrame | None:
+    try:
+        return spark.read.schema(like.schema).parquet(f"{state_dir}/customers").select(*like.columns)
+    except AnalysisException:  # nothing merged yet
+        return None
 
 
 def incremental_customer_merge(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", app_name="ledgerlake-tests", shuffle_partitions=4)
+    session = get_session("local[4]", app_name="ledgerlake-tests", shuffle_partitions=4,
+                          extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="ledgerlake-warehouse-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlake-test-"))
     yield session

@@ -1,8 +1,6 @@
 """Customer merges resume after a stop and end equal to the silver master; the change
 history agrees with a plain-Python walk over the rows."""
 
-import tempfile
-
 import duckdb
 
 from ledgerlake.functions.parse import TRUE_WORDS
@@ -14,12 +12,16 @@ def _rows(df):
     return sorted((tuple(r) for r in df.drop("extra_attributes").collect()), key=repr)
 
 
-def test_merge_resumes_and_equals_silver(spark, odd_dir):
-    state_dir = tempfile.mkdtemp(prefix="merge-")
-    customers.merge_customer_files(spark, odd_dir, state_dir, max_files=1)
-    customers.merge_customer_files(spark, odd_dir, state_dir)
-    again = customers.merge_customer_files(spark, odd_dir, state_dir)
-    assert _rows(again) == _rows(silver.silver_customers(spark, odd_dir))
+def test_merge_resumes_with_files_in_any_order(spark, odd_dir, tmp_path):
+    feeds = {t: spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("clienta_customers", "clientc_customers")}
+    files = sorted({r.src_file for df in feeds.values() for r in df.select("src_file").distinct().collect()})
+    state_dir = str(tmp_path / "state")
+    for step, landed in enumerate((files[1::2], files[1:], files, files)):  # the first file lands last
+        base = f"{tmp_path}/{step}"
+        for name, df in feeds.items():
+            df.filter(df.src_file.isin(landed)).write.parquet(f"{base}/{name}.parquet")
+        master = _rows(customers.merge_customer_files(spark, base, state_dir))
+        assert master == _rows(silver.silver_customers(spark, base))
 
 
 def _flag(v):

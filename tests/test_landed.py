@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from ledgerlake.sources.landed import file_inventory, load_files
+from pyspark.sql import functions as F
+
+from ledgerlake.sources.landed import file_inventory, load_files, relative_to
 
 
 def _landing():
@@ -36,3 +38,10 @@ def test_load_files_by_pattern(spark):
     assert js == {"clientC/batch-000001/transactions.json"}
     upper = {r.file_name for r in load_files(spark, root, r".*Customer\.CSV").collect()}
     assert upper == {"clientC/batch-000001/Customer.CSV"}
+
+
+def test_paths_below_a_root_in_any_notation(spark):
+    for path, root in (("file:///data/in/a/b.xml", "/data/in/"), ("file:/data/in/a/b.xml", "file:///data/in"),
+                       ("s3a://bucket/in/a/b.xml", "s3a://bucket/in"), ("s3a://bucket/a/b.xml", "s3a://bucket"),
+                       ("hdfs://host:8020/data/in/a/b.xml", "hdfs:///data/in"), ("hdfs://host:8020/data/in/a/b.xml", "/data/in")):
+        assert spark.range(1).select(relative_to(F.lit(path), root)).first()[0] == "a/b.xml"

@@ -1,54 +1,79 @@
-"""Refresh entry points: reruns leave identical tables, and a single-delivery reload
-equals the full run's rows for that delivery."""
+"""Stored tables survive stopped runs and belong to their source; reports read them."""
 
-import tempfile
+import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.xml_records import delivery_of
-from ledgerlake.plans import gold, refresh, silver
+from ledgerlake.plans import gold, refresh, silver, store
+from ledgerlake.schemas import SILVER_TABLES
 
 
-def _snapshot(spark, table):
-    df = spark.table(table)
+def _snapshot(df):
     return sorted(map(repr, df.drop("extra_attributes").collect()))
 
 
 def test_silver_refresh_is_rerunnable(spark, sf_tiny):
-    warehouse = tempfile.mkdtemp(prefix="warehouse-")
-    first = {r.table_name: (r.rows_written, r.flagged_rows)
-             for r in refresh.silver_full_refresh(spark, sf_tiny, warehouse).collect()}
-    tables = {name: _snapshot(spark, f"silver.{name}") for name in first}
-    second = {r.table_name: (r.rows_written, r.flagged_rows)
-              for r in refresh.silver_full_refresh(spark, sf_tiny, warehouse).collect()}
-    assert first == second
-    assert tables == {name: _snapshot(spark, f"silver.{name}") for name in first}
-    dq = {r.table_name: (r.total_rows, r.flagged_rows) for r in gold.data_quality_summary(spark, sf_tiny).collect()}
-    assert first == dq
+    first = refresh.silver_full_refresh(spark, sf_tiny).collect()
+    tables = {name: _snapshot(spark.table(f"silver.{name}")) for name in SILVER_TABLES}
+    for name in SILVER_TABLES:  # a new session that finds data but no catalog entries
+        spark.sql(f"DROP TABLE silver.{name}")
+    assert refresh.silver_full_refresh(spark, sf_tiny).collect() == first
+    assert tables == {name: _snapshot(spark.table(f"silver.{name}")) for name in SILVER_TABLES}
+    dq = {(r.table_name, r.total_rows, r.flagged_rows) for r in gold.data_quality_summary(spark, sf_tiny).collect()}
+    assert dq == {tuple(r) for r in first}
 
 
 def test_medallion_refresh_objects(spark, sf_tiny):
-    warehouse = tempfile.mkdtemp(prefix="warehouse-")
-    out = {(r.layer, r.object_name): r.rows for r in refresh.medallion_full_refresh(spark, sf_tiny, warehouse).collect()}
-    assert {k for k in out if k[0] == "gold"} == {("gold", n) for n in refresh.GOLD_VIEWS}
-    assert out[("gold", "revenue_overview")] == gold.revenue_overview(spark, sf_tiny).count()
-    again = {(r.layer, r.object_name): r.rows for r in refresh.medallion_full_refresh(spark, sf_tiny, warehouse).collect()}
-    assert out == again
-    view = sorted(map(repr, spark.table("gold.refund_summary").collect()))
-    assert view == sorted(map(repr, gold.refund_summary(spark, sf_tiny).collect()))
-
-
-def test_single_delivery_reload(spark, sf_small):
-    warehouse = tempfile.mkdtemp(prefix="warehouse-")
-    detail = silver.transactions_detail(spark, sf_small).filter(F.col("source_client") == "A")
-    deliveries = sorted(r[0] for r in detail.select(delivery_of(F.col("ord_file"))).distinct().collect())
-    target = deliveries[-1]
-    cols = ["transaction_id", "source_client", "order_id", "customer_id", "payment_method",
-            "payment_amount", "transaction_date", "is_valid", "anomaly_reason"]
-    expected = sorted(map(repr, detail.filter(delivery_of(F.col("ord_file")) == target).select(*cols).collect()))
-    first = sorted(map(repr, refresh.reload_single_delivery(spark, sf_small, target, warehouse).collect()))
-    other = refresh.reload_single_delivery(spark, sf_small, deliveries[0], warehouse).count()
-    again = sorted(map(repr, refresh.reload_single_delivery(spark, sf_small, target, warehouse).collect()))
-    assert first == expected == again
-    stored = spark.read.parquet(f"{warehouse}/silver_by_delivery/transactions")
-    assert stored.filter(F.col("delivery") == deliveries[0]).count() == other
+    out = {(r.layer, r.object_name): r.rows for r in refresh.medallion_full_refresh(spark, sf_tiny).collect()}
+    assert {k for k in out if k[0] == "gold"} == {("gold", n) for n in gold.REPORTS}
+    assert out == {(r.layer, r.object_name): r.rows for r in refresh.medallion_full_refresh(spark, sf_tiny).collect()}
+    assert _snapshot(spark.table("gold.refund_summary")) == _snapshot(gold.refund_summary(spark, sf_tiny))
+
+
+@pytest.mark.parametrize("stop_at", ["set_source", "refreshTable", "parquet"])
+def test_a_stopped_replacement_can_be_repeated(spark, monkeypatch, stop_at):
+    old, new = spark.range(5), spark.range(7)
+    store.replace_table(old, "silver.stopped", "old")
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        owner = {"set_source": store, "refreshTable": type(spark.catalog), "parquet": type(new.write)}[stop_at]
+        patched.setattr(owner, stop_at, stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace_table(new, "silver.stopped", "new")
+    assert spark.table("silver.stopped").count() in (5, 7)
+    assert store.source_of(spark, "silver.stopped") != "new"
+    assert store.replace_table(new, "silver.stopped", "new").count() == 7
+    assert store.source_of(spark, "silver.stopped") == "new"
+
+
+def test_reports_notice_another_source(spark, sf_tiny, odd_dir):
+    silver.silver_payments(spark, sf_tiny)
+    here = _snapshot(silver.stored(spark, sf_tiny, "payments"))
+    there = _snapshot(silver.stored(spark, odd_dir, "payments"))
+    assert here != there == _snapshot(silver.silver_payments(spark, odd_dir))
+
+
+def test_reload_changes_one_delivery_of_the_stored_table(spark, sf_tiny, tmp_path):
+    base = str(tmp_path / "landed")
+    shutil.copytree(sf_tiny, base, copy_function=shutil.copy)
+    os.chmod(base, 0o755)
+    before = silver.transactions_detail(spark, base)
+    target = before.filter("source_client = 'C'").agg(F.max("delivery")).first()[0]
+    kept = _snapshot(before.filter(F.col("delivery") != target))
+    # Made up for the test: the delivery is sent again with other payment methods.
+    raw = spark.read.parquet(f"{base}/clientc_json_raw.parquet").withColumn("raw_text", F.when(
+        F.col("file_name") == target, F.regexp_replace("raw_text", '"method": *"[^"]*"', '"method": "CHANGED"')).otherwise(F.col("raw_text")))
+    raw.toPandas().to_parquet(f"{tmp_path}/changed.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+    os.replace(f"{tmp_path}/changed.parquet", f"{base}/clientc_json_raw.parquet")
+    first = _snapshot(refresh.reload_single_delivery(spark, base, target))
+    assert any("CHANGED" in r for r in first)
+    assert first == _snapshot(refresh.reload_single_delivery(spark, base, target))
+    after = silver.transactions_detail(spark, base)
+    assert _snapshot(after.filter(F.col("delivery") != target)) == kept
+    assert spark.table("silver.transactions").filter("payment_method = 'CHANGED'").count() > 0
+    assert silver.stored(spark, base, "transactions").filter("payment_method = 'CHANGED'").count() > 0

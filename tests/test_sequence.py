@@ -31,11 +31,10 @@ def test_change_versions_across_slices(spark, slices):
     assert got == expected
 
 
-@pytest.mark.parametrize("known", [None, 10])
-def test_running_totals(spark, known):
+def test_running_totals(spark):
     rows = [(f"n{i:03d}", i % 4) for i in range(120)]
     df = spark.createDataFrame(rows, "name string, v long")
-    got = {r.name: r.before_v for r in running_totals(df, ["name"], ["v"], slices=7, known_rows=known).collect()}
+    got = {r.name: r.before_v for r in running_totals(df, ["name"], ["v"], slices=7).collect()}
     total, expected = 0, {}
     for name, v in sorted(rows):
         expected[name] = total
