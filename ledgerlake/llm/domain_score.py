@@ -28,6 +28,8 @@ WORD_BITS, PAIR_BITS = 18, 21
 WORDS, PAIRS = 1 << WORD_BITS, 1 << PAIR_BITS
 #: One table holds the counts of words, of words as the first of a pair, and of pairs.
 SLOTS = 2 * WORDS + PAIRS
+#: Counts travel compressed, in so many parts of the table.
+PARTS = 256
 #: Added to every word count, and the weight of word frequencies within pair frequencies.
 ADDED, BACKOFF = 0.1, 4.0
 
@@ -68,23 +70,37 @@ def count_ngrams(docs: DataFrame) -> NgramCounts:
                 slots = slots_of(block)
                 np.add.at(table[0], slots.ravel(), 1)
                 np.add.at(table[1], slots[:, target[block.first + block.owner()]].ravel(), 1)
-        used = np.flatnonzero(table[0])
-        for part in np.array_split(used, max(1, len(used) >> 16)):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(table[0][part]), pa.array(table[1][part])], ["slot", "n", "target"])
+        for part in range(PARTS):
+            yield _packed(part, table[:, part::PARTS])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, None
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({c: [batch[c].to_numpy(zero_copy_only=False).tobytes()] for c in ("slot", "n", "target")})
-
-    counts = docs.select("text", "is_target").mapInArrow(count, "slot int, n long, target long").groupBy("slot").agg(
-        F.sum("n").alias("n"), F.sum("target").alias("target"))
+            for row in batch.to_pylist():
+                if row["part"] != part:
+                    if part is not None:
+                        yield _packed(part, total)
+                    part, total = row["part"], np.zeros((2, SLOTS // PARTS), np.int64)
+                total += _unpacked(row["counts"])
+        if part is not None:
+            yield _packed(part, total)
+
+    columns = "part int, counts binary"
+    counts = docs.select("text", "is_target").mapInArrow(count, columns)
     table = np.zeros((2, SLOTS), np.float32)
-    for row in counts.mapInArrow(pack, "slot binary, n binary, target binary").toLocalIterator():  # SLOTS rows at most
-        slot = np.frombuffer(row.slot, np.int32)
-        table[0][slot], table[1][slot] = np.frombuffer(row.n, np.int64), np.frombuffer(row.target, np.int64)
+    for row in counts.repartition("part").sortWithinPartitions("part").mapInArrow(add, columns).toLocalIterator():  # PARTS rows
+        table[:, row.part::PARTS] = _unpacked(row.counts)
     return NgramCounts(table)
 
 
+def _packed(part: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([pa.compress(counts.astype("<i8").tobytes(), "zstd", asbytes=True)], pa.binary())], ["part", "counts"])
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(counts, 2 * 8 * SLOTS // PARTS, "zstd"), "<i8").reshape(2, -1)
+
+
 def score_texts(docs: DataFrame, counts: NgramCounts) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` of every row of ``docs``.
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import free_name, read_table
+from ledgerlake.llm.columns import read_table
 
 #: Characters between words, and characters that mark menus, tables and mark-up.
 SPACES = " \t\n\x0b\x0c\r"
@@ -43,11 +43,16 @@ def duplicate_line_count(text: Column) -> Column:
                        lambda _, x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used.
+
+    A plain column may be copied into each place that uses it, even into loops.
+    """
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def repeated_word_count(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text."""
-    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-        return F.element_at(F.transform(F.array(value), use), 1)  # evaluates value once
-
     def covered(starts: Column) -> Column:
         return F.aggregate(starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")), lambda a, i: F.struct(
             (a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")), lambda a: a["n"])
@@ -115,9 +120,7 @@ def keep_good_texts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     Repeated rows are judged alike; any further columns pass through.
     """
     ordered = order_rules(docs, text, rules)
-    words = free_name(docs, "words")
-    judged = docs.withColumn(words, words_of(F.col(text)))
-    return judged.filter(passes(ordered, F.col(text), F.col(words))).drop(words)
+    return docs.filter(bound(words_of(F.col(text)), lambda words: passes(ordered, F.col(text), words)))
 
 
 def quality_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,13 +131,17 @@ def quality_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     ordered = [r for r in order_rules(docs) if r.name not in ("too_few_words", "repeated_windows")]
-    counted = docs.withColumn("words", words_of(F.col("text"))).select(
-        "*", F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        symbol_count(F.col("text")).alias("n_symbols"),
-        duplicate_line_count(F.col("text")).alias("n_dup_lines"),
-        repeated_word_count(F.col("words")).alias("n_repeat_words"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        F.when(failed, False).otherwise(passes(ordered, F.col("text"), F.col("words"))).alias("kept"))
+
+    def counts(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            symbol_count(F.col("text")).alias("n_symbols"), duplicate_line_count(F.col("text")).alias("n_dup_lines"),
+            repeated_word_count(words).alias("n_repeat_words"))
+
+    def verdict(words: Column, n: Column) -> Column:
+        failed = (n["n_words"] < MIN_WORDS) | (100 * n["n_repeat_words"] > 50 * n["n_words"])
+        return F.struct(n.alias("n"), failed.alias("base_failed"),
+                        F.when(failed, False).otherwise(passes(ordered, F.col("text"), words)).alias("kept"))
+
+    judged = bound(words_of(F.col("text")), lambda words: bound(counts(words), lambda n: verdict(words, n)))
+    return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.n.*", "judged.base_failed", "judged.kept")
