@@ -59,13 +59,28 @@ def flag_later_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def _flag_by_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
+    later = later_positions(df, keys, order)
+    path = fresh_path(df.sparkSession, "later_copies")
+    later.write.parquet(path)
+    return flag_positions(df, df.sparkSession.read.parquet(path), order, flag)
+
+
+def later_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
+    """The distinct ``order`` values of all rows but the first of each key; of the first
+    ones too where ``seen`` (columns ``keys``, distinct) has the key already."""
     narrow = df.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.struct(*order).alias("_at"))
     names = [f"_k{i}" for i in range(len(keys))]
-    firsts = narrow.groupBy(*[F.col(k).alias(f"{k}f") for k in names]).agg(
-        F.min("_at").alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
-    later = narrow.join(firsts, [F.col(k).eqNullSafe(F.col(f"{k}f")) for k in names]).filter("_at != _first")
-    path = fresh_path(df.sparkSession, "later_copies")
-    later.select(*[F.col(f"_at.{c}").alias(f"_o{i}") for i, c in enumerate(order)]).distinct().write.parquet(path)
-    later = df.sparkSession.read.parquet(path).withColumn("_later", F.lit(True))
+    firsts = narrow.groupBy(*[F.col(k).alias(f"{k}f") for k in names]).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    again = firsts.filter("_n > 1")
+    later = narrow.join(again, [F.col(k).eqNullSafe(F.col(f"{k}f")) for k in names]).filter("_at != _first").select("_at")
+    if seen is not None:
+        known = firsts.join(seen, [F.col(f"_k{i}f").eqNullSafe(seen[k]) for i, k in enumerate(keys)], "left_semi")
+        later = later.unionByName(known.select(F.col("_first").alias("_at")))
+    return later.select(*[F.col(f"_at.{c}").alias(c) for c in order]).distinct()
+
+
+def flag_positions(df: DataFrame, positions: DataFrame, order: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's ``order`` values are among ``positions``."""
+    marked = positions.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.lit(True).alias("_later"))
     cond = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(order)]
-    return df.join(later, cond, "left").select(*df.columns, F.coalesce("_later", F.lit(False)).alias(flag))
+    return df.join(marked, cond, "left").select(*df.columns, F.coalesce("_later", F.lit(False)).alias(flag))

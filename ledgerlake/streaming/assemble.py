@@ -26,10 +26,11 @@ from ledgerlake.operators import xml_records as xr
 from ledgerlake.streaming.ingest import LANDED_SCHEMA, RECORD_SCHEMA, fragment_number
 
 EDGE_SCHEMA = (StructType().add("delivery", "string").add("file_name", "string").add("frag", "long")
-               .add("lead", "string").add("tail", "string").add("tail_file", "string")
-               .add("tail_pos", "long").add("tail_landed", "timestamp"))
+               .add("lead", "string").add("opens", "boolean").add("tail", "string").add("tail_file", "string")
+               .add("tail_pos", "long").add("landed", "timestamp"))
 HELD_STATE = (StructType().add("last_frag", "long").add("open_text", "string").add("open_file", "string")
-              .add("open_pos", "long").add("open_landed", "timestamp").add("waiting", "string"))
+              .add("open_pos", "long").add("open_landed", "timestamp").add("part_landed", "timestamp")
+              .add("part_file", "string").add("waiting", "string"))
 _OPEN = r"<Transaction(?:\s[^>]*)?>"
 
 
@@ -41,10 +42,10 @@ def _edge_resolver():
 
     def resolve(key, pdfs, group_state):
         if group_state.exists:
-            last, o_text, o_file, o_pos, o_landed, waiting = group_state.get
+            last, o_text, o_file, o_pos, o_landed, p_landed, p_file, waiting = group_state.get
             waiting = json.loads(waiting) if waiting else []
         else:
-            last, o_text, o_file, o_pos, o_landed, waiting = None, None, None, None, None, []
+            last, o_text, o_file, o_pos, o_landed, p_landed, p_file, waiting = (None,) * 7 + ([],)
         for pdf in pdfs:
             for r in pdf.to_dict("records"):
                 waiting.append({k: (None if pd.isna(v) else (v.isoformat() if hasattr(v, "isoformat") else v))
@@ -60,19 +61,22 @@ def _edge_resolver():
             if rest or f["frag"] != expected:
                 rest.append(f)
                 continue
+            landed = pd.Timestamp(f["landed"]).to_pydatetime()
             if o_text is not None:
+                # The part that landed last completes the record, whatever its number.
+                p_landed, p_file = max((p_landed, p_file), (landed, f["file_name"]))
                 text = o_text + (f["lead"] or "")
                 m = record.match(text)
-                if m:
-                    emitted.append(("xml", o_file, int(o_pos), m.group(1), o_landed))
+                if m or f["opens"]:  # the next record opens here, so this one never closes
+                    emitted.append(("xml" if m else "xml_unclosed", o_file, int(o_pos), m.group(1) if m else text, o_landed, p_landed, p_file))
                     o_text = None
                 else:
                     o_text = text
             if f["tail"] is not None:
-                o_text, o_file, o_pos = f["tail"], f["tail_file"], f["tail_pos"]
-                o_landed = pd.Timestamp(f["tail_landed"]).to_pydatetime()
+                o_text, o_file, o_pos, o_landed = f["tail"], f["tail_file"], f["tail_pos"], landed
+                p_landed, p_file = landed, f["file_name"]
             last = f["frag"]
-        group_state.update((last, o_text, o_file, o_pos, o_landed, json.dumps(rest)))
+        group_state.update((last, o_text, o_file, o_pos, o_landed, p_landed, p_file, json.dumps(rest)))
         yield pd.DataFrame(emitted, columns=out_cols)
 
     return resolve
@@ -92,7 +96,7 @@ def xml_split(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     closed = closed.select(
         F.lit("xml").alias("feed"), "file_name",
         (F.col("pos") + F.when(F.col("has_lead"), 0).otherwise(1)).cast("int").alias("position"),
-        F.col("rec").alias("record_text"), "landed_at")
+        F.col("rec").alias("record_text"), "landed_at", F.col("landed_at").alias("complete_at"), F.col("file_name").alias("complete_file"))
     last = F.get(F.col("pieces"), F.col("n") - 1)
     last_open = last.rlike("^" + _OPEN) & (F.regexp_extract(last, rf"(?s)^({_OPEN}.*?</Transaction\s*>)", 1) == "")
     n_open = F.col("n") - F.when(F.col("has_lead"), 1).otherwise(0)
@@ -100,14 +104,14 @@ def xml_split(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         xr.delivery_of(F.col("file_name")).alias("delivery"), "file_name",
         fragment_number(F.col("file_name")).alias("frag"),
         F.when(F.col("has_lead"), F.get(F.col("pieces"), 0)).otherwise(F.lit("")).alias("lead"),
-        F.when(last_open, last).alias("tail"), F.when(last_open, F.col("file_name")).alias("tail_file"),
+        (n_open > 0).alias("opens"), F.when(last_open, last).alias("tail"), F.when(last_open, F.col("file_name")).alias("tail_file"),
         F.when(last_open, n_open).cast("long").alias("tail_pos"),
-        F.when(last_open, F.col("landed_at")).alias("tail_landed"))
+        F.col("landed_at").alias("landed"))
     return closed, edges
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int) -> DataFrame:
-    """Bronze records of every landed file: ``feed, file_name, position, record_text, landed_at``."""
+    """Bronze records of every landed file, in the columns of ``RECORD_SCHEMA``."""
     def landed(feed: str) -> DataFrame:
         return (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
                 .parquet(f"{landing_dir}/{feed}"))
@@ -118,7 +122,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int)
     parsed = jr.parse_documents(js)
     json_rows = parsed.select("file_name", "landed_at", F.posexplode("records").alias("element_no", "v")).select(
         F.lit("json").alias("feed"), "file_name", (F.col("element_no") + 1).cast("int").alias("position"),
-        F.to_json("v").alias("record_text"), "landed_at")
+        F.to_json("v").alias("record_text"), "landed_at", F.col("landed_at").alias("complete_at"), F.col("file_name").alias("complete_file"))
     return closed.unionByName(seams).unionByName(json_rows)
 
 
@@ -130,3 +134,15 @@ def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, files_per_
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{state_dir}/records")
+
+
+def unfinished_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Deliveries with a record that has not closed yet or fragments that wait for an
+    earlier one: ``delivery, last_fragment, open_file, waiting_files``."""
+    held = spark.read.format("statestore").load(f"{state_dir}/checkpoint_ingest")
+    held = held.select("key.*", "value.*") if "delivery" in held.selectExpr("key.*").columns else held.select(
+        F.col("key").getField(held.schema["key"].dataType.names[0]).alias("delivery"), "value.*")
+    held = held.select("delivery", "groupState.*") if "groupState" in held.columns else held
+    files = F.transform(F.from_json("waiting", "array<struct<file_name string>>"), lambda w: w["file_name"])
+    return held.select("delivery", F.col("last_frag").alias("last_fragment"), F.when(F.col("open_text").isNotNull(), F.col("open_file")).alias("open_file"),
+                       files.alias("waiting_files")).filter("open_file is not null or size(waiting_files) > 0")

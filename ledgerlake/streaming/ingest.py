@@ -15,8 +15,12 @@ from pyspark.sql.types import StructType
 
 LANDED_SCHEMA = StructType().add("file_name", "string").add("landed_at", "timestamp").add("raw_text", "string")
 
+#: ``landed_at`` is that of the record's first file; ``complete_at`` and ``complete_file``
+#: tell which file completed it.  Feeds: ``xml``, ``json``, and ``xml_unclosed`` for records
+#: that another one follows before they close.
 RECORD_SCHEMA = (StructType().add("feed", "string").add("file_name", "string").add("position", "integer")
-                 .add("record_text", "string").add("landed_at", "timestamp"))
+                 .add("record_text", "string").add("landed_at", "timestamp")
+                 .add("complete_at", "timestamp").add("complete_file", "string"))
 
 
 def fragment_number(file_name: Column) -> Column:
@@ -29,7 +33,7 @@ def run_file_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     """Process every file now in ``landing_dir`` that earlier runs did not, then stop.
 
     Returns the bronze records gathered so far by all runs using ``state_dir``:
-    ``feed, file_name, position, record_text, landed_at``.
+    ``feed, file_name, position, record_text`` and when they landed.
     """
     from ledgerlake.streaming import assemble
     return assemble.run_ingest(spark, landing_dir, state_dir, files_per_trigger)

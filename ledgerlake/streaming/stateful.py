@@ -1,86 +1,56 @@
-"""Streaming silver transactions and revenue on Spark's state store.
+"""Streaming silver transactions and revenue.
 
 The file ingest (:mod:`ledgerlake.streaming.assemble`) appends bronze records to a
-Parquet sink.  Three further streaming queries build on them, each with its
-own checkpoint, so each resumes where it stopped:
-
-* **silver**: reads the records as a file stream, builds silver headers and ranks
-  copies of a transaction id with ``applyInPandasWithState``.  The state holds
-  one flag per (client, id) ever seen, so a micro-batch looks up only its own
-  keys; copies are ranked in arrival order (landing time of the record's file,
-  file name, position).  Rows go to an exactly-once Parquet sink and are never
-  rewritten.
-* **revenue**: a streaming aggregation of valid silver rows per client and month
-  in complete mode; the running counts and sums live in the state store, and each
-  micro-batch publishes a snapshot version.
-* **watermarked revenue**: per landed file, rows dated more than 30 days before
-  the latest valid date of files landed strictly earlier are dropped and counted.
+Parquet sink.  Three further streaming queries build on them, each with its own
+checkpoint, so each resumes where it stopped:
+
+* **silver**: every micro-batch of records becomes silver rows in a folder of its own,
+  which a repeated batch overwrites.  A row is a duplicate if an earlier arrival has its
+  transaction id, in the batch or in the stored table of ids seen before.  Records arrive
+  when the file that completes them lands.
+* **revenue**: a streaming aggregation of valid silver rows per client and month in
+  complete mode; each micro-batch publishes a snapshot version.
+* **watermarked revenue**: per landed file, rows dated more than 30 days before the
+  latest valid date of files landed strictly earlier are dropped and counted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from ledgerlake.operators.dedup import flag_positions, later_positions
 from ledgerlake.plans import silver
 from ledgerlake.streaming import state
 from ledgerlake.streaming import transactions as tx
 from ledgerlake.streaming.ingest import RECORD_SCHEMA
 
-#: Header columns carried through the ranking step (the payload variant stays out).
-HEADER_FIELDS = (StructType().add("transaction_id", "string").add("source_client", "string")
-                 .add("order_id", "string").add("customer_id", "string").add("payment_method", "string")
-                 .add("date_text", "string").add("amount_first", "decimal(12,2)")
-                 .add("landed_at", "timestamp").add("ord_file", "string").add("ord_pos", "integer"))
-RANKED = StructType(list(HEADER_FIELDS.fields)).add("is_dup", "boolean")
-SEEN_STATE = StructType().add("seen", "boolean")
-
-
-def _ranker():
-    """Per (client, id): order this batch's copies by arrival; only the first copy
-    ever seen is not a duplicate.  A closure, so it travels to workers by value."""
-    columns = RANKED.fieldNames()
-
-    def rank(key, pdfs, group_state):
-        seen = group_state.exists
-        for pdf in pdfs:
-            pdf = pdf.sort_values(["landed_at", "ord_file", "ord_pos"], kind="stable").reset_index(drop=True)
-            pdf["is_dup"] = True
-            if not seen and len(pdf):
-                pdf.loc[0, "is_dup"] = False
-                seen = True
-            yield pdf[columns]
-        if seen and not group_state.exists:
-            group_state.update((True,))
-    return rank
-
-
-def _records_stream(spark: SparkSession, records_dir: str) -> DataFrame:
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(records_dir)
-
-
-def silver_stream(records: DataFrame) -> DataFrame:
-    """Silver transaction rows (with arrival columns) from a stream of bronze records."""
-    heads = tx.headers_from_records(records).select(
-        *[F.col(f.name).cast(f.dataType) for f in HEADER_FIELDS.fields])
-    ranked = heads.groupBy("source_client", "transaction_id").applyInPandasWithState(
-        _ranker(), RANKED, SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
-    ranked = ranked.withColumn("payment_amount", F.col("amount_first").cast("decimal(12,1)")).withColumn(
-        "transaction_date", silver.parse_date(F.col("date_text")))
-    rows = silver.transaction_rules(ranked)
-    return rows.select("transaction_id", "source_client", "order_id", "customer_id", "payment_method",
-                       "payment_amount", "transaction_date", "is_valid", "anomaly_reason", "landed_at",
-                       F.col("ord_file").alias("arrival_file"), F.col("ord_pos").alias("arrival_pos"))
+KEY = ("source_client", "transaction_id")
+ARRIVAL = ("complete_at", "complete_file", "ord_file", "ord_pos")
+SEEN_SCHEMA = StructType().add("source_client", "string").add("transaction_id", "string")
+
+
+def append_silver(records: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Write the silver rows of one batch of records, and the transaction ids it adds."""
+    spark = records.sparkSession
+    heads = tx.headers_from_records(records)
+    seen = state.read_all(spark, f"{state_dir}/seen_ids", SEEN_SCHEMA, batch_id).select(*KEY).distinct()
+    later = f"{state_dir}/later_copies"
+    state.write_version(later_positions(heads, KEY, ARRIVAL, seen), later, batch_id)
+    ranked = flag_positions(heads, spark.read.parquet(f"{later}/batch={batch_id}"), ARRIVAL, "is_dup")
+    state.write_version(silver.transaction_rules(ranked).select(
+        "transaction_id", "source_client", "order_id", "customer_id", "payment_method", "payment_amount", "transaction_date",
+        "is_valid", "anomaly_reason", "landed_at", F.col("ord_file").alias("arrival_file"), F.col("ord_pos").alias("arrival_pos")),
+        f"{state_dir}/silver_transactions", batch_id)
+    state.write_version(heads.select(*KEY).distinct(), f"{state_dir}/seen_ids", batch_id)
 
 
 def run_silver_stream(spark: SparkSession, state_dir: str) -> None:
     """Process every bronze record batch not yet turned into silver rows, then stop."""
-    query = (silver_stream(_records_stream(spark, f"{state_dir}/records")).writeStream
-             .format("parquet").option("path", f"{state_dir}/silver_transactions")
-             .option("checkpointLocation", f"{state_dir}/checkpoint_silver")
-             .outputMode("append").trigger(availableNow=True).start())
+    records = spark.readStream.schema(RECORD_SCHEMA).parquet(f"{state_dir}/records")
+    query = (records.writeStream.foreachBatch(lambda df, batch_id: append_silver(df, batch_id, state_dir))
+             .option("checkpointLocation", f"{state_dir}/checkpoint_silver").trigger(availableNow=True).start())
     query.awaitTermination()
 
 

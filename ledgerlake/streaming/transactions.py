@@ -1,8 +1,7 @@
 """Helpers of the streaming transaction jobs: headers from ingested records, the
 per-file watermarked revenue fold, and readers of the published totals.
 
-The watermarked fold keeps one row per (client, month) plus three scalars: the
-latest landing time seen and the latest valid dates before and at it.
+The watermarked fold keeps one row per (client, month) and one per landing time.
 """
 
 from __future__ import annotations
@@ -19,22 +18,22 @@ TOTALS_SCHEMA = (StructType().add("source_client", "string").add("month", "date"
 WM_TOTALS_SCHEMA = (StructType().add("source_client", "string").add("month", "date")
                     .add("transaction_count", "long").add("total_revenue", "decimal(22,1)")
                     .add("dropped_late", "long"))
-WM_STATE_SCHEMA = (StructType().add("last_landed", "timestamp").add("max_before_last", "date")
-                   .add("max_at_last", "date"))
+WM_DATES_SCHEMA = StructType().add("landed_at", "timestamp").add("latest", "date")
 
 LATE_DAYS = 30
 
 
 def headers_from_records(records: DataFrame) -> DataFrame:
     """Silver header columns (unflagged) for ingested records of both feeds, with the
-    arrival key ``landed_at, ord_file, ord_pos``."""
+    record's place ``ord_file, ord_pos`` and when it was complete."""
     xml = records.filter(F.col("feed") == "xml").select(
         F.lit(None).cast("bigint").alias("record_no"), F.col("file_name").alias("start_file"),
         F.col("position").alias("file_pos"), "landed_at", F.col("record_text").alias("transaction_xml"))
     js = records.filter(F.col("feed") == "json").select(
         "file_name", "landed_at", (F.col("position") - 1).alias("element_no"),
         F.parse_json("record_text").alias("transaction_json"))
-    return silver.transaction_headers(xml, js)
+    completed = records.select(F.col("file_name").alias("ord_file"), F.col("position").alias("ord_pos"), "complete_at", "complete_file")
+    return silver.transaction_headers(xml, js).join(completed, ["ord_file", "ord_pos"])
 
 
 def _merge_totals(old: DataFrame, delta: DataFrame, keys, measures) -> DataFrame:
@@ -43,22 +42,35 @@ def _merge_totals(old: DataFrame, delta: DataFrame, keys, measures) -> DataFrame
                              .alias(m) for m in measures])
 
 
+def _latest_before(files: DataFrame, dates: DataFrame) -> DataFrame:
+    """``files (landed_at)`` with ``latest``: the greatest date of ``dates (landed_at, latest)``
+    that landed strictly earlier.  Whole days are compared by their maxima."""
+    day = F.to_date("landed_at").alias("day")
+    days = dates.groupBy(day).agg(F.max("latest").alias("of_day"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)  # one row a day
+    every = days.join(files.select(day).distinct(), "day", "full").withColumn("earlier_days", F.max("of_day").over(before))
+    same = dates.select(day, F.col("landed_at").alias("at"), "latest")
+    return (files.select("landed_at", day).distinct().join(every, "day")
+            .join(same, "day", "left").groupBy("landed_at").agg(
+                F.greatest(F.max("earlier_days"), F.max(F.when(F.col("at") < F.col("landed_at"), F.col("latest")))).alias("latest")))
+
+
 def update_watermarked(rows: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Fold one batch into the watermarked revenue totals, dropping late rows."""
+    """Fold one batch into the watermarked revenue totals, dropping late rows.
+
+    The state holds the latest valid date per landing time, so a record that was completed
+    late is still judged by the files that landed before its own.
+    """
     spark = rows.sparkSession
     valid = rows.filter(F.col("is_valid") == 1)
-    files = valid.groupBy("arrival_file", "landed_at").agg(F.max("transaction_date").alias("fmax"))
-    st = state.read_latest(spark, f"{state_dir}/wm_state", WM_STATE_SCHEMA, batch_id).collect()
-    last, before_last, at_last = (st[0] if st else (None, None, None))
-    # Latest valid date of files landed strictly earlier, within this batch (few files).
-    w = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("batch_before", F.max("fmax").over(w))
-    prior = (F.when(F.lit(last).isNull(), F.lit(None).cast("date"))
-             .when(F.col("landed_at") > F.lit(last), F.greatest(F.lit(before_last), F.lit(at_last)))
-             .otherwise(F.lit(before_last)))
-    files = files.withColumn("mark", F.date_sub(F.greatest(prior, F.col("batch_before")), LATE_DAYS))
-    tagged = valid.join(files.select("arrival_file", "mark"), "arrival_file", "left").withColumn(
-        "late", F.coalesce(F.col("transaction_date") < F.col("mark"), F.lit(False)))
+    old_dates = state.read_latest(spark, f"{state_dir}/wm_dates", WM_DATES_SCHEMA, batch_id)
+    dates = old_dates.unionByName(valid.select("landed_at", F.col("transaction_date").alias("latest"))).groupBy(
+        "landed_at").agg(F.max("latest").alias("latest"))
+    state.write_version(dates, f"{state_dir}/wm_dates", batch_id)
+    dates = spark.read.parquet(f"{state_dir}/wm_dates/batch={batch_id}")
+    marks = _latest_before(valid.select("landed_at").distinct(), dates)
+    late = F.coalesce(F.col("transaction_date") < F.date_sub("latest", LATE_DAYS), F.lit(False))
+    tagged = valid.join(marks, "landed_at", "left").withColumn("late", late)
     delta = tagged.groupBy("source_client", F.trunc("transaction_date", "month").alias("month")).agg(
         F.sum(F.when(~F.col("late"), 1).otherwise(0)).alias("transaction_count"),
         F.sum(F.when(~F.col("late"), F.col("payment_amount"))).alias("total_revenue"),
@@ -69,21 +81,6 @@ def update_watermarked(rows: DataFrame, batch_id: int, state_dir: str) -> None:
     new = new.select("source_client", "month", F.col("transaction_count").cast("long"),
                      F.col("total_revenue").cast("decimal(22,1)"), F.col("dropped_late").cast("long"))
     state.write_version(new, f"{state_dir}/wm_revenue", batch_id)
-    # New scalar state: the latest landing time and the maxima before and at it.
-    b = files.agg(F.max("landed_at").alias("bl")).first()[0]
-    if b is None:
-        new_state = spark.createDataFrame([(last, before_last, at_last)], WM_STATE_SCHEMA)
-    else:
-        agg = files.agg(F.max(F.when(F.col("landed_at") < F.lit(b), F.col("fmax"))).alias("lt"),
-                        F.max(F.when(F.col("landed_at") == F.lit(b), F.col("fmax"))).alias("eq")).first()
-        if last is not None and b == last:
-            nb, na = before_last, max([x for x in (at_last, agg.eq) if x is not None], default=None)
-            nb = max([x for x in (nb, agg.lt) if x is not None], default=None)
-        else:
-            nb = max([x for x in (before_last, at_last, agg.lt) if x is not None], default=None)
-            na = agg.eq
-        new_state = spark.createDataFrame([(b, nb, na)], WM_STATE_SCHEMA)
-    state.write_version(new_state, f"{state_dir}/wm_state", batch_id)
 
 
 def revenue_totals(spark: SparkSession, state_dir: str) -> DataFrame:
