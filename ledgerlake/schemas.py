@@ -26,6 +26,20 @@ CSV_FEEDS: dict[str, list[str]] = {
 #: Landed whole-file tables: one row per file.
 DOCUMENT_FEEDS = ("clienta_xml_fragments", "clientc_json_raw")
 
+#: Names of the landed files of each raw table, as shell patterns on the last part of the
+#: path; case matters.
+LANDED_FILES = {
+    "clienta_xml_fragments": "*ClientA_Transactions_*",
+    "clientc_json_raw": "*transactions.json",
+    "clienta_customers": "Customer.csv",
+    "clienta_orders": "Orders.csv",
+    "clienta_products": "Products.csv",
+    "clientc_customers": "Customer.CSV",
+    "clientc_orders": "Order.csv",
+    "clientc_payments": "Payments.csv",
+    "clientc_products": "Product.csv",
+}
+
 MONEY = DecimalType(12, 1)
 QUANTITY = DecimalType(38, 0)
 REASONS = ArrayType(StringType())

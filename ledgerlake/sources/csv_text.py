@@ -34,9 +34,9 @@ CSV_OPTIONS = {
 }
 
 
-def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line below ``root`` with ``src_file`` (relative path) and ``src_line`` (1-based)."""
-    raw = spark.read.option("recursiveFileLookup", "true").text(root).select(
+def numbered_lines(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
+    """Every line of the files ``names`` (a shell pattern) below ``root`` with ``src_file`` (relative path) and ``src_line`` (1-based)."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(root).select(
         "value", F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("mid"))
     # One row per split; stored, its size tells Spark whether the lines must be shuffled to meet it.
@@ -48,21 +48,11 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(relative_to(F.col("path"), root).alias("src_file"), (F.col("mid") + F.col("shift")).alias("src_line"), "value")
 
 
-def load_csv_text(spark: SparkSession, root: str, columns: Sequence[str], skip_lines: int = 2) -> DataFrame:
-    """Load every CSV file below ``root`` as string ``columns`` plus ``src_file, src_line``."""
-    lines = numbered_lines(spark, root).filter(
+def load_csv_text(spark: SparkSession, root: str, columns: Sequence[str], skip_lines: int = 2, names: str = "*") -> DataFrame:
+    """Load the CSV files ``names`` below ``root`` as string ``columns`` plus ``src_file, src_line``."""
+    lines = numbered_lines(spark, root, names).filter(
         (F.col("src_line") > skip_lines) & (F.trim(F.col("value")) != ""))
     schema = ", ".join(f"`{c}` string" for c in columns)
     parsed = lines.select(F.from_csv("value", schema, CSV_OPTIONS).alias("r"), "src_file", "src_line")
     return parsed.select(*[F.col(f"r.`{c}`").alias(c) for c in columns], "src_file", "src_line")
 
-
-def csv_line(columns: Sequence[str]) -> F.Column:
-    """One CSV line for the given string columns: NULL as nothing, '' as "", and a
-    value quoted (quotes doubled) when it holds a comma, a quote or an edge blank."""
-    def field(c: str) -> F.Column:
-        col = F.col(c)
-        quoted = F.concat(F.lit('"'), F.replace(col, F.lit('"'), F.lit('""')), F.lit('"'))
-        return (F.when(col.isNull(), F.lit("")).when(col == "", F.lit('""'))
-                .when(col.rlike(r'[,"\r\n]|^\s|\s$'), quoted).otherwise(col))
-    return F.concat_ws(",", *[field(c) for c in columns])

@@ -15,29 +15,24 @@ def relative_to(path: Column, root: str) -> Column:
     return F.substr(F.regexp_replace(path, scheme, ""), F.lit(len(base) + 2))
 
 
-def file_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every file below ``landing_dir``: ``relative_path, size, last_modified``.
+def file_inventory(spark: SparkSession, landing_dir: str, names: str = "*") -> DataFrame:
+    """The files ``names`` (a shell pattern on the last part of the path) below ``landing_dir``: ``relative_path, size, last_modified``.
 
     Only file metadata is read (the content column is never selected), ordered by path.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_dir)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", names).load(landing_dir)
              .select("path", "length", "modificationTime"))
     rel = relative_to(F.col("path"), landing_dir)
     return files.select(rel.alias("relative_path"), F.col("length").alias("size"),
                         F.col("modificationTime").alias("last_modified")).orderBy("relative_path")
 
 
-def load_files(spark: SparkSession, landing_dir: str, pattern: str) -> DataFrame:
-    """One row per file below ``landing_dir`` whose path matches the regular expression
-    ``pattern`` (whatever its extension): ``file_name, landed_at, raw_text``.
+def load_files(spark: SparkSession, landing_dir: str, names: str = "*") -> DataFrame:
+    """One row per file ``names`` below ``landing_dir``: ``file_name, landed_at, raw_text``.
 
-    ``file_name`` is the path relative to ``landing_dir``; ``landed_at`` is the
-    file's modification time.  Case matters in the pattern.
+    ``file_name`` is the path relative to ``landing_dir``; ``landed_at`` is the file's
+    modification time.
     """
-    df = (spark.read.option("recursiveFileLookup", "true").text(landing_dir, wholetext=True)
-          .select("value", F.col("_metadata.file_path").alias("path"),
-                  F.col("_metadata.file_modification_time").alias("landed_at")))
-    rel = relative_to(F.col("path"), landing_dir)
-    return df.filter(F.col("path").rlike(pattern)).select(
-        rel.alias("file_name"), "landed_at", F.col("value").alias("raw_text"))
-
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(landing_dir, wholetext=True)
+    return files.select(relative_to(F.col("_metadata.file_path"), landing_dir).alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("raw_text"))

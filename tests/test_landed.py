@@ -32,11 +32,11 @@ def test_inventory_lists_every_file(spark):
 
 def test_load_files_by_pattern(spark):
     root, files = _landing()
-    xml = {r.file_name: r.raw_text for r in load_files(spark, root, r".*ClientA_Transactions_.*").collect()}
+    xml = {r.file_name: r.raw_text for r in load_files(spark, root, "*ClientA_Transactions_*").collect()}
     assert xml == {k: v for k, v in files.items() if "ClientA_Transactions_" in k}
-    js = {r.file_name for r in load_files(spark, root, r".*transactions\.json").collect()}
+    js = {r.file_name for r in load_files(spark, root, "*transactions.json").collect()}
     assert js == {"clientC/batch-000001/transactions.json"}
-    upper = {r.file_name for r in load_files(spark, root, r".*Customer\.CSV").collect()}
+    upper = {r.file_name for r in load_files(spark, root, "Customer.CSV").collect()}
     assert upper == {"clientC/batch-000001/Customer.CSV"}
 
 
