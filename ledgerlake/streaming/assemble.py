@@ -139,10 +139,7 @@ def run_ingest(spark: SparkSession, landing_dir: str, state_dir: str, files_per_
 def unfinished_deliveries(spark: SparkSession, state_dir: str) -> DataFrame:
     """Deliveries with a record that has not closed yet or fragments that wait for an
     earlier one: ``delivery, last_fragment, open_file, waiting_files``."""
-    held = spark.read.format("statestore").load(f"{state_dir}/checkpoint_ingest")
-    held = held.select("key.*", "value.*") if "delivery" in held.selectExpr("key.*").columns else held.select(
-        F.col("key").getField(held.schema["key"].dataType.names[0]).alias("delivery"), "value.*")
-    held = held.select("delivery", "groupState.*") if "groupState" in held.columns else held
+    held = spark.read.format("statestore").load(f"{state_dir}/checkpoint_ingest").select("key.delivery", "value.groupState.*")
     files = F.transform(F.from_json("waiting", "array<struct<file_name string>>"), lambda w: w["file_name"])
     return held.select("delivery", F.col("last_frag").alias("last_fragment"), F.when(F.col("open_text").isNotNull(), F.col("open_file")).alias("open_file"),
                        files.alias("waiting_files")).filter("open_file is not null or size(waiting_files) > 0")
