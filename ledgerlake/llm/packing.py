@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,13 +53,13 @@ class WordEncoder:
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in model["added_tokens"]) or "(?!)")
-        self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.split = regex.compile(model["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n")  # \n ends a word of the list
         self.merges = Tokenizer.from_str(json.dumps(
             model | {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "WhitespaceSplit"}}))
         self.letters = {b: ord(c) for c, b in byte_letters().items()}
         self.ends_word = np.array([t.endswith("</w>") for t, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])])
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"\n": b""}
 
     def _learn(self, words: list[bytes]) -> None:
         text = b"\n".join(words).decode()
@@ -72,25 +72,33 @@ class WordEncoder:
         if not words:
             return
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()  # sigma is folded alike everywhere
-        split = [self.split.findall(w) for w in text.split("\n")]
-        new = list(set(chain.from_iterable(split)).difference(self.parts))
+        parts = self.split.findall(f"{text}\n")
+        new = list(set(parts).difference(self.parts))
         if new:
             written = " ".join(new).encode().decode("latin-1").translate(self.letters | {32: 32})
             ids = np.array(self.merges.encode(written, add_special_tokens=False).ids, "<u4")
             cuts = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
             packed = ids.tobytes()
             self.parts.update(zip(new, (packed[a:b] for a, b in pairwise(cuts)), strict=True))
-        self.known.update((w, b"".join(map(self.parts.__getitem__, p))) for w, p in zip(words, split, strict=True))
+        found = list(map(self.parts.__getitem__, parts))
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))[[p == "\n" for p in parts]]
+        packed = b"".join(found)
+        self.known.update(zip(words, (packed[a:b] for a, b in pairwise([0, *ends.tolist()])), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, followed by the end of the document."""
-        split = [t.encode().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.parts.clear()
-        self._learn(list(set(chain.from_iterable(split)).difference(self.known)))
+            self.parts = {"\n": b""}
+        split = [t.encode().split() for t in texts]
+        words = list(chain.from_iterable(split))
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn(list({words[i] for i in new}))
+        for i in new:
+            found[i] = self.known[words[i]]
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), "<u4") for words in split]
+        return [np.frombuffer(b"".join(found[a:b]) + end, "<u4") for a, b in pairwise(accumulate(map(len, split), initial=0))]
 
 
 @lru_cache(2)
