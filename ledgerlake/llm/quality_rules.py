@@ -22,8 +22,8 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
 MIN_WORDS = 50
-#: Texts sampled to order the rules.
-SAMPLE_ROWS = 1000
+#: Texts sampled to order the rules: the first ones, so that no more of the table is read.
+SAMPLE_ROWS = 500
 
 
 def words_of(text: Column) -> Column:
@@ -93,7 +93,7 @@ RULES = (
 def order_rules(texts: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Rules by rejected texts per second, measured on a sample; ties keep the given order."""
-    sample = texts.select(F.col(text).alias("text")).sample(0.05, seed=1).limit(sample_rows)
+    sample = texts.sparkSession.createDataFrame(texts.select(text).head(sample_rows), "text string")
     sample = sample.withColumn("words", words_of(F.col("text"))).persist()
     sample.count()
     gains = {}
