@@ -101,20 +101,21 @@ def confident_patterns(mentioned: DataFrame) -> DataFrame:
     """``pattern, kind`` of the patterns that reliably introduce one kind of personal data.
 
     ``mentioned``: columns ``kind, value, pattern``; copies of a text count once.  All
-    steps are combinable aggregates and joins to one row per pattern or value.
+    steps are combinable aggregates and joins to one row per pattern or value.  Those rows
+    are checkpointed first: Spark can then split a frequent pattern's side of the join.
     """
     pairs = mentioned.filter(F.col("pattern") != "").select("pattern", "value", "kind").distinct()
-    sizes = pairs.groupBy("pattern").agg(F.count_distinct("value").alias("values")).filter(F.col("values") >= MIN_KNOWN_VALUES)
+    sizes = pairs.groupBy("pattern").agg(F.count_distinct("value").alias("values")).filter(F.col("values") >= MIN_KNOWN_VALUES).checkpoint()
     pairs = pairs.join(sizes, "pattern").checkpoint()
-    known = pairs.filter("kind >= 0").select("value", F.col("kind").alias("as_kind"), F.lit(1.0).alias("belief")).distinct()
+    known = pairs.filter("kind >= 0").select("value", F.col("kind").alias("as_kind"), F.lit(1.0).alias("belief")).distinct().checkpoint()
     scored = None
     for _ in range(ROUNDS):
         scored = pairs.select("pattern", "value", "values").distinct().join(known, "value").groupBy("pattern", "as_kind").agg(
             (F.sum("belief") / F.first("values")).alias("confidence"), F.count("*").alias("known")).filter(
-            (F.col("known") >= MIN_KNOWN_VALUES) & (F.col("confidence") >= MIN_CONFIDENCE))
+            (F.col("known") >= MIN_KNOWN_VALUES) & (F.col("confidence") >= MIN_CONFIDENCE)).checkpoint()
         learnt = pairs.join(scored, "pattern").select("value", "as_kind", F.col("confidence").alias("belief"))
-        known = known.unionByName(learnt).groupBy("value", "as_kind").agg(F.max("belief").alias("belief"))
-    return scored.groupBy("pattern").agg(F.max_by("as_kind", F.struct("confidence", -F.col("as_kind"))).alias("found_kind"))
+        known = known.unionByName(learnt).groupBy("value", "as_kind").agg(F.max("belief").alias("belief")).checkpoint()
+    return scored.groupBy("pattern").agg(F.max_by("as_kind", F.struct("confidence", -F.col("as_kind"))).alias("found_kind")).checkpoint()
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import read_table
+from ledgerlake.llm.columns import bounded_sample, read_table
 
 #: Hashed feature slots, and the lengths of byte n-grams.
 SLOTS = 1 << 18
@@ -111,8 +111,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
     At most ``training_rows`` labelled rows, picked by a hash of their id, are used; rows
     with a null id or label are not.
     """
-    picked = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+    picked = bounded_sample(labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality"), training_rows, "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.columns import free_name, read_table
+from ledgerlake.llm.columns import bounded_sample, free_name, read_table
 from ledgerlake.session import shared_dir
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|AKIA|ASIA)[A-Za-z0-9+/_-]{16,}"
@@ -66,6 +66,7 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
     parts = candidates.select("value").distinct().select(
         "value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
     known = parts.join(words, "word").groupBy("value").agg(F.sum(F.length("word")).alias("known_letters"))
+    known = known.checkpoint()  # Spark can then split the candidates of a value that many texts hold
     size = F.length("value")
 
     def share(pattern: str) -> Column:
@@ -99,7 +100,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str
     shared_dir(docs.sparkSession)
     described = describe(find_candidates(docs, doc_id, text, path), dictionary(docs, text)).checkpoint()
     labelled = label_known_formats(described) if labelled is None else labelled
-    sample = labelled.select(*FEATURES, F.col("label").cast("double").alias("label")).orderBy(F.xxhash64(*FEATURES), "label").limit(TRAINING_FINDINGS)
+    sample = bounded_sample(labelled.select(*FEATURES, F.col("label").cast("double").alias("label")), TRAINING_FINDINGS, *FEATURES, "label")
     columns = ("doc_id", "start", (F.col("start") + F.length("value")).alias("end"), "value")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     sample = vectors.transform(sample).select("features", "label").checkpoint()
