@@ -3,7 +3,8 @@
 Features say which byte n-grams a text holds, and how its neighbouring words repeat each
 other.  They are scaled by the log ratio of their frequency in good and bad texts, and a
 linear hinge-loss model over the scaled features is fitted by dual coordinate descent.
-A logistic curve, fitted on rows kept apart, turns margins into scores from 0 to 1.
+A logistic curve turns margins into scores from 0 to 1; it is fitted on margins of texts
+that the model behind them has not seen.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from ledgerlake.llm.columns import bounded_sample, read_table
 #: Hashed feature slots, and the lengths of byte n-grams.
 SLOTS = 1 << 18
 NGRAMS = (3, 4)
+#: Repeats of one word in a row that are told apart.
+REPEATS = 64
 #: Labelled texts that a model is fitted on at most; more hardly change it.
 TRAINING_ROWS = 5000
-CALIBRATION_SHARE = 0.2
+#: Parts that the score curve is fitted over, each scored by a model of the others.
+FOLDS = 4
 EPOCHS = 8
 PENALTY = 1.0
 THRESHOLD = 0.3
@@ -42,9 +46,12 @@ def text_features(text: bytes) -> np.ndarray:
                 gram = (gram << np.uint32(8)) | data[k:k + len(gram)]
             found.append((gram * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(14))
     words = text.split()
-    same = np.array([a == b for a, b in zip(words, words[1:], strict=False)], np.uint32)
-    if len(same) >= 3:  # how four neighbouring words repeat each other
-        found.append(same[:-2] * 4 + same[1:-1] * 2 + same[2:])
+    other = np.array([True, *(a != b for a, b in zip(words, words[1:], strict=False)), True])
+    changes = np.flatnonzero(other)
+    longest = int(np.diff(changes).max()) if words else 0
+    found.append(np.arange(1, min(longest, REPEATS) + 1, dtype=np.uint32))  # the same word once, twice, ... in a row
+    if len(words) > 3:  # how four neighbouring words repeat each other
+        found.append(np.unique(other[1:-3] * 4 + other[2:-2] * 2 + other[3:-1]).astype(np.uint32) + np.uint32(REPEATS + 1))
     slots = np.concatenate([np.zeros(1, np.uint32), *found]).astype(np.int32)
     index = np.arange(len(slots), dtype=np.int32)
     _ORDER[slots] = index
@@ -69,38 +76,45 @@ def fit(rows: list[np.ndarray], good: np.ndarray) -> QualityModel:
     share = (good.sum() + 1) / (len(good) + 2)
     if good.all() or not good.any():
         return QualityModel(np.zeros(SLOTS, np.float32), 0.0, float(np.log(share / (1 - share))))
-    apart = np.arange(len(rows)) % round(1 / CALIBRATION_SHARE) == 0 if len(rows) >= 100 else np.zeros(len(rows), bool)
-    learn = np.flatnonzero(~apart)
-    counts = {side: np.bincount(np.concatenate([rows[i] for i in learn if good[i] == side] or [rows[0][:0]]), minlength=SLOTS) + 1.0
-              for side in (True, False)}
+    margins = np.zeros(len(rows))
+    for fold in range(FOLDS):  # each row's margin comes from a model that has not seen it
+        apart = np.arange(len(rows)) % FOLDS == fold
+        weights = _fit_weights([rows[i] for i in np.flatnonzero(~apart)], good[~apart])
+        margins[apart] = [weights[rows[i]].sum() / len(rows[i]) ** 0.5 for i in np.flatnonzero(apart)]
+    return QualityModel(_fit_weights(rows, good).astype(np.float32), *_logistic(margins, good))
+
+
+def _fit_weights(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
+    """Weights of the feature slots: log-count ratios times those of a hinge-loss model over them."""
+    counts = {side: np.bincount(np.concatenate([r for r, g in zip(rows, good, strict=True) if g == side] or [np.empty(0, np.int32)]),
+                                minlength=SLOTS) + 1.0 for side in (True, False)}
     ratio = np.log(counts[True] / counts[True].sum()) - np.log(counts[False] / counts[False].sum())
     weights, duals = np.zeros(SLOTS), np.zeros(len(rows))
-    values = {i: ratio[rows[i]] / len(rows[i]) ** 0.5 for i in learn}
-    norms = {i: float(v @ v) + 1e-12 for i, v in values.items()}
+    values = [ratio[r] / len(r) ** 0.5 for r in rows]
+    norms = [float(v @ v) + 1e-12 for v in values]
     rng = np.random.default_rng(1)
     for _ in range(EPOCHS):
-        for i in rng.permutation(learn):
+        for i in rng.permutation(len(rows)):
             side = 1.0 if good[i] else -1.0
             slack = side * float(weights[rows[i]] @ values[i]) - 1
             new = min(max(duals[i] - slack / norms[i], 0.0), PENALTY)
-            weights[rows[i]] += (new - duals[i]) * side * values[i]
-            duals[i] = new
-    weights *= ratio
-    checked = np.flatnonzero(apart) if good[apart].any() and not good[apart].all() else np.arange(len(rows))
-    margins = np.array([weights[rows[i]].sum() / len(rows[i]) ** 0.5 for i in checked])
-    slope, offset = _logistic(margins, good[checked])
-    return QualityModel(weights.astype(np.float32), slope, offset)
+            if new != duals[i]:
+                weights[rows[i]] += (new - duals[i]) * side * values[i]
+                duals[i] = new
+    return weights * ratio
 
 
 def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve; smoothed targets keep separable data finite."""
+    """Slope and offset of the logistic curve, with both classes weighing the same; smoothed
+    targets keep separable data finite."""
     target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
+    weight = np.where(good, 1 / good.sum(), 1 / (~good).sum())
     x = np.stack([margins, np.ones_like(margins)], 1)
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-        step = np.linalg.solve(hessian, x.T @ (target - p))
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
+        step = np.linalg.solve(hessian, x.T @ (weight * (target - p)))
         beta += np.clip(step, -2, 2)
     return float(beta[0]), float(beta[1])
 
