@@ -11,16 +11,10 @@ from ledgerlake.functions.text import EMAIL, strip_annotation
 #: A plain decimal: optional sign, digits, optional point followed by digits.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-#: Accepted date layouts (Spark datetime patterns), tried in order: ISO year-month-day,
-#: the same followed by T and a time, US month/day/year and day-abbreviated month-year.
-DATE_FORMATS = (
-    "yyyy-M-d",
-    "yyyy-M-d'T'H:m:s",
-    "yyyy-M-d'T'H:m",
-    "yyyy-M-d'T'H:m:s.SSS",
-    "M/d/yyyy",
-    "d-MMM-yyyy",
-)
+#: Accepted date layouts (Spark datetime patterns): ISO year-month-day, US month/day/year,
+#: and the others: ISO followed by T and a time, and day-abbreviated month-year.
+ISO_DATE, US_DATE = "yyyy-M-d", "M/d/yyyy"
+OTHER_DATES = ("yyyy-M-d'T'H:m:s", "yyyy-M-d'T'H:m", "yyyy-M-d'T'H:m:s.SSS", "d-MMM-yyyy", ISO_DATE)
 
 #: Flag words read as true (compared trimmed and lower-cased); anything else is false.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
@@ -36,9 +30,16 @@ def parse_plain_decimal(col: Column, precision: int, scale: int, *, trim: bool =
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(DecimalType(precision, scale)))
 
 
-def parse_date(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Read text as a date in one of ``formats``; impossible dates and other text give NULL."""
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(col, F.lit(fmt))) for fmt in formats])
+def parse_date(col: Column) -> Column:
+    """Read text as a date in one of the accepted layouts; impossible dates and other text give NULL.
+
+    The text's shape picks the layout, so that nearly all values are parsed once.
+    """
+    def read(layout: str) -> Column:
+        return F.to_date(F.try_to_timestamp(col, F.lit(layout)))
+
+    return (F.when(col.rlike(r"^\d{4}-\d{1,2}-\d{1,2}\z"), read(ISO_DATE)).when(col.contains("/"), read(US_DATE))
+            .when(col.rlike(r"\d-"), F.coalesce(*map(read, OTHER_DATES))))
 
 
 def parse_flag(col: Column) -> Column:
