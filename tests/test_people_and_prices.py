@@ -45,7 +45,9 @@ def test_shared_emails(spark, sf_small):
 
 
 def test_price_history(spark, sf_small):
-    key = lambda r: (r.source_client, r.ord_no if r.source_client == "A" else (r.ord_file, r.ord_pos))
+    def key(r):
+        return r.source_client, r.ord_no if r.source_client == "A" else (r.ord_file, r.ord_pos)
+
     months = {key(r): r.transaction_date and r.transaction_date.replace(day=1) for r in silver.transactions_detail(spark, sf_small).drop("extra_attributes").collect()}
     sold = defaultdict(list)
     for r in silver.transaction_items_detail(spark, sf_small).filter("is_valid = 1").collect():
