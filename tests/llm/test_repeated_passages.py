@@ -26,7 +26,10 @@ def brute(rows):
 
 def corpus(seed):
     rng = random.Random(seed)
-    make = lambda n: [rng.choice(["the", "of", "é", "cat", "x1", "and"]) + str(rng.choice(["", 1, 2, 3])) for _ in range(n)]
+
+    def make(n):
+        return [rng.choice(["the", "of", "é", "cat", "x1", "and"]) + str(rng.choice(["", 1, 2, 3])) for _ in range(n)]
+
     shared = [make(n) for n in (19, 20, 21, 25, 60, 200)]
     texts = [None, "", " \n", "a " * 19, "a " * 20, "a " * 21, "a " * 300, "word " * 30_000]
     for _ in range(60):
