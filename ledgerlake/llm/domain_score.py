@@ -1,35 +1,33 @@
 """Cross-entropy difference: how much better a target model predicts a text than a background model.
 
 Two bigram models, one of chosen target texts and one of the whole corpus, share a
-vocabulary of hashed words and the same smoothing.  Each word of a text has a loss under
-both; the mean difference is the text's score, lower for texts like the target.  A text's
-own counts are taken out before it is scored, so target texts gain nothing from having
-been counted.
-
-Counts cover every text.  Tasks add them up before they are shuffled, and the finished
-tables have a fixed number of slots, so they fit a broadcast at any corpus size.
+vocabulary and the same smoothing.  Each word of a text has a loss under both; the mean
+difference is the text's score, lower for texts like the target.  A text's own counts are
+taken out before it is scored, so target texts gain nothing from having been counted.
+
+Counts cover every text, and every word and pair of words has a count of its own, however
+many there are.  Tasks deal their texts out to blocks and add up the n-grams of each.  The
+counts of all blocks meet by ranges of the n-grams' hashes; each range answers every block
+with the sums for the n-grams that the block holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import read_table
-from ledgerlake.llm.words import Words, hash_words, mix
-
-#: Bits of a hashed word, and of a hashed pair of words.
-WORD_BITS, PAIR_BITS = 18, 21
-WORDS, PAIRS = 1 << WORD_BITS, 1 << PAIR_BITS
-#: One table holds the counts of words, of words as the first of a pair, and of pairs.
-SLOTS = 2 * WORDS + PAIRS
-#: Counts travel compressed, in so many parts of the table.
-PARTS = 256
+from ledgerlake.llm.words import hash_words, mix
+
+#: Words that smoothing takes to exist.
+WORDS = 1 << 18
+#: A block is full when it has so many words.
+BLOCK_WORDS = 1 << 22
 #: Added to every word count, and the weight of word frequencies within pair frequencies.
 ADDED, BACKOFF = 0.1, 4.0
 
@@ -37,100 +35,143 @@ _START = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slots_of(block: Words) -> np.ndarray:
-    """Word, first-of-pair and pair slot of every word, as three rows."""
-    word = block.hashes
-    before = np.r_[_START, word[:-1]] if len(word) else word
-    before[block.bounds[:-1][np.diff(block.bounds) > 0]] = _START
-    pair = mix(before * _STEP + word)
-    return np.stack([word >> np.uint64(64 - WORD_BITS), (before >> np.uint64(64 - WORD_BITS)) + np.uint64(WORDS),
-                     (pair >> np.uint64(64 - PAIR_BITS)) + np.uint64(2 * WORDS)]).astype(np.int64)
-
-
-@dataclass
-class NgramCounts:
-    """Counts over the background and, in the second row, over the target texts."""
-
-    table: np.ndarray
-
-    def losses(self, model: int, slots: np.ndarray, own: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Loss of each word, without the counts ``own`` of its text; ``total``: words left to the model."""
-        word, first, pair = self.table[model][slots] - own
-        share = (word + ADDED) / (total + ADDED * WORDS)
-        return -np.log((pair + BACKOFF * share) / (first + BACKOFF))
-
-
-def count_ngrams(docs: DataFrame) -> NgramCounts:
-    """Count the n-grams of ``docs``: columns ``text`` and ``is_target``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            for block in hash_words(batch.column(0)):
-                slots = slots_of(block)
-                np.add.at(table[0], slots.ravel(), 1)
-                np.add.at(table[1], slots[:, target[block.first + block.owner()]].ravel(), 1)
-        for part in range(PARTS):
-            yield _packed(part, table[:, part::PARTS])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, total = None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
-                    if part is not None:
-                        yield _packed(part, total)
-                    part, total = row["part"], np.zeros((2, SLOTS // PARTS), np.int64)
-                total += _unpacked(row["counts"])
-        if part is not None:
-            yield _packed(part, total)
-
-    columns = "part int, counts binary"
-    counts = docs.select("text", "is_target").mapInArrow(count, columns)
-    table = np.zeros((2, SLOTS), np.float32)
-    for row in counts.repartition("part").sortWithinPartitions("part").mapInArrow(add, columns).toLocalIterator():  # PARTS rows
-        table[:, row.part::PARTS] = _unpacked(row.counts)
-    return NgramCounts(table)
-
-
-def _packed(part: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([pa.compress(counts.astype("<i8").tobytes(), "zstd", asbytes=True)], pa.binary())], ["part", "counts"])
-
-
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(counts, 2 * 8 * SLOTS // PARTS, "zstd"), "<i8").reshape(2, -1)
-
-
-def score_texts(docs: DataFrame, counts: NgramCounts) -> DataFrame:
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of their places."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+
+
+def _pack_sorted(hashes: np.ndarray) -> bytes:
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data), dtype=np.uint64)
+
+
+class Block:
+    """The distinct words and pairs of some texts, and where each text has them."""
+
+    def __init__(self, vocabulary: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> None:
+        self.vocabulary, self.word, self.sizes = vocabulary, order, sizes
+        self.text = np.repeat(np.arange(len(sizes)), sizes)
+        self.first = np.r_[0, order[:-1]][:len(order)]
+        self.first[(np.cumsum(sizes) - sizes)[sizes > 0]] = np.searchsorted(vocabulary, _START)
+        self.pairs, self.pair = np.unique(mix(vocabulary[self.first] * _STEP + vocabulary[order]), return_inverse=True)
+
+    def counts(self, target: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Of words, as a word and as the first of a pair, and of pairs: each in all texts and in target texts."""
+        wanted = target[self.text]
+        return ([np.bincount(x, minlength=len(self.vocabulary)) for at in (self.word, self.first) for x in (at, at[wanted])],
+                [np.bincount(x, minlength=len(self.pairs)) for x in (self.pair, self.pair[wanted])])
+
+    def own(self, at: np.ndarray) -> np.ndarray:
+        """How often the text of each word has the n-gram ``at`` that place."""
+        _, same, times = np.unique(self.text * (len(self.pairs) + len(self.vocabulary)) + at, return_inverse=True, return_counts=True)
+        return times[same]
+
+
+def _count_blocks(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, a row with its texts and one row of n-gram counts for each range of hashes."""
+    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+    block, held, words = TaskContext.get().partitionId() << 32, [], 0
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        texts = pa.Table.from_batches([t for t, _, _ in held]).combine_chunks()
+        sizes, target = np.concatenate([s for _, s, _ in held]), texts.column(1).to_numpy().astype(bool)
+        vocabulary, order = np.unique(np.concatenate([np.array([_START]), *(h for _, _, h in held)]), return_inverse=True)
+        found = Block(vocabulary, order[1:], sizes)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, texts.schema) as stream:
+            stream.write_table(texts)
+        frequent = np.argsort(-np.bincount(found.word, minlength=len(vocabulary)), kind="stable")  # small numbers for them pack better
+        rank = np.empty_like(frequent)
+        rank[frequent] = np.arange(len(frequent))
+        yield _row(block % parts, block, True, [sink.getvalue().to_pybytes(), _packed(sizes), _packed(frequent), _packed(rank[found.word])])
+        total = _packed(np.array([sizes.sum(), sizes[target].sum()]))
+        cuts = [np.r_[0, np.searchsorted(hashes, edges), len(hashes)] for hashes in (vocabulary, found.pairs)]
+        counts = found.counts(target)
+        for part in range(parts):
+            data = [total]
+            for hashes, cut, each in zip((vocabulary, found.pairs), cuts, counts, strict=True):
+                span = slice(cut[part], cut[part + 1])
+                data += [_pack_sorted(hashes[span]), _packed(np.concatenate([c[span] for c in each]))]
+            yield _row(part, block, False, data)
+
+    for batch in batches:
+        for found in hash_words(batch.column(1)):
+            sizes = np.diff(found.bounds)
+            held.append((batch.select([0, 2]).slice(found.first, len(sizes)), sizes, found.hashes))
+            words += len(found.hashes)
+            if words >= BLOCK_WORDS:
+                yield from rows()
+                block, held, words = block + 1, [], 0
+    if held:
+        yield from rows()
+
+
+def _row(part: int, block: int, is_text: bool, data: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([is_text]), pa.array([data], pa.list_(pa.binary()))],
+                                      ["part", "block", "is_text", "data"])
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """Answer each block with its words and the sums over all blocks, for the n-grams of one range that it holds."""
+    rows = table.to_pylist()
+    out = [_row(-1, r["block"], True, r["data"]) for r in rows if r["is_text"]]
+    rows = [r for r in rows if not r["is_text"]]
+    answers = [[_packed(np.sum([_unpacked(r["data"][0]) for r in rows], axis=0))] for r in rows[:1]] * len(rows)
+    for at, kinds in ((1, 4), (3, 2)):
+        hashes = [_unpack_sorted(r["data"][at]) for r in rows]
+        counts = [_unpacked(r["data"][at + 1]).reshape(kinds, -1) for r in rows]
+        if not rows:
+            break
+        distinct, same = np.unique(np.concatenate(hashes), return_inverse=True)
+        sums = np.stack([np.bincount(same, np.concatenate([c[k] for c in counts]), len(distinct)) for k in range(kinds)])
+        ends = np.cumsum([0, *map(len, hashes)])
+        answers = [[*a, _packed(sums[:, same[ends[i]:ends[i + 1]]].ravel())] for i, a in enumerate(answers)]
+    return pa.Table.from_batches(out + [_row(r["part"], r["block"], False, [*a, r["data"][1]]) for r, a in zip(rows, answers, strict=True)])
+
+
+def _score_block(table: pa.Table) -> pa.Table:
+    texts, *answers = sorted(table.to_pylist(), key=lambda r: r["part"])
+    ids, sizes, frequent, ranks = texts["data"]
+    ids = pa.ipc.open_stream(ids).read_all()
+    target, sizes = ids.column(1).to_numpy().astype(np.int64), _unpacked(sizes).astype(np.int64)
+    vocabulary = np.concatenate([_unpack_sorted(r["data"][3]) for r in answers])
+    block = Block(vocabulary, _unpacked(frequent).astype(np.int64)[_unpacked(ranks).astype(np.int64)], sizes)
+    totals = _unpacked(answers[0]["data"][0]).astype(np.int64)
+    words, pairs = (np.concatenate([_unpacked(r["data"][at]).reshape(kinds, -1) for r in answers], axis=1).astype(np.int64) for at, kinds in ((1, 4), (2, 2)))
+    own_word, own_first, own_pair = map(block.own, (block.word, block.first, block.pair))
+    means = []
+    for m, counted in enumerate((np.ones_like(target), target)):
+        left = counted[block.text]
+        share = (words[m][block.word] - own_word * left + ADDED) / ((totals[m] - sizes * counted)[block.text] + ADDED * WORDS)
+        each = -np.log((pairs[m][block.pair] - own_pair * left + BACKOFF * share) / (words[2 + m][block.first] - own_first * left + BACKOFF))
+        means.append(np.bincount(block.text, each, len(sizes)) / np.maximum(sizes, 1))
+    background, wanted = means
+    return pa.table([ids.column(0), *map(pa.array, (sizes, wanted, background, wanted - background))],
+                    ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, target_loss, background_loss, score`` of every row of ``docs``.
 
-    ``docs``: columns ``doc_id, text, is_target``, as they were counted.  Losses are means
-    over words, in nats; null and empty texts have none and score 0.
+    ``docs``: columns ``doc_id, text, is_target``; both models are made from them.  Losses are
+    means over words, in nats; null and empty texts have none and score 0.  There are as many
+    ranges of n-grams as shuffle partitions.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        totals = model.table[:, :WORDS].sum(axis=1, dtype=np.float64)
-        for batch in batches:
-            target = batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            size, loss = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)))
-            for block in hash_words(batch.column(1)):
-                slots, text = slots_of(block), block.first + block.owner()
-                _, at, times = np.unique(slots + SLOTS * (text - block.first), return_inverse=True, return_counts=True)
-                own = times[at].reshape(slots.shape)
-                words = np.diff(block.bounds)
-                size[block.first:block.first + len(words)] = words
-                for m, counted in enumerate((np.ones_like(text), target[text])):
-                    each = model.losses(m, slots, own * counted, totals[m] - size[text] * counted)
-                    loss[m] += np.bincount(text, each, len(batch))
-            background, wanted = loss / np.maximum(size, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (size, wanted, background, wanted - background))],
-                                             ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "is_target").mapInArrow(
-        run, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
+    columns = "part int, block long, is_text boolean, data array<binary>"
+    counts = docs.select("doc_id", "text", "is_target").mapInArrow(lambda batches: _count_blocks(parts, batches), columns)
+    return counts.groupBy("part").applyInArrow(_add_up, columns).groupBy("block").applyInArrow(
+        _score_block, f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double")
 
 
 def mark_target(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -142,5 +183,4 @@ def mark_target(docs: DataFrame, target: DataFrame) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Losses and score of every document against those labelled as good."""
-    docs = mark_target(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels").filter("quality = 1"))
-    return score_texts(docs, count_ngrams(docs))
+    return score_texts(mark_target(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels").filter("quality = 1")))

@@ -34,19 +34,26 @@ def test_equals_dictionaries(spark):
     rows = [(i, " ".join(rng.choice(["a", "b", "c", "dd", "é"]) for _ in range(rng.randint(1, 30))), i % 3 == 0) for i in range(40)]
     rows += [(50, None, True), (51, "", False), (52, "a b", True), (53, "a b", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean").repartition(3)
-    got = {r.doc_id: r.score for r in ds.score_texts(docs, ds.count_ngrams(docs)).collect()}
+    got = {r.doc_id: r.score for r in ds.score_texts(docs).collect()}
     assert got == pytest.approx(plain_scores(rows), abs=1e-5)
 
 
+def test_every_pair_has_its_own_count(spark):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{rng.randrange(6000)}" for _ in range(300)), i % 2 == 0) for i in range(40)]
+    got = {r.doc_id: r.score for r in ds.score_texts(spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")).collect()}
+    assert got == pytest.approx(plain_scores(rows), abs=1e-9)
+
+
 def test_unlabelled_texts_of_the_domain_score_lower(spark):
     rng = random.Random(2)
     topics = [[f"{t}{i}" for i in range(200)] for t in "xy"]
     rows = [(i, " ".join(rng.choice(topics[i % 2]) for _ in range(200))) for i in range(200)] + [(None, "x1"), (7, "again"), (9, "z " * 90_000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, is_target int")
     marked = ds.mark_target(docs, spark.createDataFrame([(i,) for i in range(0, 100, 2)] + [(None,), (0,)], "doc_id long"))
-    scores = ds.score_texts(marked, ds.count_ngrams(marked)).collect()
+    scores = ds.score_texts(marked).collect()
     assert len(scores) == len(rows)
     unseen = {r.doc_id: r.score for r in scores if r.doc_id and 100 <= r.doc_id < 200}
     assert max(s for i, s in unseen.items() if i % 2 == 0) < min(s for i, s in unseen.items() if i % 2)
     empty = marked.limit(0)
-    assert ds.score_texts(empty, ds.count_ngrams(empty)).count() == 0
+    assert ds.score_texts(empty).count() == 0
