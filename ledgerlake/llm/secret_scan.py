@@ -90,17 +90,26 @@ def label_known_formats(described: DataFrame) -> DataFrame:
     return described.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).filter("label is not null")
 
 
+def sample_labels(labelled: DataFrame, size: int = TRAINING_FINDINGS) -> DataFrame:
+    """At most ``size`` rows of each label, picked by ``finding``, which tells findings with equal features apart."""
+    secret = F.col("label") == 1
+    return bounded_sample(labelled.filter(secret), size, "finding").unionByName(bounded_sample(labelled.filter(~secret), size, "finding"))
+
+
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str | None = "source", labelled: DataFrame | None = None) -> DataFrame:
     """``doc_id, start, end, value, probability`` of every secret found.
 
     ``labelled``: columns ``FEATURES`` and ``label`` (1.0 for true secrets); at most
-    ``TRAINING_FINDINGS`` of them are learnt from.  If all have one label, no candidate is
+    ``TRAINING_FINDINGS`` of each label are learnt from.  If all have one label, no candidate is
     held for false.  Null texts hold no secrets; repeated rows repeat theirs.
     """
     shared_dir(docs.sparkSession)
     described = describe(find_candidates(docs, doc_id, text, path), dictionary(docs, text)).checkpoint()
-    labelled = label_known_formats(described) if labelled is None else labelled
-    sample = bounded_sample(labelled.select(*FEATURES, F.col("label").cast("double").alias("label")), TRAINING_FINDINGS, *FEATURES, "label")
+    if labelled is None:
+        labelled, finding = label_known_formats(described), F.xxhash64("doc_id", "start", "value", "before")
+    else:
+        finding = F.monotonically_increasing_id()
+    sample = sample_labels(labelled.select(*FEATURES, F.col("label").cast("double").alias("label"), finding.alias("finding")))
     columns = ("doc_id", "start", (F.col("start") + F.length("value")).alias("end"), "value")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     sample = vectors.transform(sample).select("features", "label").checkpoint()
