@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
-A candidate is a long run of key characters with a digit or a known prefix.  The forest looks at its length,
+A candidate is a long run of key characters with a digit or a known prefix, or whatever
+follows a word that announces a secret.  The forest looks at its length,
 how often it changes between letters and digits, how much of it the corpus knows as words,
 the path of the text and the words around it.  It learns from labelled findings; without
 any of one's own, findings in unmistakable formats serve.
@@ -19,11 +20,18 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.columns import bounded_sample, free_name, read_table
 from ledgerlake.session import shared_dir
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|AKIA|ASIA)[A-Za-z0-9+/_-]{16,}"
 CONTEXT_CHARS = 40
 
 #: Words that announce a secret, and those that announce a harmless identifier.
-ANNOUNCES = r"(?i)(pass(word|wd|phrase)?|pwd|token|secret|credential|auth|api.?key|private.?key)[\"']?\s*(=|:|is)?\s*[\"']?$"
+ANNOUNCING = "pass(word|wd|phrase)?|pwd|token|secret|credential|auth|api.?key|private.?key"
+ANNOUNCES = rf"(?i)({ANNOUNCING})[\"']?\s*(=|:|is)?\s*[\"']?$"
+#: Between an announcing word and its value: an assignment, or white space alone.
+ASSIGNS = r"(=|:|\sis\s)\s*[\"']?$"
+_BETWEEN = r"[\"']?(\s{0,3}[=:]\s{0,3}|\s{1,3}(is\s{1,3})?)[\"']?"
+#: What follows an announcement, without the punctuation of the sentence around it.
+_ANNOUNCED = rf"(?<=[\s\"'=:])(?!is\s)(?=[^\s\"'`<>=:]{{4}})(?<=(?i:{ANNOUNCING}){_BETWEEN})[^\s\"'`<>]{{3,}}[^\s\"'`<>.,;:)\]}}]"
+_KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|AKIA|ASIA)[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = f"{_ANNOUNCED}|{_KEY}"
 HARMLESS = r"(?i)(commit|sha-?(1|256)|md5|checksum|uuid|guid|version|order|invoice|card|account|isbn|page|id)\W*$"
 #: Prefixes that only access keys of well-known services have.
 KEY_PREFIX = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^sk_live_|^xox[abprs]-|^glpat-|^AIza"
@@ -35,7 +43,7 @@ TRAINING_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
 MIN_PROBABILITY = 0.5
 
-FEATURES = ("length", "letter_to_digit", "digit_to_letter", "case_changes", "digits", "known_words", "test_path", "announced", "harmless", "quoted")
+FEATURES = ("length", "letter_to_digit", "digit_to_letter", "case_changes", "digits", "known_words", "test_path", "announced", "assigned", "harmless", "quoted")
 MASK = "[secret removed]"
 
 
@@ -80,12 +88,14 @@ def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
         share("[0-9](?=[A-Za-z])").alias("digit_to_letter"), share("[a-z](?=[A-Z])|[A-Z](?=[a-z])").alias("case_changes"),
         share("[0-9]").alias("digits"), F.coalesce(F.col("known_letters") / size, F.lit(0.0)).alias("known_words"),
         flag(F.col("path").rlike(TEST_PATH)).alias("test_path"), flag(F.col("before").rlike(ANNOUNCES)).alias("announced"),
+        flag(F.col("before").rlike(ASSIGNS)).alias("assigned"),
         flag(F.col("before").rlike(HARMLESS)).alias("harmless"), flag(F.col("after").isin("'", '"')).alias("quoted"))
 
 
 def label_known_formats(described: DataFrame) -> DataFrame:
     """Findings whose format or announcement leaves no doubt, with ``label`` 1 for secrets."""
-    secret = F.col("value").rlike(KEY_PREFIX) | ((F.col("announced") == 1) & (F.col("letter_to_digit") > 0))
+    assigned = (F.col("announced") == 1) & (F.col("assigned") == 1) & (F.col("known_words") <= 0.6) & (F.col("digits") < 1)
+    secret = F.col("value").rlike(KEY_PREFIX) | ((F.col("announced") == 1) & (F.col("letter_to_digit") > 0)) | assigned
     harmless = (F.col("digits") == 1) | (F.col("known_words") > 0.6) | (F.col("harmless") == 1)
     return described.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).filter("label is not null")
 
@@ -120,6 +130,12 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str
         *columns, vector_to_array("probability")[1].alias("probability")).filter(F.col("probability") >= MIN_PROBABILITY)
 
 
+def whole(value: Column) -> Column:
+    """Pattern for ``value`` where it is no part of a longer word."""
+    quoted = F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    return F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), quoted, F.lit(r"\E(?![A-Za-z0-9])"))
+
+
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str | None = "source") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``MASK``; all else stays.
 
@@ -128,7 +144,7 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pa
     key, values = free_name(docs, "secret_key"), free_name(docs, "secrets")
     found = scan(docs, doc_id, text, path).groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("value").alias("found")).select(
         key, F.transform(F.reverse(F.array_sort(F.transform("found", lambda v: F.struct(F.length(v), v.alias("v"))))), lambda s: s["v"]).alias(values))
-    masked = F.aggregate(F.coalesce(values, F.array().cast("array<string>")), F.col(text), lambda t, v: F.replace(t, v, F.lit(MASK)))
+    masked = F.aggregate(F.coalesce(values, F.array().cast("array<string>")), F.col(text), lambda t, v: F.regexp_replace(t, whole(v), F.lit(MASK)))
     joined = docs.join(found, docs[doc_id].eqNullSafe(found[key]), "left")
     return joined.select(*(masked.alias(c) if c == text else F.col(c) for c in docs.columns))
 
