@@ -37,8 +37,8 @@ HARMLESS = r"(?i)(commit|sha-?(1|256)|md5|checksum|uuid|guid|version|order|invoi
 KEY_PREFIX = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^sk_live_|^xox[abprs]-|^glpat-|^AIza"
 TEST_PATH = r"(?i)(test|example|sample|mock|fixture|docs?/)"
 
-#: A word of the dictionary occurs in so many texts.
-DICTIONARY_TEXTS = 20
+#: A word of the dictionary occurs in so many distinct texts, and in such a share of them.
+DICTIONARY_TEXTS, DICTIONARY_SHARE = 20, 1e-4
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
 MIN_PROBABILITY = 0.5
@@ -63,10 +63,17 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` of three letters or more that occur in many texts."""
-    words = F.filter(F.array_distinct(F.split(F.lower(text), "[^a-z]+")), lambda w: F.length(w) >= 3)
-    return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).filter(
-        F.col("n") >= DICTIONARY_TEXTS).select("word")
+    """``word`` of three letters or more that occur in many texts.
+
+    Copies of a text count once, and candidates do not make words of their own letters.
+    """
+    texts = docs.select(F.col(text).alias("text")).filter("text is not null").distinct()
+    split = F.array_distinct(F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), "[^a-z]+"))
+    words = F.array_append(F.filter(split, lambda w: F.length(w) >= 3), F.lit(""))  # the empty word counts the texts
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).filter(
+        F.col("n") >= DICTIONARY_TEXTS).checkpoint()
+    total = counts.filter("word = ''").select(F.col("n").alias("texts"))
+    return counts.filter("word != ''").join(F.broadcast(total)).filter(F.col("n") >= DICTIONARY_SHARE * F.col("texts")).select("word")
 
 
 def describe(candidates: DataFrame, words: DataFrame) -> DataFrame:
@@ -114,7 +121,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str
     held for false.  Null texts hold no secrets; repeated rows repeat theirs.
     """
     shared_dir(docs.sparkSession)
-    described = describe(find_candidates(docs, doc_id, text, path), dictionary(docs, text)).checkpoint()
+    described = describe(find_candidates(docs, doc_id, text, path).checkpoint(), dictionary(docs, text)).checkpoint()
     if labelled is None:
         labelled, finding = label_known_formats(described), F.xxhash64("doc_id", "start", "value", "before")
     else:
