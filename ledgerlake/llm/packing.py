@@ -1,11 +1,13 @@
 """Pack documents into token sequences of one length, with related texts side by side.
 
-Each task reads its documents in shards of bounded size and builds a BM25 index over the
-token ids of a shard.  A seed document asks the index for its best unused neighbours,
+Documents are encoded once and stored.  All of them are then sorted by the telling terms
+they hold, so that related ones from anywhere in the corpus come to lie together.  Each task
+reads them in shards of bounded size and builds a BM25 index over the token ids of a shard,
+with document frequencies from the whole corpus.  A seed document asks the index for its best unused neighbours,
 which fill the rest of its window one after another; the last one is cut where the
 window ends, and its rest opens the next window.  What does not fill a window goes on to
 the next shard.  The end of a partition leaves in sequences of falling powers of two,
-which need no padding.  Nothing is shuffled.
+which need no padding.
 """
 
 from __future__ import annotations
@@ -23,17 +25,21 @@ import pyarrow as pa
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.bpe_automaton import byte_letters, may_split_differently, vocabulary_path
 from ledgerlake.llm.columns import read_table
+from ledgerlake.session import fresh_path
 
 VOCABULARY = "word_bpe_49k.json"
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 SHARD_TOKENS = 1 << 21
-#: Terms of a seed that search the index: the rarest of its shard.
+#: Terms of a seed that search the index: the rarest of the corpus.
 QUERY_TERMS = 48
+#: Terms of a document that decide its place among all documents.
+SORT_TERMS = 3
 K1, B = 1.2, 0.75
 REMEMBERED_WORDS = 800_000
 
@@ -117,10 +123,34 @@ class Document:
         return len(self.ids) - self.start
 
 
+@dataclass
+class Corpus:
+    """How many documents there are and have each term, and their mean number of ids."""
+
+    documents: int
+    having: np.ndarray
+    mean_size: float
+
+    @property
+    def idf(self) -> np.ndarray:
+        return np.log1p((self.documents - self.having + 0.5) / (self.having + 0.5))
+
+    def term_order(self) -> np.ndarray:
+        """Rank of each term: drawn at random, rare ones first more often, those of a single document last.
+
+        Two documents have the same first term as often as their weighted terms overlap.
+        """
+        weight = np.where(self.having > 1, self.idf ** 2, 1e-12)
+        drawn = np.random.default_rng(1).exponential(size=len(weight)) / weight
+        rank = np.empty(len(weight), np.int32)
+        rank[np.argsort(drawn, kind="stable")] = np.arange(len(weight))
+        return rank
+
+
 class Neighbours:
-    """BM25 index over what is left of the documents of one shard."""
+    """BM25 index over what is left of the documents of one shard; without ``corpus``, they are all there are."""
 
-    def __init__(self, docs: list[Document]) -> None:
+    def __init__(self, docs: list[Document], corpus: Corpus | None = None) -> None:
         sizes = np.array([d.left for d in docs])
         terms = np.concatenate([d.ids[d.start:] for d in docs]).astype(np.uint64)
         pairs = np.sort(terms << np.uint64(32) | np.repeat(np.arange(len(docs), dtype=np.uint64), sizes))
@@ -128,10 +158,11 @@ class Neighbours:
         count = np.diff(np.r_[first, len(pairs)])
         self.docs = (pairs[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         terms = (pairs[first] >> np.uint64(32)).astype(np.int64)
-        self.bounds = np.searchsorted(terms, np.arange(int(terms[-1]) + 2))
+        self.bounds = np.searchsorted(terms, np.arange((len(corpus.having) if corpus else int(terms[-1]) + 1) + 1))
         having = np.diff(self.bounds)
-        self.idf = np.log1p((len(docs) - having + 0.5) / (having + 0.5))
-        self.weights = self.idf[terms] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[self.docs] / sizes.mean()))
+        corpus = corpus or Corpus(len(docs), having, sizes.mean())
+        self.idf = corpus.idf
+        self.weights = self.idf[terms] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[self.docs] / corpus.mean_size))
         self.unused = np.ones(len(docs), bool)
 
     def ranked(self, seed: np.ndarray) -> np.ndarray:
@@ -151,7 +182,7 @@ class Neighbours:
 Piece = tuple[Document, int, int]  # document, first id, number of ids
 
 
-def fill_windows(docs: list[Document], window: int = WINDOW) -> Iterator[list[Piece]]:
+def fill_windows(docs: list[Document], window: int = WINDOW, corpus: Corpus | None = None) -> Iterator[list[Piece]]:
     """Full windows over all documents; the last one may be shorter."""
     def take(doc: Document, room: int) -> Piece:
         piece = (doc, doc.start, min(room, doc.left))
@@ -164,7 +195,7 @@ def fill_windows(docs: list[Document], window: int = WINDOW) -> Iterator[list[Pi
     docs = [d for d in docs if d.left]
     if not docs:
         return
-    index, following, opened = Neighbours(docs), 0, None
+    index, following, opened = Neighbours(docs, corpus), 0, None
     while True:
         if opened is None:
             while following < len(docs) and not index.unused[following]:
@@ -208,6 +239,64 @@ def cut_to_powers(pieces: list[Piece]) -> Iterator[list[Piece]]:
             yield part
 
 
+def encode_documents(docs: DataFrame, path: str, vocabulary: str, folder: str | None) -> tuple[DataFrame, Corpus]:
+    """Store ``doc_id, ids`` of ``docs (doc_id, text)`` in ``path``; ids take two bytes each if the vocabulary allows it."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(vocabulary_path(vocabulary, folder))
+        terms = len(encoder.ends_word)
+        having, documents, tokens, key_type = np.zeros(terms, np.int64), 0, 0, None
+        names = ["doc_id", "ids", "counts"]
+        for batch in batches:
+            key_type = batch.column(0).type
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                found = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                for ids in found:
+                    seen = np.zeros(terms, bool)
+                    seen[ids] = True
+                    having += seen
+                documents, tokens = documents + len(found), tokens + sum(map(len, found))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([x.astype(id_type(terms)).tobytes() for x in found], pa.binary()),
+                                                  pa.nulls(len(found), pa.list_(pa.int64()))], names)
+        if documents:
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, key_type), pa.nulls(1, pa.binary()), pa.array([[documents, tokens, *having.tolist()]], pa.list_(pa.int64()))], names)
+
+    docs.mapInArrow(run, f"doc_id {kind}, ids binary, counts array<long>").write.option("compression", "zstd").parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    sums = stored.filter("counts is not null").select(F.posexplode("counts").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
+    counts = np.array([r.n for r in sorted(sums.collect())] or [0, 0], np.int64)  # a row a term
+    return stored.filter("ids is not null").select("doc_id", "ids"), Corpus(int(counts[0]), counts[2:], counts[1] / max(1, counts[0]))
+
+
+def id_type(terms: int) -> str:
+    return "<u2" if terms <= 1 << 16 else "<u4"
+
+
+def bring_together(encoded: DataFrame, corpus: Corpus) -> DataFrame:
+    """Sort all documents by their first terms in the order of the corpus; equal ones are spread by a hash."""
+    order = encoded.sparkSession.sparkContext.broadcast(corpus.term_order())
+    names = [f"term{k}" for k in range(SORT_TERMS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = order.value
+        for batch in batches:
+            found = [rank[np.frombuffer(x, id_type(len(rank)))] for x in batch.column(1).to_pylist()]
+            firsts = np.full((SORT_TERMS, len(found)), len(rank), np.int32)
+            for i, ranks in enumerate(found):
+                for k in range(SORT_TERMS):
+                    if not len(ranks):
+                        break
+                    firsts[k, i] = ranks.min()
+                    ranks = ranks[ranks > firsts[k, i]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, firsts)], ["doc_id", "ids", *names])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    placed = encoded.mapInArrow(run, f"doc_id {kind}, ids binary, " + ", ".join(f"{n} int" for n in names)).withColumn("spread", F.xxhash64("doc_id"))
+    return placed.repartitionByRange(*names, "spread").sortWithinPartitions(*names, "spread").select("doc_id", "ids")
+
+
 def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: str = VOCABULARY,
                    folder: str | None = None, with_ids: bool = True) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
@@ -218,9 +307,10 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     The vocabulary file must lie in ``folder`` (default: TOKENIZER_DIR) on every executor.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    encoded, corpus = encode_documents(texts, fresh_path(docs.sparkSession, "encoded"), vocabulary, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(vocabulary_path(vocabulary, folder))
         sequence = TaskContext.get().partitionId() << 32
         key_type = pa.int64()
 
@@ -249,11 +339,11 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             key_type = batch.column(0).type
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
-                ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                ids = [np.frombuffer(x, id_type(len(corpus.having))).astype("<u4") for x in part.column(1).to_pylist()]
                 shard += map(Document, part.column(0).to_pylist(), ids)
                 size += sum(map(len, ids))
                 if size >= SHARD_TOKENS:
-                    windows = list(fill_windows(shard))
+                    windows = list(fill_windows(shard, corpus=corpus))
                     last = windows.pop()
                     yield table(windows)
                     shard = []
@@ -262,11 +352,11 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         shard.append(doc)
                     size = sum(d.left for d in shard)
         if shard:
-            *windows, last = fill_windows(shard)
+            *windows, last = fill_windows(shard, corpus=corpus)
             yield table([*windows, *cut_to_powers(last)])
 
     columns = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return docs.select(doc_id, text).mapInArrow(run, columns + ", ids array<int>" * with_ids)
+    return bring_together(encoded, corpus).mapInArrow(run, columns + ", ids array<int>" * with_ids)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

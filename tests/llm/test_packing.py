@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from ledgerlake.llm import packing
 from ledgerlake.llm.bpe_automaton import vocabulary_path
+from ledgerlake.session import fresh_path
 
 PATH = vocabulary_path(packing.VOCABULARY)
 LIBRARY = Tokenizer.from_file(PATH)
@@ -77,3 +78,17 @@ def test_related_texts_meet():
     windows = list(packing.fill_windows(docs))
     pure = [len({d.key[0] for d, _, _ in w}) == 1 for w in windows]
     assert sum(pure) > 0.7 * len(windows)
+
+
+def test_related_texts_meet_from_far_apart(spark):
+    rng = random.Random(5)
+    letters = "bcdfghjklmnpqrstvwxz"
+    rows = []
+    for topic in range(40):  # two documents each, at either end of the table
+        words = [f"{rng.choice(letters)}{rng.choice('aeiou')}{rng.choice(letters)}{topic}" for _ in range(60)]
+        rows += [(topic + 100 * half, " ".join(rng.choice(words) for _ in range(500))) for half in range(2)]
+    docs = spark.createDataFrame(sorted(rows), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    encoded, corpus = packing.encode_documents(docs, fresh_path(spark, "test"), packing.VOCABULARY, None)
+    parts = packing.bring_together(encoded, corpus).selectExpr("doc_id", "spark_partition_id() AS part").collect()
+    where = {r.doc_id: r.part for r in parts}
+    assert len(where) == 80 and sum(where[t] == where[t + 100] for t in range(40)) > 20
