@@ -2,14 +2,13 @@
 
 A document's signature holds the minimum of many universal hash functions over its word
 shingles; two documents agree in a minimum as often as their shingle sets overlap.
-Minima are cut into bands, and documents that share a whole band meet in a bucket.  There
-one bit per minimum rejects most chance meetings, and the full sets decide the rest.
-
-A bucket never yields all its pairs.  In each round a few members, the best linked ones
-first, are compared with everyone they share a bucket with.  A bucket is finished once
-those of its members that were not compared yet all belong to one component, because
-links among them could not change anything.  A group of a million close copies
-thus costs a few comparisons for each copy, and still no link between groups is missed.
+Minima are cut into bands, and documents that share a whole band may be near duplicates.
+
+Sharing a band ties documents into neighbourhoods, which contain every group of near
+duplicates whole.  The shingle sets of a neighbourhood meet in one task, or, if it is
+large, in one task for every two of its blocks.  There one bit per minimum rejects most
+chance meetings, and the full sets decide the rest.  A task returns links that span its
+groups, never all pairs, so a million close copies cost about one link each.
 """
 
 from __future__ import annotations
@@ -19,23 +18,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.columns import read_table
 from ledgerlake.llm.stars import star_components
 from ledgerlake.llm.words import Words, hash_words, mix
-from ledgerlake.session import fresh_path, shared_dir
+from ledgerlake.session import shared_dir
 
 SHINGLE_WORDS = 5
 #: Least overlap of linked documents: shared shingles in percent of all shingles of both.
 PERCENT = 85
-#: Two documents that overlap by 85 % miss each other in all 40 bands once in 150 million times.
-BANDS, BAND_ROWS = 40, 6
+#: Two documents that overlap by 85 % miss each other in all bands once in four million times.
+BANDS, BAND_ROWS = 48, 8
 MINIMA = BANDS * BAND_ROWS
+BIT_WORDS = -(-MINIMA // 64)
+#: Shingles of a neighbourhood that are held in one block.
+BLOCK_SHINGLES = 1 << 20
 #: Standard deviations by which a signature may underrate an overlap.
 MARGIN = 6
 
+#: Columns that name the sets which one task compares.
+GROUP = ("component", "block", "other")
+
 _PAIRS = np.random.default_rng(11).integers(1, 1 << 63, (2, MINIMA), dtype=np.uint64)
 _FACTORS, _SHIFTS = _PAIRS[0] * np.uint64(2) + np.uint64(1), _PAIRS[1]
 _PLACES = np.random.default_rng(12).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,11 +103,11 @@ def signatures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shin
                 n = np.diff(bounds)
                 some = n > 0
                 same = np.zeros(len(n), np.uint64)
-                columns = [np.zeros((len(n), 4), np.int64), np.zeros((len(n), BANDS), np.int64)]
+                columns = [np.zeros((len(n), BIT_WORDS), np.int64), np.zeros((len(n), BANDS), np.int64)]
                 if some.any():
                     least = minima(values, bounds[:-1][some])
                     same[some] = mix(np.add.reduceat(mix(values), bounds[:-1][some]) + n[some].astype(np.uint64))
-                    bits = np.zeros((some.sum(), 256), np.uint8)
+                    bits = np.zeros((some.sum(), 64 * BIT_WORDS), np.uint8)
                     bits[:, :MINIMA] = (mix(least) & np.uint64(1)).T
                     columns[0][some] = np.packbits(bits, axis=1).view(np.int64)
                     bands = [_combine([*least[i * BAND_ROWS:(i + 1) * BAND_ROWS], np.full(some.sum(), i, np.uint64)]) for i in range(BANDS)]
@@ -128,55 +133,94 @@ def _full_sets(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> D
     return docs.select(doc_id, text).mapInArrow(run, f"node {docs.schema[doc_id].dataType.simpleString()}, shingles array<long>")
 
 
-def _alike(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``u, v`` that overlap by ``percent``: judged by signature, then by the full sets."""
+def spanning_pairs(bits: np.ndarray, values: np.ndarray, starts: np.ndarray, percent: int) -> tuple[list[int], list[int]]:
+    """Pairs of sets that overlap by ``percent`` or more and connect all such sets.
+
+    ``bits``: a row for each set; ``values``: the sets' elements end to end.
+    """
     share = (1 + percent / 100) / 2  # bits that agree: all shared minima, and half of the others by chance
     apart = int(MINIMA * (1 - share) + MARGIN * (MINIMA * share * (1 - share)) ** 0.5)
-    for end in ("u", "v"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
-    differ = sum((F.bit_count(F.get("bits_u", i).bitwiseXOR(F.get("bits_v", i))) for i in range(4)), F.lit(0))
-    close = pairs.filter((differ <= apart) & (100 * F.least("n_u", "n_v") >= percent * F.greatest("n_u", "n_v"))).select("u", "v").distinct()
-    for end in ("u", "v"):
-        close = close.join(sets.select(F.col("node").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    shared = F.size(F.array_intersect("set_u", "set_v"))
-    return close.filter(100 * shared >= percent * (F.size("set_u") + F.size("set_v") - shared)).select("u", "v").distinct()
-
-
-def set_links(nodes: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``node, component`` over all links between nodes; nodes that are first or alone are left out.
-
-    ``nodes``: ``node, n_shingles, bits, bands``, as stored.  ``sets``: ``node,
-    shingles`` of at least all nodes that share a band.
+    known, numbers = np.unique(values, return_inverse=True)
+    size = np.diff(starts)
+    inside = np.zeros(len(known), bool)
+    left, right, rest = [], [], np.arange(len(size))
+    while len(rest) > 1:
+        queue, rest = [int(rest[0])], rest[1:]
+        while queue and len(rest):
+            at = queue.pop()
+            close = (np.bitwise_count(bits[rest] ^ bits[at]).sum(axis=1) <= apart) & (
+                100 * np.minimum(size[rest], size[at]) >= percent * np.maximum(size[rest], size[at]))
+            near = rest[close]
+            if not len(near):
+                continue
+            own = numbers[starts[at]:starts[at + 1]]
+            inside[own] = True
+            first = np.cumsum(size[near]) - size[near]
+            where = np.arange(size[near].sum()) + np.repeat(starts[near] - first, size[near])
+            shared = np.add.reduceat(inside[numbers[where]], first, dtype=np.int64)
+            inside[own] = False
+            found = 100 * shared >= percent * (size[near] + size[at] - shared)
+            close[close] = found
+            left += [at] * int(found.sum())
+            right += near[found].tolist()
+            queue += near[found].tolist()
+            rest = rest[~close]
+    return left, right
+
+
+def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links within each group; rows come sorted by group, and a group may span batches."""
+    def linked(table: pa.Table) -> pa.RecordBatch:
+        table = table.combine_chunks()
+        nodes, bits, sets = (table[c].combine_chunks() for c in ("node", "bits", "shingles"))
+        bits = bits.flatten().to_numpy().view(np.uint64).reshape(-1, BIT_WORDS)
+        values, bounds = sets.flatten().to_numpy(), np.r_[0, np.cumsum(pc.list_value_length(sets).to_numpy())]
+        ends: tuple[list[int], list[int]] = ([], [])
+        changes = np.flatnonzero(np.any([table[c].to_numpy()[1:] != table[c].to_numpy()[:-1] for c in GROUP], axis=0)) + 1
+        for a, b in zip(np.r_[0, changes], np.r_[changes, len(table)], strict=True):
+            pairs = spanning_pairs(bits[a:b], values[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a], percent)
+            for end, found in zip(ends, pairs, strict=True):
+                end += [int(a) + i for i in found]
+        return pa.RecordBatch.from_arrays([nodes.take(pa.array(end, pa.int64())) for end in ends], ["u", "v"])
+
+    held: list[pa.RecordBatch] = []  # the group that may go on in the next batch
+    for batch in batches:
+        if not len(batch):
+            continue
+        same = np.all([batch[c].to_numpy(zero_copy_only=False) == batch[c][-1].as_py() for c in GROUP], axis=0)
+        cut = len(batch) - int(same[::-1].argmin()) if not same.all() else 0
+        if held and any(held[0][c][0] != batch[c][-1] for c in GROUP):
+            yield linked(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            held = []
+        elif cut:
+            yield linked(pa.Table.from_batches([batch.slice(0, cut)]))
+        held.append(batch.slice(cut))
+    if held:
+        yield linked(pa.Table.from_batches(held))
+
+
+def neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """``node, component`` for every node that shares a band, directly or through others, with another."""
+    entries = nodes.select(F.explode("bands").alias("band"), F.col("node").alias("u"))
+    shared = entries.groupBy("band").agg(F.min("u").alias("v"), F.max("u").alias("last")).filter("v != last").select("band", "v")
+    labels = star_components(entries.join(shared, "band").select("u", "v"))
+    return labels.unionByName(labels.select(F.col("component").alias("node"), "component").distinct())
+
+
+def similar_nodes(nodes: DataFrame, near: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``u, v``: links that connect all nodes whose sets overlap by ``percent`` or more.
+
+    ``near``: the :func:`neighbourhoods` of the nodes; ``sets``: ``node, shingles`` of at
+    least the nodes there.  A neighbourhood of several blocks is judged by pairs of blocks.
     """
-    members = shared_bands(nodes).checkpoint()
-    compared = members.select("node").limit(0)
-    links = members.select(F.col("node").alias("u"), F.col("node").alias("v")).limit(0)
-    components = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    picks = 1
-    while True:
-        ends = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        members = members.join(compared, "node", "left_anti").join(components, "node", "left").join(ends, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links"))
-        mixed = members.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b").select("band")
-        members = members.join(mixed, "band", "left_semi").checkpoint()
-        if members.isEmpty():
-            return components
-        best = Window.partitionBy("band").orderBy(F.desc("links"), "node")
-        compared = members.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= picks).select("node").distinct().checkpoint()
-        a, b = (members.select("band", F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in ("u", "v"))
-        met = a.join(compared.withColumnRenamed("node", "u"), "u", "left_semi").join(b, "band").filter("of_u != of_v")
-        pairs = met.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        links = links.unionByName(_alike(pairs, nodes, sets, percent)).checkpoint()
-        components = star_components(links)
-        members = members.select("band", "node")
-        picks *= 4
-
-
-def shared_bands(nodes: DataFrame) -> DataFrame:
-    """``band, node`` for every band that several nodes share."""
-    entries = nodes.select(F.explode("bands").alias("band"), "node")
-    shared = entries.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("band")
-    return entries.join(shared, "band", "left_semi")
+    placed = near.join(nodes.select("node", "n_shingles", "bits"), "node")
+    blocks = placed.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    visits = placed.join(blocks, "component").withColumn("block", mine).withColumn("other", F.explode(others)).select(
+        "node", "bits", "component", F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other"))
+    return visits.join(sets, "node").repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(
+        lambda batches: _link_groups(batches, percent), f"u {nodes.schema['node'].dataType.simpleString()}, v {nodes.schema['node'].dataType.simpleString()}")
 
 
 def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -193,10 +237,9 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
     rows = signatures(docs, doc_id, text, shingle_words).checkpoint()
     known = rows.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = known.groupBy("same", "n_shingles", "bits", "bands").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).checkpoint()
-    wanted = shared_bands(nodes).select("node").distinct()
-    path = fresh_path(spark, "shingle_sets")
-    _full_sets(docs.join(wanted, docs[doc_id] == wanted["node"], "left_semi"), doc_id, text, shingle_words).write.parquet(path)
-    components = set_links(nodes, spark.read.parquet(path), percent)
+    near = neighbourhoods(nodes).checkpoint()
+    sets = _full_sets(docs.join(near.select("node"), docs[doc_id] == near["node"], "left_semi"), doc_id, text, shingle_words)
+    components = star_components(similar_nodes(nodes, near, sets, percent))
     # Only copies and linked documents have another component than their own.
     named = nodes.join(components, "node", "left").filter("copies > 1 OR component IS NOT NULL").select("same", F.coalesce("component", "node").alias("component"))
     return rows.join(named, "same", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

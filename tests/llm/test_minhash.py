@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from ledgerlake.llm import minhash
 from ledgerlake.llm.stars import star_components
 
@@ -58,8 +60,10 @@ def test_documents_match_brute_force(spark):
     check(spark, texts)
 
 
-def test_copies_that_only_their_original_links(spark):
+@pytest.mark.parametrize("block", [minhash.BLOCK_SHINGLES, 2000])
+def test_copies_that_only_their_original_links(spark, monkeypatch, block):
     """Each copy overlaps the original by over 85 percent, but hardly another copy."""
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
     rng = random.Random(5)
     words = [f"w{rng.randrange(10**6)}" for _ in range(80)]
     texts = [changed(rng, words, 1) for _ in range(150)]
