@@ -3,8 +3,9 @@
 A document is one landed file.  Banners are deleted, then ``//`` comments, but only
 where ``//`` stands outside a string literal: the pattern below matches a whole
 string literal (kept through ``$1``) or a comment (replaced by nothing), so URLs in
-strings survive.  Parsing is Spark's own ``try_parse_json``; each document is one
-task, so parallelism comes from the number of files.
+strings survive.  Spark's JSON reader makes one variant of each array element, so that
+only an element, not the document, must fit in a variant.  Each document is one task, so
+parallelism comes from the number of files.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ STRING_OR_COMMENT = r'("(?:[^"\\]++|\\.)*+")|//[^\n]*'
 #: Ends the array that a document is wrapped in to be parsed.
 END_OF_TEXT = "-- end of this document --"
 
+#: A text of more characters may not fit in one variant.
+VARIANT_CHARS = 1 << 24
+
 
 def clean_json_text(raw: Column) -> Column:
     """Delete banners and ``//`` comments that stand outside string literals."""
@@ -45,21 +49,24 @@ def stray_slashes(raw: Column) -> Column:
     return F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
 
 
-def parse_documents(docs: DataFrame, array_path: str = "$.transactions") -> DataFrame:
-    """Per document: ``file_name``, ``landed_at``, ``doc`` (variant or NULL), ``parses``,
-    ``records`` (variant array at ``array_path`` or NULL) and ``stray_slashes``.
+def parse_documents(docs: DataFrame, array_key: str = "transactions") -> DataFrame:
+    """Per document: ``file_name``, ``landed_at``, ``parses``, ``records`` (its elements
+    of the top-level array ``array_key`` as variants, or NULL) and ``stray_slashes``.
 
     Documents are large and few per Parquet row group, so they are first spread
     over the shuffle partitions; each document is still parsed by one task.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = docs.repartition(n, "file_name").select(
-        "file_name", "landed_at",
-        parse_whole_json(clean_json_text(F.col("raw_text"))).alias("doc"),
-        stray_slashes(F.col("raw_text")).alias("stray_slashes"))
-    return out.select(
-        "*", F.col("doc").isNotNull().alias("parses"),
-        F.try_variant_get("doc", array_path, "array<variant>").alias("records"))
+    texts = docs.repartition(n, "file_name").select(
+        "file_name", "landed_at", clean_json_text(F.col("raw_text")).alias("text"), stray_slashes(F.col("raw_text")).alias("stray_slashes"))
+    # As in parse_whole_json, an array with a last element of ours admits nothing else around the value.
+    wrapped = F.concat(F.lit("["), "text", F.lit(f'\n,{{"end_of_text":"{END_OF_TEXT}"}}]'))
+    read = texts.withColumn("read", F.from_json(wrapped, f"array<struct<`{array_key}`: array<variant>, end_of_text: string>>"))
+    whole = (F.size("read") == 2) & (F.get("read", 1)["end_of_text"] == END_OF_TEXT)
+    found = read.withColumn("records", F.when(whole, F.get("read", 0)[array_key]))
+    # Without records, the document may hold something else, or something that no variant can hold.
+    valid = F.when(F.length("text") > VARIANT_CHARS, F.coalesce(whole, F.lit(False))).otherwise(parse_whole_json(F.col("text")).isNotNull())
+    return found.select("file_name", "landed_at", F.when(F.col("records").isNotNull(), True).otherwise(valid).alias("parses"), "records", "stray_slashes")
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
