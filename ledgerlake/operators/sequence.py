@@ -4,15 +4,27 @@ A window without ``partitionBy`` sorts every row in a single task.  Here the row
 are range-partitioned on the order key instead; each slice computes local running
 sums, and only one total per slice (a table bounded by the slice count) is
 combined across slices and broadcast back.
+
+Range boundaries are drawn from a sample, so two reads of the same plan may cut the rows
+differently.  The ranged rows are therefore stored before they are used more than once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import shared_dir
+
+
+def _sliced(df: DataFrame, order: Sequence[Column], slices: int | None) -> DataFrame:
+    """``df`` with the number of its range in ``_slice``, stored."""
+    shared_dir(df.sparkSession)
+    n = slices or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
                    *, prefix: str = "before_", slices: int | None = None) -> DataFrame:
@@ -20,10 +32,8 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequenc
 
     ``order_cols`` must identify rows uniquely, so that "before" is well defined.
     """
-    spark = df.sparkSession
-    n = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = _sliced(df, order, slices)
     local_w = (Window.partitionBy("_slice").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select(
@@ -55,10 +65,7 @@ def change_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str], st
     slice's version numbers are offset by the versions the key started in earlier
     slices (a table with one row per slice and key).
     """
-    spark = df.sparkSession
-    n = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sort = [F.col(c).asc_nulls_first() for c in (*keys, *order)]
-    ranged = df.repartitionByRange(n, *sort).withColumn("_slice", F.spark_partition_id()).withColumn(
+    ranged = _sliced(df, [F.col(c).asc_nulls_first() for c in (*keys, *order)], slices).withColumn(
         "_state", F.struct(*state_cols)).withColumn("_ord", F.struct(*order))
     w = Window.partitionBy("_slice", *keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     loc = ranged.withColumn("_prev", F.lag("_state").over(w)).withColumn("_idx", F.row_number().over(w))

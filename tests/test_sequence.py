@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.sequence import change_versions, running_totals
 
@@ -40,3 +42,23 @@ def test_running_totals(spark):
         expected[name] = total
         total += v
     assert got == expected
+
+
+def test_sampled_boundaries_lose_no_row(spark):
+    """So many rows that range boundaries are drawn from a sample, read by several branches."""
+    rows = spark.range(0, 200_000, 1, 7).select(
+        (F.xxhash64("id") % 500).alias("key"), "id", (F.xxhash64(F.lit(1), "id") % 3).alias("state"))
+    w = Window.partitionBy("key").orderBy("id")
+    starts = F.lag("state").over(w).isNull() | (F.lag("state").over(w) != F.col("state"))
+    plain = rows.withColumn("new", starts).withColumn("version", F.sum(F.col("new").cast("int")).over(w))
+    digest = F.sum(F.xxhash64("key", "id", F.col("version").cast("int")).cast("decimal(38,0)"))
+    before = F.sum(F.xxhash64("id", "before_state").cast("decimal(38,0)"))
+    total = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.withColumn("before_state", F.coalesce(F.sum("state").over(total), F.lit(0)))
+    old = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert change_versions(rows, ["key"], ["id"], ["state"]).agg(F.count("*"), digest).first() == plain.agg(F.count("*"), digest).first()
+        assert running_totals(rows, ["id"], ["state"]).agg(F.count("*"), before).first() == sums.agg(F.count("*"), before).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", old)
