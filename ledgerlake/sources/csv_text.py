@@ -7,7 +7,8 @@ empty field is ''.  Short lines are padded with NULL and surplus fields dropped.
 Every row keeps its file (relative to the landing root) and its line number.
 
 Line numbers survive file splits: lines are numbered in read order, and each split is
-shifted by the line count of the earlier splits of its file (one row per split).
+shifted by the line count of the earlier splits of its file (one row per split).  Spark
+may cut a file differently at each read, so the lines are stored with their split.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ def numbered_lines(spark: SparkSession, root: str, names: str = "*") -> DataFram
     raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(root).select(
         "value", F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("mid"))
+    stored = fresh_path(spark, "text_lines")
+    raw.write.parquet(stored)
+    raw = spark.read.parquet(stored)
     # One row per split; stored, its size tells Spark whether the lines must be shuffled to meet it.
     blocks = raw.groupBy("path", "block").agg(F.min("mid").alias("first"), F.count("*").alias("n"))
     per_file = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
