@@ -17,8 +17,7 @@ BASKETS_PER_SUPPORT = 10_000
 
 
 def _record_key() -> F.Column:
-    return F.when(F.col("source_client") == "A", F.col("ord_no").cast("string")).otherwise(
-        F.concat_ws("#", F.col("ord_file"), F.col("ord_pos").cast("string")))
+    return F.concat_ws("#", "ord_file", "ord_pos")
 
 
 def basket_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerlake.sources.tables import read_feed
 
 def _record_key() -> Column:
     """Identifies the record that a stored transaction or item came from."""
-    return F.when(F.col("source_client") == "A", F.col("ord_no").cast("string")).otherwise(F.concat_ws("#", "ord_file", "ord_pos")).alias("record")
+    return F.concat_ws("#", "ord_file", "ord_pos").alias("record")
 
 
 def item_price_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Entry points that bring stored tables up to date: full refreshes and single deliveries.
+"""Entry points that rebuild all stored tables; :mod:`ledgerlake.plans.incremental` has those that update them.
 
 Every table is replaced as a whole (see :mod:`ledgerlake.plans.store`) with contents that
 depend on the landed files alone, so a run that was stopped can simply be started again.
@@ -7,10 +7,9 @@ depend on the landed files alone, so a run that was stopped can simply be starte
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerlake.plans import bronze, gold, silver, store
-from ledgerlake.schemas import SILVER_SCHEMAS
+from ledgerlake.plans import bronze, gold, incremental, silver, store
+from ledgerlake.session import shared_dir
 
 
 def silver_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,7 +17,10 @@ def silver_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns ``table_name, rows_written, flagged_rows`` per table.
     """
-    rows = [(name, *store.count_flagged(job(spark, base_dir))) for name, job in silver.JOBS.items()]
+    shared_dir(spark)
+    for tables in incremental.TOGETHER:
+        incremental.rebuild(spark, base_dir, tables)
+    rows = [(name, *store.count_flagged(spark.table(f"silver.{name}"))) for name in silver.JOBS]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, flagged_rows bigint")
 
 
@@ -33,28 +35,3 @@ def medallion_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     out += [("silver", r.table_name, r.rows_written) for r in silver_full_refresh(spark, base_dir).collect()]
     out += [("gold", name, gold.publish(spark, name).count()) for name in gold.REPORTS]
     return spark.createDataFrame(out, "layer string, object_name string, rows bigint")
-
-
-def reload_single_delivery(spark: SparkSession, base_dir: str, delivery: str | None = None) -> DataFrame:
-    """Reprocess one landed delivery and replace only its rows in the stored silver transactions.
-
-    ``delivery`` is an XML delivery (file name up to the last underscore) or a JSON file
-    name; by default the first XML delivery.  Other deliveries' rows are left as they are;
-    duplicate ranks still count the earlier records of every delivery.  Returns the
-    delivery's rows; running it again writes the same rows again.
-    """
-    table = "silver.transactions"
-    if store.source_of(spark, table) is None:
-        silver.silver_transactions(spark, base_dir)
-    headers = silver.with_delivery(silver.transaction_headers(
-        bronze.xml_records(spark, base_dir), bronze.json_records(spark, base_dir)))
-    if delivery is None:
-        delivery = headers.filter("source_client = 'A'").agg(F.min("delivery")).first()[0]
-    stored = store.stored_columns(spark, table)
-    mine = silver.flag_transactions(headers).filter(F.col("delivery") == delivery)
-    mine.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in stored.schema.fields)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(store.location(spark, table))
-    spark.catalog.refreshTable(table)
-    store.set_source(spark, table, silver.source_stamp(spark, base_dir, "transactions"))
-    return store.stored_columns(spark, table).filter(F.col("delivery") == delivery).select(
-        *(c for c in SILVER_SCHEMAS["transactions"].fieldNames() if c != "extra_attributes"))

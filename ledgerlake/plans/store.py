@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SOURCE = "landed.source"
+#: Folder that lists the landed files in a table's contents.
+FILES = "landed.files"
 
 
 def location(spark: SparkSession, name: str) -> str:
@@ -23,15 +25,25 @@ def location(spark: SparkSession, name: str) -> str:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first().data_type
 
 
-def source_of(spark: SparkSession, name: str) -> str | None:
-    """What the table was built from; None if there is no finished table."""
+def _property(spark: SparkSession, name: str, key: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
-    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(SOURCE) or None
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key) or None
+
+
+def source_of(spark: SparkSession, name: str) -> str | None:
+    """What the table was built from; None if there is no finished table."""
+    return _property(spark, name, SOURCE)
+
 
+def set_source(spark: SparkSession, name: str, source: str, files: str = "") -> None:
+    """Note what table ``name`` was built from, and the folder that lists its landed files, if known."""
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE}' = '{source}', '{FILES}' = '{files}')")
 
-def set_source(spark: SparkSession, name: str, source: str) -> None:
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE}' = '{source}')")
+
+def files_of(spark: SparkSession, name: str) -> str | None:
+    """The folder that lists the landed files in the table; None if that isn't known."""
+    return _property(spark, name, FILES)
 
 
 def replace_table(df: DataFrame, name: str, source: str = "", schema: StructType | None = None,
@@ -45,7 +57,10 @@ def replace_table(df: DataFrame, name: str, source: str = "", schema: StructType
     layer, table = name.split(".")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     path = f"{spark.catalog.getDatabase(layer).locationUri.rstrip('/')}/{table}/{uuid.uuid4().hex}"
-    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+    # Gathered by partition, and a large one still spread over several files.
+    (df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+    if partition_by and spark.read.schema(df.schema).parquet(path).isEmpty():
+        df.limit(0).write.mode("append").parquet(path)  # no partition has told the columns
     schema = schema or df.schema
     if spark.catalog.tableExists(name):
         if spark.table(name).schema.simpleString() == schema.simpleString():
@@ -60,6 +75,19 @@ def replace_table(df: DataFrame, name: str, source: str = "", schema: StructType
     return spark.table(name)
 
 
+def replace_partitions(rows: DataFrame, name: str, partition_by: str) -> None:
+    """Replace those partitions of table ``name`` that ``rows`` has rows of.
+
+    The table counts as unfinished until :func:`set_source` is called.  Doing the same
+    again after a stop gives the same contents.
+    """
+    spark = rows.sparkSession
+    set_source(spark, name, "", files_of(spark, name) or "")
+    rows.hint("rebalance", F.col(partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_by).parquet(location(spark, name))
+    spark.catalog.refreshTable(name)
+
+
 def stored_columns(spark: SparkSession, name: str) -> DataFrame:
     """Table ``name`` with all columns that were stored with it."""
     return spark.read.parquet(location(spark, name))

@@ -93,7 +93,7 @@ SILVER_TABLES: dict[str, str] = {
 }
 
 
-def conform(df, table: str):
-    """Select and cast ``df`` to the fixed schema of silver ``table``, in order."""
+def conform(df, table: str, *more: str):
+    """Select and cast ``df`` to the fixed schema of silver ``table``, in order, then the columns ``more``."""
     schema = SILVER_SCHEMAS[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *more)

@@ -27,7 +27,7 @@ def headers_from_records(records: DataFrame) -> DataFrame:
     """Silver header columns (unflagged) for ingested records of both feeds, with the
     record's place ``ord_file, ord_pos`` and when it was complete."""
     xml = records.filter(F.col("feed") == "xml").select(
-        F.lit(None).cast("bigint").alias("record_no"), F.col("file_name").alias("start_file"),
+        F.col("file_name").alias("start_file"),
         F.col("position").alias("file_pos"), "landed_at", F.col("record_text").alias("transaction_xml"))
     js = records.filter(F.col("feed") == "json").select(
         "file_name", "landed_at", (F.col("position") - 1).alias("element_no"),
