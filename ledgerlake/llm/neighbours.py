@@ -28,6 +28,8 @@ BLOCK_QUERIES = 512
 LINKS = 16
 BEAM = 64
 NEAREST = 5
+#: Cosines that agree in so many digits are tied.
+TIE_DIGITS = 12
 QUERY_EVERY = 50
 
 
@@ -140,19 +142,22 @@ def usable_vectors(table: DataFrame, vec_id: str = "vec_id", embedding: str = "e
 
 
 def _packed(rows: DataFrame, group: str, key: str) -> DataFrame:
-    """One row for each group and dimension: keys and vectors as flat arrays of a bounded number of rows."""
+    """One row for each group and dimension: keys and vectors as flat arrays of a bounded number of rows.
+
+    They come in order of ``least``, if the rows have it, or else of their keys.
+    """
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by(key)
+        table = table.sort_by("least" if "least" in table.column_names else key)
         vectors = np.concatenate([c.flatten().to_numpy() for c in table["vector"].chunks])
         return pa.table({group: table[group][:1], "dims": table["dims"][:1], "keys": pa.array([table[key].to_numpy().tobytes()], pa.binary()),
                          "vectors": pa.array([vectors.tobytes()], pa.binary())})
 
-    return rows.select(group, "dims", key, "vector").groupBy(group, "dims").applyInArrow(pack, f"{group} long, dims int, keys binary, vectors binary")
+    return rows.select(group, "dims", "vector", *({key, "least"} & set(rows.columns))).groupBy(group, "dims").applyInArrow(pack, f"{group} long, dims int, keys binary, vectors binary")
 
 
 def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """A row with a search graph for each shard of distinct vectors."""
-    distinct = vectors.groupBy("same", "dims").agg(F.min_by("vector", "vec_id").alias("vector"))
+    distinct = vectors.groupBy("same", "dims").agg(F.min_by("vector", "vec_id").alias("vector"), F.min("vec_id").alias("least"))
     shards = max(1, -(-distinct.count() // shard_vectors))
 
     def graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +173,28 @@ def build_index(vectors: DataFrame, shard_vectors: int = SHARD_VECTORS) -> DataF
         graphs, "shard long, dims int, keys binary, vectors binary, entry int, layers array<binary>")
 
 
+def _closest(units: np.ndarray, asked: np.ndarray, found: np.ndarray, nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best of the vectors found, and their cosines in double precision; ties in order of place.
+
+    Where even the last vector found ties with the best ones, more may lie beyond it, so
+    such queries are compared with the whole shard.
+    """
+    score = np.where(found >= 0, np.einsum("nd,nkd->nk", asked, units[found]), -np.inf)
+    order = np.lexsort((found, -score.round(TIE_DIGITS)), axis=1)[:, :nearest]
+    best, cosine = np.take_along_axis(found, order, 1), np.take_along_axis(score, order, 1)
+    for i in np.flatnonzero(score.min(axis=1) >= cosine[:, -1] - 1e-5):
+        if found.shape[1] < len(units):
+            every = units @ asked[i]
+            top = np.argsort(-every.round(TIE_DIGITS), kind="stable")[:nearest]
+            best[i], cosine[i] = top, every[top]
+    return best, cosine
+
+
 def search_index(index: DataFrame, queries: DataFrame, nearest: int) -> DataFrame:
-    """``query_id, same, score``: the closest distinct vectors that each shard finds."""
+    """``query_id, same, score``: the closest distinct vectors that each shard finds.
+
+    Of equally close vectors, those with the smallest ids are returned.
+    """
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     packed = _packed(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "block", "vec_id")
     places = index.select("shard", "dims").distinct()  # each block visits every shard once
@@ -185,8 +210,7 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int) -> DataFram
                     links = np.frombuffer(row["layers"][level], np.int32).reshape(len(vectors), -1)
                     found, _ = beam_search(small, links, asked.astype(np.float32), at, 2 * BEAM if level == 0 else LINKS)
                     at = found[:, 0]
-                found = found[:, :nearest]
-                score = np.einsum("nd,nkd->nk", asked, units[found])
+                found, score = _closest(units, asked, found, nearest)
                 real = found >= 0
                 ids = np.repeat(np.frombuffer(row["query_keys"], np.int64), real.sum(axis=1))
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.frombuffer(row["keys"], np.int64)[found[real]]), pa.array(score[real])],
@@ -201,17 +225,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = NE
 
     Both tables come from ``usable_vectors``.  The score is the cosine; ties go to the
     smaller id, and a query never finds its own id.  Vectors of another length than the
-    query's are not compared.
+    query's are not compared.  Of queries that repeat an id, one counts.
     """
     shared_dir(vectors.sparkSession)
     index = build_index(vectors).checkpoint()
-    found = search_index(index, queries, nearest + 3)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "same")
-    found = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= nearest + 3)
+    queries = queries.groupBy("vec_id").agg(F.min(F.struct("dims", "vector")).alias("query")).select("vec_id", "query.*")
+    found = search_index(index, queries, nearest + 1)
+    close = F.round("score", TIE_DIGITS)
+    least = vectors.groupBy("same").agg(F.min("vec_id").alias("least"))
+    best = Window.partitionBy("query_id").orderBy(close.desc(), "least")  # the query's own vector may be among them
+    found = found.join(least, "same").withColumn("place", F.row_number().over(best)).filter(F.col("place") <= nearest + 1).drop("least")
     members = vectors.select("same", "vec_id").distinct().withColumn(
         "place", F.row_number().over(Window.partitionBy("same").orderBy("vec_id"))).filter(F.col("place") <= nearest + 1)
     each = found.drop("place").join(members.drop("place"), "same").filter(F.col("vec_id") != F.col("query_id"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(close.desc(), "vec_id")
     return each.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
 
 

@@ -52,3 +52,13 @@ def test_copies_ties_and_unusable_vectors(spark):
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert got == {0: [200, 1, 2, 3, 4], 50: [1, 2, 3, 4, 5], 100: [1, 2, 3, 4, 5], 150: [1, 2, 3, 4, 5], 200: [0, 1, 2, 3, 4]}
     assert nn.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_many_different_vectors_tie(spark):
+    """Vectors at one angle to the query, also more than a search keeps, and a query that comes twice."""
+    for n in (30, 400):
+        rows = [(0, [1.0, 0.0, 0.0]), (0, [1.0, 0.0, 0.0])]
+        rows += [(i, [3.0, 4 * np.cos(0.01 * (i * 37 % n)), 4 * np.sin(0.01 * (i * 37 % n))]) for i in range(1, n)]
+        vectors = nn.usable_vectors(spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>"))
+        got = nn.nearest_neighbours(vectors, vectors.filter("vec_id = 0")).orderBy("rank").collect()
+        assert [(r.rank, r.vec_id) for r in got] == [(i, i) for i in range(1, 6)]
