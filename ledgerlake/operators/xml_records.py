@@ -73,8 +73,8 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
     of the opening tag in the whole text), ``start_file``, ``file_pos`` (position among
     records opening in that file), ``landed_at`` (of ``start_file``), ``end_file``,
     ``span`` (files the record touches) and ``transaction_xml``.  ``problems`` has
-    ``file_name``, ``reason`` (``xml_stray_text`` or ``xml_unclosed_record``) and
-    ``detail``.
+    ``file_name``, ``reason`` (``xml_stray_text`` or ``xml_unclosed_record``),
+    ``detail`` and ``pos``, which orders the problems of a file.
 
     With ``stage_path`` the per-file split is written there once as Parquet and
     read back, so the file texts are parsed once however many branches read them.
@@ -126,10 +126,10 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
         F.col("rec_text").alias("transaction_xml"))
 
     local_stray = rec.filter(F.col("closed") & ~_blank(F.col("rest"))).select(
-        "file_name", F.lit("xml_stray_text").alias("reason"), _first_text(F.col("rest")).alias("detail"))
+        "file_name", F.lit("xml_stray_text").alias("reason"), _first_text(F.col("rest")).alias("detail"), F.col("file_pos").alias("pos"))
     inner_unclosed = rec.filter(~F.col("closed") & ~F.col("is_last")).select(
         "file_name", F.lit("xml_unclosed_record").alias("reason"),
-        F.substring("piece", 1, DETAIL_CHARS).alias("detail"))
+        F.substring("piece", 1, DETAIL_CHARS).alias("detail"), F.col("file_pos").alias("pos"))
 
     # Seams: an open last piece (tail) plus the leads that follow it.
     tails = rec.filter(~F.col("closed") & F.col("is_last")).select(
@@ -167,14 +167,14 @@ def scan_fragments(fragments: DataFrame, record_tag: str = "Transaction",
         F.col("rec_text").alias("transaction_xml"))
     seam_unclosed = seams.filter(F.col("head.is_tail") & (F.col("rec_text") == "")).select(
         F.col("head.file_name").alias("file_name"), F.lit("xml_unclosed_record").alias("reason"),
-        F.substring("text", 1, DETAIL_CHARS).alias("detail"))
+        F.substring("text", 1, DETAIL_CHARS).alias("detail"), F.col("head.file_pos").alias("pos"))
     # Stray text in a seam: name the part in which it begins.
     begins = F.length("text") - F.length(F.regexp_replace("rest", r"^\s+", ""))
     ends = F.aggregate("parts", F.array(F.lit(0)), lambda out, x: F.concat(out, F.array(F.element_at(out, -1) + F.length(x["text"]))))
     seam_stray = seams.filter(
         (F.col("rec_text").isNull() | (F.col("rec_text") != "")) & ~_blank(F.col("rest"))).select(
         F.get("parts", F.size(F.filter(ends, lambda e: e <= begins)) - 1).getField("file_name").alias("file_name"),
-        F.lit("xml_stray_text").alias("reason"), _first_text(F.col("rest")).alias("detail"))
+        F.lit("xml_stray_text").alias("reason"), _first_text(F.col("rest")).alias("detail"), F.lit(0).alias("pos"))
 
     records = local_records.unionByName(seam_records)
     problems = local_stray.unionByName(inner_unclosed).unionByName(seam_unclosed).unionByName(seam_stray)

@@ -72,7 +72,7 @@ def xml_scan(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """``(records, problems)`` of client A's fragmented XML, written once per source.
 
     ``records``: ``record_no, start_file, file_pos, landed_at, end_file, span,
-    transaction_xml``; ``problems``: ``file_name, reason, detail``.
+    transaction_xml``; ``problems``: ``file_name, reason, detail, pos``.
     """
     key = _source_key(spark, base_dir, "clienta_xml_fragments")
     state: dict[str, DataFrame] = {}
@@ -251,10 +251,10 @@ def malformed_input_quarantine(spark: SparkSession, base_dir: str,
     _, problems = xml_scan(spark, base_dir)
     xml = problems.select(
         F.lit("xml").alias("feed"), xr.delivery_of(F.col("file_name")).alias("source"),
-        "reason", "detail", "file_name")
+        "reason", "detail", "file_name", "pos")
     # One row per (delivery, reason): the first problem in file order.
     xml = xml.groupBy("feed", "source", "reason").agg(
-        F.min(F.struct("file_name", "detail")).alias("first")).select(
+        F.min(F.struct("file_name", "pos", "detail")).alias("first")).select(
         "feed", "source", "reason", F.col("first.detail").alias("detail"))
     out = js.unionByName(xml)
     path = output or fresh_path(spark, "quarantine_documents")

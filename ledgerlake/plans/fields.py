@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -25,6 +27,14 @@ def xml_paths(element: ElementTree.Element, above: str = "") -> Iterator[tuple[s
         yield from xml_paths(child, f"{above}{child.tag}/")
 
 
+def read_xml(text: str) -> ElementTree.Element | None:
+    """The record's root element; a bare ampersand is text, and None stands for what can't be read."""
+    for attempt in (text, re.sub(r"&(?!(#[0-9]+|#x[0-9A-Fa-f]+|amp|lt|gt|quot|apos);)", "&amp;", text)):
+        with contextlib.suppress(ElementTree.ParseError):
+            return ElementTree.fromstring(attempt)
+    return None
+
+
 def json_paths(value: object, above: str = "") -> Iterator[tuple[str, bool]]:
     """Every key and array element within ``value``, and whether it is without content."""
     inner = [(f"{above}.{k}" if above else k, v) for k, v in value.items()] if isinstance(value, dict) else [
@@ -36,7 +46,8 @@ def json_paths(value: object, above: str = "") -> Iterator[tuple[str, bool]]:
 
 def document_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every field of the XML and JSON records: how often it occurs, how often without
-    content, and the first and last file that carries it.
+    content, and the first and last file that carries it.  A record that no XML parser
+    reads counts as one field ``(unreadable)``.
 
     Each task counts its own records, so only one row per task and field is shuffled.
     """
@@ -47,7 +58,11 @@ def document_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         totals: dict[tuple[str, str], list] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                found = list(xml_paths(ElementTree.fromstring(row["record"])) if row["feed"] == "xml" else json_paths(json.loads(row["record"])))
+                if row["feed"] == "json":
+                    found = list(json_paths(json.loads(row["record"])))
+                else:
+                    root = read_xml(row["record"])
+                    found = [("(unreadable)", False)] if root is None else list(xml_paths(root))
                 empty = Counter(path for path, blank in found if blank)
                 for path, n in Counter(path for path, _ in found).items():
                     t = totals.setdefault((row["feed"], path), [0, 0, 0, row["file"], row["file"]])

@@ -8,7 +8,7 @@ from ledgerlake.plans import fields
 def test_field_profile(spark, tmp_path):
     t = datetime.datetime(2024, 1, 1)
     xml = ["<SalesData><Transaction kind=' '><TransactionID>1</TransactionID><Payment><Amount currency='EUR'>2</Amount></Payment></Transaction>",
-           "<Transaction><TransactionID/><Payment> </Payment><Payment><Amount>&amp;</Amount></Payment></Transaction></SalesData>"]
+           "<Transaction><TransactionID/><Payment> </Payment><Payment><Amount>&amp; & &x;</Amount></Payment></Transaction><Transaction><a></b></Transaction></SalesData>"]
     js = ['{"transactions": [{"id": "a", "items": [{"sku": " "}, {"sku": "x", "n": 0}]}, {"id": null, "items": []}]}', '{"transactions": [{"Id": {}, "ok": false}]}']
     schema = "file_name string, landed_at timestamp, raw_text string"
     spark.createDataFrame([(f"x/D_1_0{i}.xml", t, x) for i, x in enumerate(xml, 1)], schema).write.parquet(f"{tmp_path}/clienta_xml_fragments.parquet")
@@ -17,6 +17,7 @@ def test_field_profile(spark, tmp_path):
     expected = {
         ("xml", "@kind", 1, 1, 1, a, a), ("xml", "TransactionID", 2, 2, 1, a, b), ("xml", "Payment", 2, 3, 1, a, b),
         ("xml", "Payment/Amount", 2, 2, 0, a, b), ("xml", "Payment/Amount/@currency", 1, 1, 0, a, a),
+        ("xml", "(unreadable)", 1, 1, 0, b, b),
         ("json", "id", 2, 2, 1, "c1.json", "c1.json"), ("json", "items", 2, 2, 1, "c1.json", "c1.json"),
         ("json", "items[]", 1, 2, 0, "c1.json", "c1.json"), ("json", "items[].sku", 1, 2, 1, "c1.json", "c1.json"),
         ("json", "items[].n", 1, 1, 0, "c1.json", "c1.json"), ("json", "Id", 1, 1, 1, "c2.json", "c2.json"), ("json", "ok", 1, 1, 0, "c2.json", "c2.json")}
