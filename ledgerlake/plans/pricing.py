@@ -68,3 +68,43 @@ def revenue_in_reporting_currency(spark: SparkSession, base_dir: str) -> DataFra
         F.sum("transactions").alias("transaction_count"),
         F.sum(F.when(F.col("rate").isNull(), F.col("transactions")).otherwise(0)).alias("unconverted"),
         dollars.cast("decimal(22,1)").alias("revenue_usd"))
+
+
+def price_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold and their average price per client, customer tier, SKU and month."""
+    records = silver.transactions_detail(spark, base_dir).filter("is_valid = 1").select(
+        "source_client", _record_key(), "customer_id", F.trunc("transaction_date", "month").alias("month"))
+    sold = silver.transaction_items_detail(spark, base_dir).filter("is_valid = 1 AND quantity > 0 AND unit_price > 0").groupBy(
+        "source_client", _record_key(), "sku").agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
+    # Summed per customer first, so that one large account meets the master as few rows.
+    per_customer = sold.join(records, ["source_client", "record"]).groupBy("source_client", "customer_id", "sku", "month").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    tiers = silver.stored(spark, base_dir, "customers").select("source_client", "customer_id", "tier")
+    return per_customer.join(tiers, ["source_client", "customer_id"], "left").groupBy("source_client", "tier", "sku", "month").agg(
+        F.sum("units").alias("units"), F.round(F.sum("revenue").cast("decimal(38,10)") / F.sum("units").cast("decimal(27,0)"), 4).alias("price"))
+
+
+def elasticities(observations: DataFrame) -> DataFrame:
+    """Per client and tier, the slope of log units over log price within each SKU.
+
+    ``observations``: ``source_client, tier, sku, units, price``.  Each SKU adds its
+    covariance and variance, which Spark combines from partial sums.
+    """
+    x, y = F.log(F.col("price").cast("double")), F.log(F.col("units").cast("double"))
+    per_sku = observations.groupBy("source_client", "tier", "sku").agg(
+        F.count("*").alias("n"), (F.min("price") != F.max("price")).alias("moved"), F.covar_pop(x, y).alias("xy"), F.var_pop(x).alias("xx"))
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("moved"), F.col("n") * F.col(name)))
+
+    return per_sku.groupBy("source_client", "tier").agg(
+        F.count_if("moved").alias("skus"), F.coalesce(F.sum(F.when(F.col("moved"), F.col("n"))), F.lit(0)).alias("observations"),
+        (total("xy") / total("xx")).alias("elasticity"))
+
+
+def customer_price_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly the customers of each tier react when a SKU's price changes.
+
+    An elasticity of -2 means that a price 1 % higher goes with about 2 % fewer units.
+    """
+    return elasticities(price_observations(spark, base_dir))
