@@ -46,7 +46,7 @@ def test_shared_emails(spark, sf_small):
 
 def test_price_history(spark, sf_small):
     def key(r):
-        return r.source_client, r.ord_no if r.source_client == "A" else (r.ord_file, r.ord_pos)
+        return r.source_client, r.ord_file, r.ord_pos
 
     months = {key(r): r.transaction_date and r.transaction_date.replace(day=1) for r in silver.transactions_detail(spark, sf_small).drop("extra_attributes").collect()}
     sold = defaultdict(list)

@@ -7,14 +7,14 @@ import pytest
 from ledgerlake.plans import bronze, restatement, silver
 
 
-@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_restatement(spark, request, folder):
+@pytest.mark.parametrize(("folder", "zone"), [("sf_small", "UTC"), ("odd_dir", "Pacific/Auckland")])
+def test_restatement(spark, request, folder, zone):
     base = request.getfixturevalue(folder)
     landed = {r.file_name: r.landed_at for r in spark.read.parquet(f"{base}/clienta_xml_fragments.parquet").select("file_name", "landed_at").collect()}
-    arrived = {r.record_no: max((landed[f], f) for f in landed if r.start_file <= f <= r.end_file)
-               for r in bronze.xml_records(spark, base).select("record_no", "start_file", "end_file").collect()}
+    arrived = {(r.start_file, r.file_pos): max((landed[f], f) for f in landed if r.start_file <= f <= r.end_file)
+               for r in bronze.xml_records(spark, base).select("start_file", "file_pos", "end_file").collect()}
     rows = silver.transaction_headers(bronze.xml_records(spark, base), bronze.json_records(spark, base)).drop("extra_attributes").collect()
-    rows = sorted(((arrived.get(r.ord_no, (r.landed_at, r.ord_file)), r.ord_no or r.ord_pos, r) for r in rows), key=lambda x: x[:2])
+    rows = sorted(((arrived.get((r.ord_file, r.ord_pos), (r.landed_at, r.ord_file)), (r.ord_file, r.ord_pos), r) for r in rows), key=lambda x: x[:2])
     seen, months = set(), defaultdict(list)
     for (at, _), _, r in rows:
         first = (r.source_client, r.transaction_id) not in seen
@@ -26,4 +26,8 @@ def test_restatement(spark, request, folder):
     for k in sorted(months):
         total[k[:2]] += sum(months[k])
         expected.add((*k, len(months[k]), sum(months[k]), total[k[:2]]))
-    assert {tuple(r) for r in restatement.revenue_restatement(spark, base).collect()} == expected
+    spark.conf.set("spark.sql.session.timeZone", zone)  # months are those of UTC in any session
+    try:
+        assert {tuple(r) for r in restatement.revenue_restatement(spark, base).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
