@@ -181,12 +181,16 @@ def new_files(files: DataFrame, held: DataFrame) -> DataFrame:
     return files.join(held, ["feed", "file_name"], "left_anti")
 
 
-def rebuild(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> None:
-    """Build ``tables``, which share their feeds, from all landed files."""
+def rebuild(spark: SparkSession, base_dir: str, tables: Sequence[str], anew: bool = True) -> None:
+    """Build ``tables``, which share their feeds, from all landed files.
+
+    Unless ``anew``, a stored table that already belongs to these files stays as it is.
+    """
     stamp = silver.source_stamp(spark, base_dir, tables[0])
     files = landed_files(spark, base_dir, tables[0], versions=True).checkpoint()
     for table in tables:
-        silver.JOBS[table](spark, base_dir)
+        if anew or store.source_of(spark, f"silver.{table}") != stamp:
+            silver.JOBS[table](spark, base_dir)
         remember_files(spark, base_dir, table, files, stamp)
 
 
@@ -194,7 +198,7 @@ def update_table(spark: SparkSession, base_dir: str, tables: Sequence[str]) -> N
     """Merge the files that the ``tables``, which share their feeds, don't hold yet."""
     held = [held_files(spark, base_dir, t) for t in tables]
     if any(h is None for h in held):  # nothing to build on
-        rebuild(spark, base_dir, tables)
+        rebuild(spark, base_dir, tables, anew=False)
         return
     stamp = silver.source_stamp(spark, base_dir, tables[0])
     files = landed_files(spark, base_dir, tables[0])
@@ -251,8 +255,7 @@ def reload_single_delivery(spark: SparkSession, base_dir: str, delivery: str | N
     landed = landed_files(spark, base_dir, table, versions=True).checkpoint()
     held = held_files(spark, base_dir, table)
     if held is None:
-        silver.silver_transactions(spark, base_dir)
-        remember_files(spark, base_dir, table, landed, stamp)
+        rebuild(spark, base_dir, (table,), anew=False)
         held = held_files(spark, base_dir, table)
     if delivery is None:
         delivery = landed.filter("feed = 'clienta_xml_fragments'").agg(F.min(xr.delivery_of(F.col("file_name")))).first()[0]
