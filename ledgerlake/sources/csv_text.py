@@ -35,9 +35,12 @@ CSV_OPTIONS = {
 }
 
 
-def numbered_lines(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
-    """Every line of the files ``names`` (a shell pattern) below ``root`` with ``src_file`` (relative path) and ``src_line`` (1-based)."""
-    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(root).select(
+def numbered_lines(spark: SparkSession, root: str, names: str = "*", line_break: str | None = None) -> DataFrame:
+    """Every line of the files ``names`` (a shell pattern) below ``root`` with ``src_file`` (relative path) and ``src_line`` (1-based).
+
+    Lines end at any usual line break, or only at ``line_break``.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(root, lineSep=line_break).select(
         "value", F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("mid"))
     stored = fresh_path(spark, "text_lines")
