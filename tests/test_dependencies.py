@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from ledgerlake.plans import silver
+from ledgerlake.plans import dependencies, silver
 from ledgerlake.plans.dependencies import LEFT_OUT, column_dependencies, find_rules
 
 
@@ -36,6 +36,22 @@ def test_made_up_table(spark):
     assert find_rules(table.limit(0)) == []
 
 
+def test_only_likely_rules_are_counted_over_all_rows(spark, monkeypatch):
+    """``b`` follows from ``key`` but for 40 rows, ``c`` from ``few``; nothing else holds."""
+    rng = random.Random(5)
+    rows = []
+    for n in range(8000):
+        key, few = n // 8, rng.randrange(5)
+        rows.append((key, rng.randrange(10**6) if n % 200 == 0 else key * 7 % 90, few * 2 % 5, few, rng.randrange(40)))
+    table = spark.createDataFrame(rows, "key int, b int, c int, few int, noise int").repartition(3)
+    monkeypatch.setattr(dependencies, "LEAST_PART", 100)
+    counted = []
+    measure = dependencies.measure_rules
+    monkeypatch.setattr(dependencies, "measure_rules", lambda rows, rules, most: counted.extend(rules) or measure(rows, rules, most))
+    assert set(find_rules(table)) == slow_rules(table.collect(), table.columns)
+    assert {(("key",), "b"), (("few",), "c")} <= set(counted) and len(counted) < 20
+
+
 def test_silver_tables(spark, sf_tiny):
     got = column_dependencies(spark, sf_tiny).collect()
     for name in silver.JOBS:
