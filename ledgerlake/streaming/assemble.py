@@ -119,8 +119,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int)
     closed, edges = xml_split(xml)
     seams = edges.groupBy("delivery").applyInPandasWithState(
         _edge_resolver(), RECORD_SCHEMA, HELD_STATE, "append", GroupStateTimeout.NoTimeout)
-    parsed = jr.parse_documents(js)
-    json_rows = parsed.select("file_name", "landed_at", F.posexplode("records").alias("element_no", "v")).select(
+    json_rows = jr.explode_records(jr.parse_documents(js)).withColumnRenamed("transaction_json", "v").select(
         F.lit("json").alias("feed"), "file_name", (F.col("element_no") + 1).cast("int").alias("position"),
         F.to_json("v").alias("record_text"), "landed_at", F.col("landed_at").alias("complete_at"), F.col("file_name").alias("complete_file"))
     return closed.unionByName(seams).unionByName(json_rows)
