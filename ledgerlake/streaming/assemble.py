@@ -116,7 +116,8 @@ def ingest_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int)
         return (spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
                 .parquet(f"{landing_dir}/{feed}"))
     xml, js = landed("xml"), landed("json")
-    closed, edges = xml_split(xml)
+    # As in the batch job, documents are spread out before they are split: one task may read them all.
+    closed, edges = xml_split(xml.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name"))
     seams = edges.groupBy("delivery").applyInPandasWithState(
         _edge_resolver(), RECORD_SCHEMA, HELD_STATE, "append", GroupStateTimeout.NoTimeout)
     json_rows = jr.explode_records(jr.parse_documents(js)).withColumnRenamed("transaction_json", "v").select(

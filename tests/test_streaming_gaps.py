@@ -31,3 +31,10 @@ def test_missing_fragment_and_unclosed_record(spark, tmp_path):
     assert assemble.unfinished_deliveries(spark, state).count() == 0
     stateful.run_silver_stream(spark, state)
     assert {r.transaction_id for r in stateful.streamed_transactions(spark, state).collect()} == {"1", "2", "4"}
+
+
+def test_landed_documents_are_spread_out_before_they_are_split(spark, tmp_path):
+    for feed in ("xml", "json"):
+        (tmp_path / feed).mkdir()
+    plan = assemble.ingest_stream(spark, str(tmp_path), 1)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RepartitionByExpression [file_name") == plan.count("StreamingRelation") == 3
