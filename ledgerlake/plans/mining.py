@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.parse import valid_email
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.plans import silver
-from ledgerlake.session import shared_dir
+from ledgerlake.session import fresh_path
 from ledgerlake.sources.tables import read_csv_feed
 
 #: Minimum basket count of a frequent set: max(MIN_BASKETS, ceil(n / BASKETS_PER_SUPPORT)).
@@ -20,60 +20,61 @@ def _record_key() -> F.Column:
     return F.concat_ws("#", "ord_file", "ord_pos")
 
 
-def basket_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct SKUs per basket: ``source_client, basket, sku``.
+def baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SKUs of each basket: ``source_client, basket, skus`` (distinct, in text order).
 
     A basket is one valid transaction record; its SKUs are the non-empty SKUs of
-    the record's valid items.
+    the record's valid items.  Records without any are left out.
     """
     txns = silver.transactions_detail(spark, base_dir).filter(F.col("is_valid") == 1).select(
         "source_client", _record_key().alias("basket"))
     items = silver.transaction_items_detail(spark, base_dir).filter(
-        (F.col("is_valid") == 1) & F.col("sku").isNotNull() & (F.col("sku") != "")).select(
-        "source_client", _record_key().alias("basket"), "sku").distinct()
-    return items.join(txns, ["source_client", "basket"])
+        (F.col("is_valid") == 1) & F.col("sku").isNotNull() & (F.col("sku") != ""))
+    skus = items.groupBy("source_client", _record_key().alias("basket")).agg(F.sort_array(F.collect_set("sku")).alias("skus"))
+    return skus.join(txns, ["source_client", "basket"], "left_semi")
+
+
+def basket_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct SKUs per basket, one row each: ``source_client, basket, sku``."""
+    return baskets(spark, base_dir).select("source_client", "basket", F.explode("skus").alias("sku"))
 
 
-def _thresholds(baskets: DataFrame) -> DataFrame:
-    n = baskets.groupBy("source_client").agg(F.countDistinct("basket").alias("n"))
+def _thresholds(found: DataFrame) -> DataFrame:
+    n = found.groupBy("source_client").agg(F.count("*").alias("n"))
     return n.withColumn("s", F.greatest(F.lit(MIN_BASKETS),
                                         F.ceil(F.col("n") / F.lit(BASKETS_PER_SUPPORT))))
 
 
 def _frequent_levels(spark: SparkSession, base_dir: str, max_size: int):
     """Apriori: frequent singletons, then pairs and triples built only from frequent
-    subsets (a set is never more frequent than any of its subsets, so nothing is lost)."""
-    shared_dir(spark)
-    bi = basket_items(spark, base_dir).checkpoint()  # every level reads it several times
-    th = F.broadcast(_thresholds(bi))  # one row per client
-    singles = bi.groupBy("source_client", "sku").agg(F.count("*").alias("baskets")).join(th, "source_client")
-    singles = singles.filter(F.col("baskets") >= F.col("s"))
-    singles = singles.checkpoint()
-    fb = bi.join(singles.select("source_client", "sku"), ["source_client", "sku"]).checkpoint()
-    x, y = fb.alias("x"), fb.alias("y")
-    pairs_in = x.join(y, (F.col("x.source_client") == F.col("y.source_client"))
-                      & (F.col("x.basket") == F.col("y.basket")) & (F.col("x.sku") < F.col("y.sku"))).select(
-        F.col("x.source_client").alias("source_client"), F.col("x.basket").alias("basket"),
-        F.col("x.sku").alias("a"), F.col("y.sku").alias("b"))
-    pairs = pairs_in.groupBy("source_client", "a", "b").agg(F.count("*").alias("baskets")).join(
-        th, "source_client").filter(F.col("baskets") >= F.col("s")).checkpoint()
+    subsets (a set is never more frequent than any of its subsets, so nothing is lost).
+
+    Sets are formed within the row of their basket, so only counts are shuffled."""
+    path = fresh_path(spark, "baskets")
+    baskets(spark, base_dir).select("source_client", "skus").write.parquet(path)
+    found = spark.read.parquet(path)  # every level reads it
+    th = F.broadcast(_thresholds(found))  # one row per client
+    client = "source_client"
+    singles = found.select(client, F.explode("skus").alias("sku")).groupBy(client, "sku").agg(F.count("*").alias("baskets"))
+    singles = singles.join(th, client).filter(F.col("baskets") >= F.col("s")).checkpoint()
+    # Each is in one of BASKETS_PER_SUPPORT baskets or more, so their number doesn't grow with the baskets.
+    frequent = singles.select(client, "sku")
+    a = found.select(client, "skus", F.posexplode("skus").alias("i", "a")).join(
+        F.broadcast(frequent.withColumnRenamed("sku", "a")), [client, "a"], "left_semi")
+    after_a = a.select(client, "a", F.slice("skus", F.col("i") + 2, F.size("skus")).alias("after_a"))
+    pairs_in = after_a.select(client, "a", "after_a", F.posexplode("after_a").alias("j", "b")).join(
+        F.broadcast(frequent.withColumnRenamed("sku", "b")), [client, "b"], "left_semi")
+    pairs = pairs_in.groupBy(client, "a", "b").agg(F.count("*").alias("baskets")).join(
+        th, client).filter(F.col("baskets") >= F.col("s")).checkpoint()
     levels = {"singles": singles, "pairs": pairs, "th": th}
     if max_size >= 3:
-        fp = pairs_in.join(pairs.select("source_client", "a", "b"), ["source_client", "a", "b"])
-        z = fb.alias("z")
-        tri = fp.alias("p").join(z, (F.col("p.source_client") == F.col("z.source_client"))
-                                 & (F.col("p.basket") == F.col("z.basket")) & (F.col("z.sku") > F.col("p.b")))
-        tri = tri.select(F.col("p.source_client").alias("source_client"), F.col("p.basket").alias("basket"),
-                         "a", "b", F.col("z.sku").alias("c"))
-        fps = pairs.select("source_client", F.col("a").alias("pa"), F.col("b").alias("pb"))
-        tri = tri.join(fps, (tri["source_client"] == fps["source_client"]) & (F.col("a") == F.col("pa"))
-                       & (F.col("c") == F.col("pb")), "left_semi")
-        fps2 = pairs.select("source_client", F.col("a").alias("qa"), F.col("b").alias("qb"))
-        tri = tri.join(fps2, (tri["source_client"] == fps2["source_client"]) & (F.col("b") == F.col("qa"))
-                       & (F.col("c") == F.col("qb")), "left_semi")
-        triples = tri.groupBy("source_client", "a", "b", "c").agg(F.count("*").alias("baskets")).join(
-            th, "source_client").filter(F.col("baskets") >= F.col("s"))
-        levels["triples"] = triples
+        known = pairs.select(client, "a", "b")
+        tri = pairs_in.join(known, [client, "a", "b"], "left_semi").select(
+            client, "a", "b", F.explode(F.slice("after_a", F.col("j") + 2, F.size("after_a"))).alias("c"))
+        tri = tri.join(known.withColumnRenamed("b", "c"), [client, "a", "c"], "left_semi").join(
+            known.toDF(client, "b", "c"), [client, "b", "c"], "left_semi")
+        levels["triples"] = tri.groupBy(client, "a", "b", "c").agg(F.count("*").alias("baskets")).join(
+            th, client).filter(F.col("baskets") >= F.col("s"))
     return levels
 
 
@@ -128,4 +129,4 @@ def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("cluster_size").cast("bigint"), F.col("clients").cast("int"))
 
 
-__all__ = ["basket_items", "customer_identity_clusters", "frequent_sku_sets", "product_pair_affinity"]
+__all__ = ["basket_items", "baskets", "customer_identity_clusters", "frequent_sku_sets", "product_pair_affinity"]

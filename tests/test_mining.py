@@ -43,6 +43,17 @@ def test_pairs_and_sets_match_enumeration(spark, sf_small):
     assert got_pairs == exp_pairs
 
 
+def test_a_basket_is_one_row(spark, monkeypatch):
+    # Made-up records: the second is not valid, the third has no usable item.
+    txns = spark.createDataFrame([("A", "f", 1, 1), ("A", "f", 2, 0), ("A", "f", 3, 1)], "source_client string, ord_file string, ord_pos int, is_valid int")
+    items = spark.createDataFrame(
+        [("A", "f", 1, 1, "s2"), ("A", "f", 1, 1, "s1"), ("A", "f", 1, 1, "s2"), ("A", "f", 1, 0, "s3"), ("A", "f", 2, 1, "s1"), ("A", "f", 3, 1, None), ("A", "f", 3, 1, "")],
+        "source_client string, ord_file string, ord_pos int, is_valid int, sku string")
+    monkeypatch.setattr(mining.silver, "transactions_detail", lambda spark, base_dir: txns)
+    monkeypatch.setattr(mining.silver, "transaction_items_detail", lambda spark, base_dir: items)
+    assert [tuple(r) for r in mining.baskets(spark, "").collect()] == [("A", "f#1", ["s1", "s2"])]
+
+
 def _find(parent, x):
     while parent[x] != x:
         parent[x] = parent[parent[x]]
