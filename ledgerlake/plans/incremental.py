@@ -164,7 +164,7 @@ def document_facts(spark: SparkSession, base_dir: str, deliveries: DataFrame) ->
     js = read_documents(spark, base_dir, "clientc_json_raw").withColumn("delivery", F.col("file_name"))
     xml, js = (docs.join(deliveries, "delivery", "left_semi").drop("delivery") for docs in (xml, js))
     records = []
-    for kind, rows in (("xml", lambda: shred.shred_xml(xr.scan_fragments(xml, stage_path=fresh_path(spark, "new_xml_split"))[0])),
+    for kind, rows in (("xml", lambda: xr.scan_fragments(xml, stage_path=fresh_path(spark, "new_xml_split"), read=shred.shred_xml)[0]),
                        ("json", lambda: shred.shred_json(jr.explode_records(jr.parse_documents(js))))):
         path = fresh_path(spark, f"new_{kind}")
         rows().write.parquet(path)

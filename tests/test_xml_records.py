@@ -100,6 +100,16 @@ def test_problems_are_reported(spark):
     assert [r[0] for r in rows] == [1, 3]
 
 
+def test_problems_are_found_without_reading_the_records(spark, tmp_path):
+    # Made-up fragment with a finished record and stray text.
+    files = spark.createDataFrame([("d/x_01.xml", "<Transaction>1</Transaction> junk")], "file_name string, raw_text string").withColumn(
+        "landed_at", F.current_timestamp())
+    _, problems = xr.scan_fragments(files, stage_path=str(tmp_path / "split"))
+    assert [p.detail for p in problems.collect()] == ["junk"]
+    plan = problems._jdf.queryExecution().sparkPlan().toString()
+    assert "rest#" in plan and "piece#" not in plan and "transaction_xml#" not in plan
+
+
 def test_delivery_profile_matches_concatenation(spark, sf_small):
     files = load_files(sf_small)
     got = {r.delivery: r for r in bronze.xml_delivery_profile(spark, sf_small).collect()}
