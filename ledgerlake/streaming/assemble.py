@@ -90,9 +90,9 @@ def xml_split(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.split(xr.clean_fragment_text(F.col("raw_text")), rf"(?={_OPEN})", -1).alias("pieces"))
     has_lead = ~F.get(F.col("pieces"), 0).rlike("^" + _OPEN)
     pieces = pieces.withColumn("has_lead", has_lead).withColumn("n", F.size("pieces"))
-    closed = pieces.select("file_name", "landed_at", "has_lead", F.posexplode("pieces").alias("pos", "piece"))
-    closed = closed.filter(F.col("piece").rlike("^" + _OPEN)).withColumn(
-        "rec", F.regexp_extract("piece", rf"(?s)^({_OPEN}.*?</Transaction\s*>)", 1)).filter(F.col("rec") != "")
+    # The outer form adds no filter, which Spark would move before the documents are spread out.
+    records = F.transform("pieces", lambda piece: F.regexp_extract(piece, rf"(?s)^({_OPEN}.*?</Transaction\s*>)", 1))
+    closed = pieces.select("file_name", "landed_at", "has_lead", F.posexplode_outer(records).alias("pos", "rec")).filter(F.col("rec") != "")
     closed = closed.select(
         F.lit("xml").alias("feed"), "file_name",
         (F.col("pos") + F.when(F.col("has_lead"), 0).otherwise(1)).cast("int").alias("position"),
