@@ -34,7 +34,9 @@ SEEN_SCHEMA = StructType().add("source_client", "string").add("transaction_id",
 def append_silver(records: DataFrame, batch_id: int, state_dir: str) -> None:
     """Write the silver rows of one batch of records, and the transaction ids it adds."""
     spark = records.sparkSession
-    heads = tx.headers_from_records(records)
+    # Parsing the records takes most of the time, and every step below reads the headers.
+    state.write_version(tx.headers_from_records(records).drop("extra_attributes"), f"{state_dir}/headers", batch_id)
+    heads = spark.read.parquet(f"{state_dir}/headers/batch={batch_id}")
     seen = state.read_all(spark, f"{state_dir}/seen_ids", SEEN_SCHEMA, batch_id).select(*KEY).distinct()
     later = f"{state_dir}/later_copies"
     state.write_version(later_positions(heads, KEY, ARRIVAL, seen), later, batch_id)
