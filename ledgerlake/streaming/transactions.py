@@ -25,11 +25,14 @@ LATE_DAYS = 30
 
 def headers_from_records(records: DataFrame) -> DataFrame:
     """Silver header columns (unflagged) for ingested records of both feeds, with the
-    record's place ``ord_file, ord_pos`` and when it was complete."""
-    xml = records.filter(F.col("feed") == "xml").select(
+    record's place ``ord_file, ord_pos`` and when it was complete.
+
+    Records are spread out before they are parsed, as few tasks may read them all."""
+    spread = records.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name", "position")
+    xml = spread.filter(F.col("feed") == "xml").select(
         F.col("file_name").alias("start_file"),
         F.col("position").alias("file_pos"), "landed_at", F.col("record_text").alias("transaction_xml"))
-    js = records.filter(F.col("feed") == "json").select(
+    js = spread.filter(F.col("feed") == "json").select(
         "file_name", "landed_at", (F.col("position") - 1).alias("element_no"),
         F.parse_json("record_text").alias("transaction_json"))
     completed = records.select(F.col("file_name").alias("ord_file"), F.col("position").alias("ord_pos"), "complete_at", "complete_file")
