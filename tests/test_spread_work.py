@@ -3,6 +3,7 @@
 import datetime
 import re
 
+from ledgerlake.operators.xml_records import scan_fragments
 from ledgerlake.streaming import assemble
 from ledgerlake.streaming.ingest import LANDED_SCHEMA
 
@@ -22,6 +23,13 @@ def landed(spark, folder):
     return spark.read.parquet(path)
 
 
+def test_fragments_are_split_after_they_are_spread_out(spark, tmp_path):
+    records, _ = scan_fragments(landed(spark, tmp_path))
+    branches = below_spread(records)
+    assert branches and not any("split(" in b for b in branches)
+    assert [r.file_pos for r in records.orderBy("file_pos").collect()] == [1, 2]
+
+
 def test_streamed_fragments_are_split_after_they_are_spread_out(spark, tmp_path):
     closed, _ = assemble.xml_split(landed(spark, tmp_path).repartition(4, "file_name"))
     branches = below_spread(closed)
