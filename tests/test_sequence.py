@@ -62,3 +62,12 @@ def test_sampled_boundaries_lose_no_row(spark):
         assert running_totals(rows, ["id"], ["state"]).agg(F.count("*"), before).first() == sums.agg(F.count("*"), before).first()
     finally:
         spark.conf.set("spark.sql.exchange.reuse", old)
+
+
+def test_slices_stay_apart(spark):
+    """Few bytes are shuffled for many rows, which must not bring all of them into one task."""
+    rows = spark.range(20_000).withColumn("v", F.lit(1))
+    totals = running_totals(rows, ["id"], ["v"], slices=16)
+    per_task = totals.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task <= 10_000
+    assert totals.filter("before_v != id").count() == 0
