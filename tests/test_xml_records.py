@@ -125,3 +125,16 @@ def test_delivery_profile_matches_concatenation(spark, sf_small):
         assert r.start_text == text[:200]
         assert r.end_text == text[-200:]
         assert r.records == len(OPEN.findall(text))
+
+
+def test_record_texts_are_stored_once(spark, tmp_path, monkeypatch):
+    # Made-up delivery of two files; its second record spans both.
+    rows = [("d/x_01.xml", "<SalesData><Transaction>1</Transaction><Transaction>2"), ("d/x_02.xml", "</Transaction><Transaction>3</Transaction></SalesData>")]
+    spark.createDataFrame(rows, "file_name string, raw_text string").withColumn("landed_at", F.current_timestamp()).write.parquet(
+        str(tmp_path / "raw" / "clienta_xml_fragments.parquet"))
+    monkeypatch.setattr(bronze, "fresh_path", lambda _, name: str(tmp_path / "stored" / name))
+    records = bronze.xml_records(spark, str(tmp_path / "raw"))
+    assert sorted((r.record_no, r.transaction_xml, r.span) for r in records.collect()) == [
+        (n, f"<Transaction>{n}</Transaction>", 2 if n == 2 else 1) for n in (1, 2, 3)]
+    stored = [spark.read.parquet(str(folder)) for folder in (tmp_path / "stored").iterdir()]
+    assert sum(t.filter("transaction_xml IS NOT NULL").count() for t in stored if "transaction_xml" in t.columns) == 3
